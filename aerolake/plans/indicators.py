@@ -16,6 +16,7 @@ from aerolake.operators.cleaning import airborne
 from aerolake.operators.relational import count_by, keep_max, mean_by, top_n_per_group, top_one_per_group
 from aerolake.operators.zoning import assign_zone
 from aerolake.schema import SERVICE_FIELDS
+from aerolake.sql import with_views, zone_of
 
 
 def most_active_airline(flights: DataFrame) -> DataFrame:
@@ -84,3 +85,79 @@ GOLD_INDICATORS = {
 def gold_indicator(name: str, flights: DataFrame, boxes: DataFrame) -> DataFrame:
     fn, zoned = GOLD_INDICATORS[name]
     return fn(flights, boxes) if zoned else fn(flights)
+
+
+# Reference SQL (DuckDB) for each indicator over the same tables.
+MOST_ACTIVE_AIRLINE_SQL = with_views(
+    """
+SELECT snapshot_id, airline_icao, count FROM (
+  SELECT *, max(count) OVER (PARTITION BY snapshot_id) AS top
+  FROM (SELECT snapshot_id, airline_icao, count(*) AS count
+        FROM clean_flights WHERE on_ground = 0 GROUP BY snapshot_id, airline_icao))
+WHERE count = top
+""",
+    "clean_flights",
+)
+
+MOST_ACTIVE_AIRLINE_PER_CONTINENT_SQL = with_views(
+    f"""
+SELECT snapshot_id, continent, arg_min(airline_icao, (-n, airline_icao)) AS airline_icao, max(n) AS count
+FROM (SELECT snapshot_id, {zone_of('latitude', 'longitude')} AS continent, airline_icao, count(*) AS n
+      FROM clean_flights WHERE on_ground = 0 GROUP BY ALL)
+GROUP BY snapshot_id, continent
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+LONGEST_FLIGHT_SQL = with_views(
+    """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY time DESC, id) AS rn FROM clean_flights)
+WHERE rn = 1
+""",
+    "clean_flights",
+)
+
+AVG_FLIGHT_DURATION_PER_CONTINENT_SQL = with_views(
+    f"""
+SELECT snapshot_id, continent, avg(time) AS average_duration
+FROM (SELECT snapshot_id, time, {zone_of('latitude', 'longitude')} AS continent FROM clean_flights)
+GROUP BY ALL
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+AIRCRAFT_MANUFACTURER_SQL = with_views(
+    """
+SELECT snapshot_id, arg_min(aircraft_code, (-n, aircraft_code)) AS aircraft_code, max(n) AS count
+FROM (SELECT snapshot_id, aircraft_code, count(*) AS n FROM clean_flights WHERE on_ground = 0 GROUP BY ALL)
+GROUP BY snapshot_id
+""",
+    "clean_flights",
+)
+
+TOP_3_AIRCRAFT_MODELS_SQL = with_views(
+    """
+SELECT snapshot_id, airline_iata, aircraft_code, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, airline_iata ORDER BY count DESC, aircraft_code) AS rn
+  FROM (SELECT snapshot_id, airline_iata, aircraft_code, count(*) AS count FROM clean_flights GROUP BY ALL))
+WHERE rn <= 3
+""",
+    "clean_flights",
+)
+
+ASSIGN_ZONE_AS_CODED_SQL = with_views(
+    f"SELECT snapshot_id, id, time, latitude, longitude, {zone_of('latitude', 'longitude')} AS continent "
+    "FROM clean_flights",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+ASSIGN_ZONE_GEOGRAPHIC_SQL = with_views(
+    f"SELECT snapshot_id, id, time, latitude, longitude, {zone_of('longitude', 'latitude')} AS continent "
+    "FROM clean_flights",
+    "clean_flights",
+    "latest_zone_boxes",
+)

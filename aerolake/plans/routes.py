@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import haversine_km
 from aerolake.operators.cleaning import airborne
 from aerolake.operators.relational import count_by, top_n_per_group, top_one_per_group
+from aerolake.sql import haversine_sql, with_views
 
 
 def _airport_side(airports: DataFrame, prefix: str) -> DataFrame:
@@ -88,3 +89,63 @@ def top_models_per_country(flights: DataFrame, airlines: DataFrame) -> DataFrame
     return top_n_per_group(
         counts, ["snapshot_id", "country"], [F.col("count").desc(), F.col("aircraft_code")], 3
     ).select("snapshot_id", "country", "aircraft_code", "count")
+
+
+_ROUTES = f"""
+SELECT f.*, o.continent AS o_continent, d.continent AS d_continent,
+       {haversine_sql('o.latitude', 'o.longitude', 'd.latitude', 'd.longitude')} AS route_km
+FROM clean_flights f JOIN airports o ON f.origin_airport_iata = o.iata
+JOIN airports d ON f.destination_airport_iata = d.iata
+WHERE f.on_ground = 0 AND o.latitude IS NOT NULL AND o.longitude IS NOT NULL
+  AND d.latitude IS NOT NULL AND d.longitude IS NOT NULL
+"""
+
+TOP_REGIONAL_AIRLINE_SQL = with_views(
+    """
+SELECT snapshot_id, continent, arg_min(airline_icao, (-n, airline_icao)) AS airline_icao, max(n) AS count
+FROM (SELECT f.snapshot_id, o.continent, f.airline_icao, count(*) AS n
+      FROM clean_flights f JOIN airports o ON f.origin_airport_iata = o.iata
+      JOIN airports d ON f.destination_airport_iata = d.iata
+      WHERE f.on_ground = 0 AND o.continent IS NOT NULL AND o.continent = d.continent GROUP BY ALL)
+GROUP BY snapshot_id, continent
+""",
+    "clean_flights",
+)
+
+LONGEST_ROUTE_SQL = with_views(
+    f"""
+SELECT snapshot_id, arg_min(id, (-round(route_km, 3), id)) AS id, max(round(route_km, 3)) AS distance_km
+FROM ({_ROUTES}) GROUP BY snapshot_id
+""",
+    "clean_flights",
+)
+
+AVG_ROUTE_LENGTH_PER_CONTINENT_SQL = with_views(
+    f"""
+SELECT snapshot_id, o_continent AS continent, round(avg(route_km), 3) AS average_km
+FROM ({_ROUTES}) WHERE o_continent IS NOT NULL GROUP BY ALL
+""",
+    "clean_flights",
+)
+
+TOP_MANUFACTURER_SQL = with_views(
+    """
+SELECT snapshot_id, arg_min(manufacturer, (-n, manufacturer)) AS manufacturer, max(n) AS count
+FROM (SELECT snapshot_id, t.manufacturer, count(*) AS n FROM clean_flights f
+      JOIN aircraft_types t USING (aircraft_code)
+      WHERE f.on_ground = 0 AND t.manufacturer IS NOT NULL GROUP BY ALL)
+GROUP BY snapshot_id
+""",
+    "clean_flights",
+)
+
+TOP_MODELS_PER_COUNTRY_SQL = with_views(
+    """
+SELECT snapshot_id, country, aircraft_code, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_id, country ORDER BY count DESC, aircraft_code) AS rn
+  FROM (SELECT snapshot_id, a.country, aircraft_code, count(*) AS count
+        FROM clean_flights f JOIN airlines a USING (airline_icao) WHERE a.country IS NOT NULL GROUP BY ALL))
+WHERE rn <= 3
+""",
+    "clean_flights",
+)
