@@ -8,6 +8,7 @@ take DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.plans import indicators, routes
 from aerolake.sources import landed, manifests, zones
@@ -126,3 +127,58 @@ def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_rows(_tables(spark, data_dir))
+
+
+# --- written layers -----------------------------------------------------------------
+
+
+def _lake(spark: SparkSession, data_dir: str):
+    from aerolake.plans.pipeline import LayerRoots
+    from aerolake.session import lake_root
+
+    return LayerRoots.under(lake_root(spark, data_dir))
+
+
+def load_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every snapshot's raw rows to bronze; return the rows as written."""
+    from aerolake.plans import pipeline
+    from aerolake.schema import SNAPSHOT_FLIGHT_SCHEMA
+
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir)
+    pipeline.refresh(spark, t, roots, layers=("bronze",))
+    return pipeline.read_layer(spark, t, roots, "bronze", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA)
+
+
+def load_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every snapshot's raw rows into silver; return the rows as written."""
+    from aerolake.plans import pipeline
+    from aerolake.schema import SNAPSHOT_FLIGHT_SCHEMA
+
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir)
+    pipeline.refresh(spark, t, roots, layers=("silver",))
+    return pipeline.read_layer(spark, t, roots, "silver", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA)
+
+
+def publish_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six indicators for every snapshot; return their row counts."""
+    from aerolake.plans import pipeline
+
+    report = pipeline.refresh(spark, _tables(spark, data_dir), _lake(spark, data_dir), layers=("gold",))
+    return report.select("snapshot_id", "dataset", "row_count", "error")
+
+
+def snapshot_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers for the most recently landed snapshot; return its report."""
+    from aerolake.plans import pipeline
+
+    t = _tables(spark, data_dir)
+    latest = t.manifests.orderBy(F.col("landed_ts").desc(), F.col("snapshot_id").desc()).select("snapshot_id").first()
+    ids = [] if latest is None else [latest[0]]
+    return pipeline.refresh(spark, t, _lake(spark, data_dir), snapshot_ids=ids)
+
+
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers for every snapshot ever landed, once each."""
+    from aerolake.plans import pipeline
+
+    return pipeline.refresh(spark, _tables(spark, data_dir), _lake(spark, data_dir))
