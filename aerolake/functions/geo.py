@@ -17,7 +17,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dlat = p2 - p1
     dlon = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    capped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)  # keeps nulls, unlike least()
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
 
 
 def in_valid_range(lat="latitude", lon="longitude") -> Column:

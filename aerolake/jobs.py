@@ -182,3 +182,231 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.plans import pipeline
 
     return pipeline.refresh(spark, _tables(spark, data_dir), _lake(spark, data_dir))
+
+
+# --- data quality -------------------------------------------------------------------
+
+
+def snapshot_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    t = _tables(spark, data_dir)
+    return quality.snapshot_validation_report(bronze_rows(t), t.manifests, t.landed_lines)
+
+
+def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    return quality.missing_value_profile(bronze_rows(_tables(spark, data_dir)))
+
+
+def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    t = _tables(spark, data_dir)
+    return quality.manifest_reconciliation(t.reports, t.landed_lines, t.manifests)
+
+
+def stale_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    t = _tables(spark, data_dir)
+    return quality.stale_report_share(silver_rows(t), t.manifests)
+
+
+def out_of_range_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    return quality.out_of_range_positions(silver_rows(_tables(spark, data_dir)))
+
+
+def transponder_registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    return quality.transponder_registration_conflicts(silver_rows(_tables(spark, data_dir)))
+
+
+def callsign_airline_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    return quality.callsign_airline_mismatch(silver_rows(_tables(spark, data_dir)))
+
+
+def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    t = _tables(spark, data_dir)
+    return quality.unknown_code_report(silver_rows(t), t.airports, t.airlines, t.aircraft_types)
+
+
+def zone_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    t = _tables(spark, data_dir)
+    return quality.zone_overlap_report(silver_rows(t), zones.read_zone_document(t.zone_documents))
+
+
+def axis_order_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import quality
+
+    return quality.axis_order_sensitivity(*_silver_and_zones(spark, data_dir))
+
+
+# --- history ------------------------------------------------------------------------
+
+
+def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    t = _tables(spark, data_dir)
+    return history.busiest_airports(silver_rows(t), t.airports)
+
+
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.top_routes(silver_rows(_tables(spark, data_dir)))
+
+
+def route_airline_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.route_airline_competition(silver_rows(_tables(spark, data_dir)))
+
+
+def distinct_aircraft_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.distinct_aircraft_per_airline(silver_rows(_tables(spark, data_dir)))
+
+
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.fleet_utilization(silver_rows(_tables(spark, data_dir)))
+
+
+def flight_observed_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.flight_observed_span(silver_rows(_tables(spark, data_dir)))
+
+
+def latest_position_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.latest_position_per_flight(silver_rows(_tables(spark, data_dir)))
+
+
+def dedupe_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    return history.dedupe_flight_reports(_tables(spark, data_dir).reports)
+
+
+def daily_airline_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    t = _tables(spark, data_dir)
+    return history.daily_airline_activity(silver_rows(t), t.manifests)
+
+
+def airline_activity_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    t = _tables(spark, data_dir)
+    return history.airline_activity_moving_average(silver_rows(t), t.manifests)
+
+
+def hourly_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    t = _tables(spark, data_dir)
+    return history.hourly_zone_traffic(silver_rows(t), t.manifests, zones.latest_zone_boxes(t.zone_documents))
+
+
+def snapshot_flight_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import history
+
+    t = _tables(spark, data_dir)
+    return history.snapshot_flight_churn(bronze_rows(t), t.manifests)
+
+
+# --- traffic ------------------------------------------------------------------------
+
+
+def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    return traffic.grid_density(silver_rows(_tables(spark, data_dir)))
+
+
+def altitude_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    return traffic.altitude_band_distribution(*_silver_and_zones(spark, data_dir))
+
+
+def flight_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    return traffic.flight_phase_counts(*_silver_and_zones(spark, data_dir))
+
+
+def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    return traffic.traffic_rollup(*_silver_and_zones(spark, data_dir))
+
+
+def airline_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    return traffic.airline_zone_share(*_silver_and_zones(spark, data_dir))
+
+
+def manufacturer_share_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    t = _tables(spark, data_dir)
+    return traffic.manufacturer_share_per_zone(silver_rows(t), zones.latest_zone_boxes(t.zone_documents), t.aircraft_types)
+
+
+def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import traffic
+
+    t = _tables(spark, data_dir)
+    return traffic.country_traffic(silver_rows(t), t.airlines)
+
+
+# --- tracks -------------------------------------------------------------------------
+
+
+def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import tracks
+
+    return tracks.flight_tracks(silver_rows(_tables(spark, data_dir)))
+
+
+def track_distance_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import tracks
+
+    return tracks.track_distance_per_flight(silver_rows(_tables(spark, data_dir)))
+
+
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import tracks
+
+    return tracks.position_jumps(silver_rows(_tables(spark, data_dir)))
+
+
+def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import tracks
+
+    return tracks.zone_transitions(*_silver_and_zones(spark, data_dir))
+
+
+def holding_pattern_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import tracks
+
+    return tracks.holding_pattern_candidates(silver_rows(_tables(spark, data_dir)))
