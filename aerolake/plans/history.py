@@ -16,6 +16,7 @@ from aerolake.operators.cleaning import airborne
 from aerolake.operators.relational import top_one_per_group
 from aerolake.operators.zoning import assign_zone
 from aerolake.sources.manifests import snapshot_runs, utc_wall_clock
+from aerolake.sql import with_views, zone_of
 
 
 def busiest_airports(clean: DataFrame, airports: DataFrame) -> DataFrame:
@@ -199,3 +200,125 @@ def snapshot_flight_churn(raw: DataFrame, manifests: DataFrame, max_gap_s: int =
         "previous_snapshot_id",
         *[F.coalesce(c, zero).alias(c) for c in ("appeared", "disappeared", "stayed")],
     )
+
+
+_RUNS = "SELECT snapshot_id, arg_min(taken_ts, (landed_ts, taken_ts)) AS taken_ts, " \
+    "arg_min(feed, (landed_ts, taken_ts)) AS feed FROM snapshot_manifests GROUP BY 1"
+
+BUSIEST_AIRPORTS_SQL = with_views(
+    """
+WITH d AS (SELECT origin_airport_iata AS iata, count(DISTINCT id) AS departures FROM clean_flights GROUP BY 1),
+a AS (SELECT destination_airport_iata AS iata, count(DISTINCT id) AS arrivals FROM clean_flights GROUP BY 1)
+SELECT coalesce(d.iata, a.iata) AS iata, coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(d.iata, a.iata) IN (SELECT iata FROM airports) AS known
+FROM d FULL OUTER JOIN a ON d.iata = a.iata
+""",
+    "clean_flights",
+)
+
+TOP_ROUTES_SQL = with_views(
+    """
+SELECT origin, destination, flights, CAST(row_number() OVER (ORDER BY flights DESC, origin, destination) AS INTEGER) AS rank
+FROM (SELECT origin_airport_iata AS origin, destination_airport_iata AS destination, count(DISTINCT id) AS flights
+      FROM clean_flights GROUP BY 1, 2)
+ORDER BY flights DESC, origin, destination LIMIT 20
+""",
+    "clean_flights",
+)
+
+ROUTE_AIRLINE_COMPETITION_SQL = with_views(
+    """
+WITH p AS (SELECT origin_airport_iata AS origin, destination_airport_iata AS destination, airline_icao,
+                  count(DISTINCT id) AS n FROM clean_flights GROUP BY 1, 2, 3),
+f AS (SELECT origin_airport_iata AS origin, destination_airport_iata AS destination, count(DISTINCT id) AS flights
+      FROM clean_flights GROUP BY 1, 2)
+SELECT origin, destination, count(*) AS airlines, any_value(flights) AS flights,
+       arg_min(airline_icao, (-n, airline_icao)) AS top_airline
+FROM p JOIN f USING (origin, destination) GROUP BY 1, 2
+""",
+    "clean_flights",
+)
+
+DISTINCT_AIRCRAFT_PER_AIRLINE_SQL = with_views(
+    "SELECT airline_icao, count(DISTINCT registration) AS registrations, count(DISTINCT icao_24bit) AS transponders, "
+    "count(DISTINCT id) AS flights FROM clean_flights GROUP BY 1",
+    "clean_flights",
+)
+
+FLEET_UTILIZATION_SQL = with_views(
+    """
+SELECT registration, count(DISTINCT snapshot_id) AS snapshots,
+       count(DISTINCT snapshot_id) FILTER (on_ground = 0) AS airborne_snapshots,
+       count(DISTINCT snapshot_id) FILTER (on_ground = 0) / count(DISTINCT snapshot_id) AS airborne_share,
+       count(DISTINCT id) AS flights
+FROM clean_flights GROUP BY 1
+""",
+    "clean_flights",
+)
+
+FLIGHT_OBSERVED_SPAN_SQL = with_views(
+    """
+SELECT id, min(time) AS first_time, max(time) AS last_time, max(time) - min(time) AS span_s,
+       count(DISTINCT snapshot_id) AS snapshots, count(DISTINCT snapshot_id) FILTER (on_ground = 0) AS airborne_snapshots
+FROM clean_flights GROUP BY 1
+""",
+    "clean_flights",
+)
+
+LATEST_POSITION_PER_FLIGHT_SQL = with_views(
+    "SELECT id, arg_max(snapshot_id, (time, snapshot_id)) AS snapshot_id, max(time) AS time FROM clean_flights GROUP BY 1",
+    "clean_flights",
+)
+
+DEDUPE_FLIGHT_REPORTS_SQL = "SELECT *, count(*) AS copies FROM flight_reports GROUP BY ALL"
+
+DAILY_AIRLINE_ACTIVITY_SQL = with_views(
+    f"""
+SELECT CAST(taken_ts AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights, count(*) AS reports
+FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0 GROUP BY 1, 2
+""",
+    "clean_flights",
+)
+
+AIRLINE_ACTIVITY_MOVING_AVERAGE_SQL = with_views(
+    f"""
+WITH d AS (SELECT CAST(taken_ts AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights
+           FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0 GROUP BY 1, 2)
+SELECT a.airline_icao, a.day, a.flights, sum(b.flights) / 7.0 AS avg_7d
+FROM d a JOIN d b ON a.airline_icao = b.airline_icao AND b.day BETWEEN a.day - 6 AND a.day
+GROUP BY 1, 2, 3
+""",
+    "clean_flights",
+)
+
+HOURLY_ZONE_TRAFFIC_SQL = with_views(
+    f"""
+SELECT date_trunc('hour', taken_ts) AS hour_start, continent, count(DISTINCT id) AS flights,
+       count(DISTINCT snapshot_id) AS snapshots
+FROM (SELECT snapshot_id, id, taken_ts, {zone_of('longitude', 'latitude')} AS continent
+      FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0)
+GROUP BY 1, 2
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+SNAPSHOT_FLIGHT_CHURN_SQL = with_views(
+    f"""
+WITH runs AS ({_RUNS}),
+o AS (SELECT snapshot_id, lag(snapshot_id) OVER (PARTITION BY feed ORDER BY taken_ts, snapshot_id) AS prev,
+             epoch_us(taken_ts) - lag(epoch_us(taken_ts)) OVER (PARTITION BY feed ORDER BY taken_ts, snapshot_id) AS gap
+      FROM runs),
+p AS (SELECT snapshot_id, prev FROM o WHERE prev IS NOT NULL AND gap <= 300000000),
+ids AS (SELECT DISTINCT snapshot_id, id FROM raw_flights WHERE id IS NOT NULL AND id NOT IN ('N/A', 'NaN', ''))
+SELECT p.snapshot_id, p.prev AS previous_snapshot_id,
+       (SELECT count(*) FROM ids c WHERE c.snapshot_id = p.snapshot_id
+          AND c.id NOT IN (SELECT id FROM ids q WHERE q.snapshot_id = p.prev)) AS appeared,
+       (SELECT count(*) FROM ids q WHERE q.snapshot_id = p.prev
+          AND q.id NOT IN (SELECT id FROM ids c WHERE c.snapshot_id = p.snapshot_id)) AS disappeared,
+       (SELECT count(*) FROM ids c WHERE c.snapshot_id = p.snapshot_id
+          AND c.id IN (SELECT id FROM ids q WHERE q.snapshot_id = p.prev)) AS stayed
+FROM p
+""",
+    "raw_flights",
+)

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from aerolake.functions.geo import haversine_km, in_valid_range
 from aerolake.operators.zoning import assign_zone
 from aerolake.schema import KM_PER_NAUTICAL_MILE
+from aerolake.sql import haversine_sql, with_views, zone_of
 
 POINT = ("time", "latitude", "longitude", "altitude")
 
@@ -96,3 +97,65 @@ def holding_pattern_candidates(clean: DataFrame, min_turn_deg: int = 360) -> Dat
         F.count(F.lit(1)).cast("int").alias("points"), F.coalesce(F.sum("turn"), F.lit(0)).cast("bigint").alias("total_turn_deg")
     )
     return totals.where(F.abs("total_turn_deg") >= min_turn_deg)
+
+
+_POINTS = """
+SELECT DISTINCT id, time, latitude, longitude, altitude FROM clean_flights
+WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+"""
+_LEGS = f"""
+SELECT *, lag(time) OVER w AS prev_time, lag(latitude) OVER w AS prev_latitude, lag(longitude) OVER w AS prev_longitude
+FROM ({_POINTS}) WINDOW w AS (PARTITION BY id ORDER BY time, latitude, longitude, altitude)
+"""
+
+FLIGHT_TRACKS_SQL = with_views(
+    f"""
+SELECT id, list({{'time': time, 'latitude': latitude, 'longitude': longitude, 'altitude': altitude}}
+                ORDER BY time, latitude, longitude, altitude) AS points, CAST(count(*) AS INTEGER) AS n_points
+FROM ({_POINTS}) GROUP BY id
+""",
+    "clean_flights",
+)
+
+TRACK_DISTANCE_PER_FLIGHT_SQL = with_views(
+    f"""
+SELECT id, CAST(count(*) AS INTEGER) AS n_points,
+       coalesce(sum({haversine_sql('prev_latitude', 'prev_longitude', 'latitude', 'longitude')}), 0.0) AS track_km
+FROM ({_LEGS}) GROUP BY id
+""",
+    "clean_flights",
+)
+
+POSITION_JUMPS_SQL = with_views(
+    f"""
+SELECT id, from_time, to_time, distance_km, speed_kt FROM (
+  SELECT id, prev_time AS from_time, time AS to_time,
+         {haversine_sql('prev_latitude', 'prev_longitude', 'latitude', 'longitude')} AS distance_km,
+         {haversine_sql('prev_latitude', 'prev_longitude', 'latitude', 'longitude')} / 1.852 / ((time - prev_time) / 3600.0) AS speed_kt
+  FROM ({_LEGS}) WHERE prev_time IS NOT NULL AND prev_time <> time)
+WHERE speed_kt > 1200
+""",
+    "clean_flights",
+)
+
+ZONE_TRANSITIONS_SQL = with_views(
+    f"""
+SELECT id, from_time, to_time, from_zone, to_zone FROM (
+  SELECT id, lag(time) OVER w AS from_time, time AS to_time, lag(zone) OVER w AS from_zone, zone AS to_zone
+  FROM (SELECT *, {zone_of('longitude', 'latitude')} AS zone FROM ({_POINTS}))
+  WINDOW w AS (PARTITION BY id ORDER BY time, latitude, longitude, altitude))
+WHERE from_zone IS NOT NULL AND from_zone <> to_zone
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+HOLDING_PATTERN_CANDIDATES_SQL = with_views(
+    """
+SELECT id, CAST(count(*) AS INTEGER) AS points, CAST(coalesce(sum(turn), 0) AS BIGINT) AS total_turn_deg FROM (
+  SELECT id, ((heading - lag(heading) OVER (PARTITION BY id ORDER BY time, heading) + 540) % 360 + 360) % 360 - 180 AS turn
+  FROM (SELECT DISTINCT id, time, heading FROM clean_flights))
+GROUP BY id HAVING abs(coalesce(sum(turn), 0)) >= 360
+""",
+    "clean_flights",
+)

@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from aerolake.functions.geo import in_valid_range
 from aerolake.operators.cleaning import airborne
 from aerolake.operators.zoning import assign_zone
+from aerolake.sql import with_views, zone_of
 
 
 def grid_density(clean: DataFrame) -> DataFrame:
@@ -99,3 +100,80 @@ def country_traffic(clean: DataFrame, airlines: DataFrame) -> DataFrame:
     return rows.groupBy("snapshot_id", "country").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("airline_icao").alias("airlines")
     )
+
+
+_AIRBORNE_VALID = "on_ground = 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180"
+
+GRID_DENSITY_SQL = with_views(
+    f"""
+SELECT snapshot_id, CAST(floor(latitude) AS INTEGER) AS cell_lat, CAST(floor(longitude) AS INTEGER) AS cell_lon,
+       count(*) AS rows, count(DISTINCT id) AS flights
+FROM clean_flights WHERE {_AIRBORNE_VALID} GROUP BY 1, 2, 3
+""",
+    "clean_flights",
+)
+
+ALTITUDE_BAND_DISTRIBUTION_SQL = with_views(
+    f"""
+SELECT snapshot_id, {zone_of('longitude', 'latitude')} AS continent,
+       CAST(floor(altitude / 5000) * 5000 AS BIGINT) AS band_ft, count(*) AS rows
+FROM clean_flights WHERE on_ground = 0 GROUP BY 1, 2, 3
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+FLIGHT_PHASE_COUNTS_SQL = with_views(
+    f"""
+SELECT snapshot_id, {zone_of('longitude', 'latitude')} AS continent,
+       CASE WHEN on_ground = 1 THEN 'ground'
+            WHEN on_ground = 0 AND vertical_speed > 256 THEN 'climb'
+            WHEN on_ground = 0 AND vertical_speed < -256 THEN 'descent'
+            WHEN on_ground = 0 THEN 'level' ELSE 'unknown' END AS phase,
+       count(*) AS rows
+FROM clean_flights GROUP BY 1, 2, 3
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+TRAFFIC_ROLLUP_SQL = with_views(
+    f"""
+SELECT snapshot_id, CAST(bit_count(grouping(continent, airline_icao, aircraft_code)) AS INTEGER) AS level,
+       continent, airline_icao, aircraft_code, count(*) AS rows
+FROM (SELECT snapshot_id, {zone_of('latitude', 'longitude')} AS continent, airline_icao, aircraft_code
+      FROM clean_flights WHERE on_ground = 0)
+GROUP BY GROUPING SETS ((snapshot_id, continent, airline_icao, aircraft_code), (snapshot_id, continent, airline_icao),
+                        (snapshot_id, continent), (snapshot_id))
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+AIRLINE_ZONE_SHARE_SQL = with_views(
+    f"""
+SELECT *, rows / sum(rows) OVER (PARTITION BY snapshot_id, continent) AS share FROM (
+  SELECT snapshot_id, {zone_of('latitude', 'longitude')} AS continent, airline_icao, count(*) AS rows
+  FROM clean_flights WHERE on_ground = 0 GROUP BY 1, 2, 3)
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+MANUFACTURER_SHARE_PER_ZONE_SQL = with_views(
+    f"""
+SELECT *, rows / sum(rows) OVER (PARTITION BY snapshot_id, continent) AS share FROM (
+  SELECT snapshot_id, {zone_of('longitude', 'latitude')} AS continent, t.manufacturer, count(*) AS rows
+  FROM clean_flights c LEFT JOIN aircraft_types t USING (aircraft_code) WHERE on_ground = 0 GROUP BY 1, 2, 3)
+""",
+    "clean_flights",
+    "latest_zone_boxes",
+)
+
+COUNTRY_TRAFFIC_SQL = with_views(
+    """
+SELECT snapshot_id, a.country, count(*) AS rows, count(DISTINCT c.airline_icao) AS airlines
+FROM clean_flights c LEFT JOIN airlines a USING (airline_icao) WHERE on_ground = 0 GROUP BY 1, 2
+""",
+    "clean_flights",
+)

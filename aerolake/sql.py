@@ -100,7 +100,7 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
         f"* pow(sin(radians({lon2} - {lon1}) / 2), 2)"
     )
-    return f"(2 * 6371.0 * asin(sqrt(least({a}, 1.0))))"
+    return f"(2 * 6371.0 * asin(sqrt(CASE WHEN ({a}) > 1.0 THEN 1.0 ELSE ({a}) END)))"
 
 
 def with_views(body: str, *names: str) -> str:
@@ -122,4 +122,9 @@ def with_views(body: str, *names: str) -> str:
                     needed.add(d)
                     changed = True
     ctes = ",\n".join(f"{n} AS ({_VIEWS[n]})" for n in order if n in needed)
-    return f"WITH {ctes}\n{body}" if ctes else body
+    if not ctes:
+        return body
+    stripped = body.lstrip()
+    if stripped[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{stripped[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"

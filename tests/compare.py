@@ -17,7 +17,7 @@ def _norm(v, digits: int):
     if isinstance(v, bool):
         return v
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
