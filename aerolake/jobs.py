@@ -410,3 +410,49 @@ def holding_pattern_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.plans import tracks
 
     return tracks.holding_pattern_candidates(silver_rows(_tables(spark, data_dir)))
+
+
+# --- sketches and the route network ---------------------------------------------------
+
+
+def approx_distinct_aircraft_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import sketches
+
+    return sketches.approx_distinct_aircraft_per_airline(silver_rows(_tables(spark, data_dir)))
+
+
+def approx_altitude_quantiles_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import sketches
+
+    return sketches.approx_altitude_quantiles_per_zone(*_silver_and_zones(spark, data_dir))
+
+
+def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import sketches
+
+    return sketches.approx_heavy_routes(silver_rows(_tables(spark, data_dir)))
+
+
+def sample_reports_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import sketches
+
+    return sketches.sample_reports_per_airline(silver_rows(_tables(spark, data_dir)))
+
+
+def route_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import network
+
+    return network.pagerank(network.route_edges(silver_rows(_tables(spark, data_dir))))
+
+
+def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import network
+
+    return network.connected_components(network.route_edges(silver_rows(_tables(spark, data_dir))))
+
+
+def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import network
+
+    clean = silver_rows(_tables(spark, data_dir))
+    return network.min_hops_from_hub(network.route_edges(clean), clean)
