@@ -456,3 +456,26 @@ def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
     clean = silver_rows(_tables(spark, data_dir))
     return network.min_hops_from_hub(network.route_edges(clean), clean)
+
+
+# --- distances ------------------------------------------------------------------------
+
+
+def nearest_airport_for_grounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import spatial
+
+    t = _tables(spark, data_dir)
+    return spatial.nearest_airport_for_grounded(silver_rows(t), t.airports)
+
+
+def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import spatial
+
+    t = _tables(spark, data_dir)
+    return spatial.airport_movements(silver_rows(t), t.airports)
+
+
+def proximity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import spatial
+
+    return spatial.proximity_conflicts(silver_rows(_tables(spark, data_dir)))

@@ -42,12 +42,15 @@ def classify_lines(landed_lines: DataFrame) -> DataFrame:
 
 
 def parse_classified(classified: DataFrame) -> DataFrame:
-    """Readable lines of a classified frame as flight records."""
+    """Readable lines of a classified frame as flight records.
+
+    The record is expanded with a generator so that each line is parsed once;
+    field-by-field access would let Catalyst split the parse per field."""
     record = F.from_json(F.col("line"), FLIGHT_SCHEMA)
     return (
         classified.where(F.col("reason").isNull())
-        .select("snapshot_id", "line_no", record.alias("r"))
-        .select("snapshot_id", "line_no", *[F.col("r")[f].alias(f) for f in SERVICE_FIELDS])
+        .select("snapshot_id", "line_no", F.inline(F.array(record)))
+        .select("snapshot_id", "line_no", *SERVICE_FIELDS)
     )
 
 
