@@ -479,3 +479,39 @@ def proximity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.plans import spatial
 
     return spatial.proximity_conflicts(silver_rows(_tables(spark, data_dir)))
+
+
+# --- models ---------------------------------------------------------------------------
+
+
+def position_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    return learning.position_clusters_kmeans(silver_rows(_tables(spark, data_dir)))
+
+
+def on_ground_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    return learning.on_ground_classifier(silver_rows(_tables(spark, data_dir)))
+
+
+def altitude_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    t = _tables(spark, data_dir)
+    return learning.altitude_anomaly_scores(silver_rows(t), t.aircraft_types)
+
+
+def aircraft_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    t = _tables(spark, data_dir)
+    return learning.aircraft_code_imputation(bronze_rows(t), silver_rows(t), t.aircraft_types)
+
+
+def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    t = _tables(spark, data_dir)
+    return learning.destination_prediction(silver_rows(t), t.airports)
