@@ -515,3 +515,15 @@ def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _tables(spark, data_dir)
     return learning.destination_prediction(silver_rows(t), t.airports)
+
+
+def merge_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every snapshot's clean rows into the current-position table of the
+    lake and return the table. The merge keeps the newest report per flight and
+    the first time it was seen, so arrival order does not matter."""
+    from aerolake.session import lake_root
+    from aerolake.streaming.positions import read_positions, upsert_positions
+
+    table = f"{lake_root(spark, data_dir)}/current_positions"
+    upsert_positions(spark, silver_rows(_tables(spark, data_dir)), table)
+    return read_positions(spark, table)
