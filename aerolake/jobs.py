@@ -527,3 +527,9 @@ def merge_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = f"{lake_root(spark, data_dir)}/current_positions"
     upsert_positions(spark, silver_rows(_tables(spark, data_dir)), table)
     return read_positions(spark, table)
+
+
+def speed_outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerolake.plans import learning
+
+    return learning.speed_outliers_by_model(silver_rows(_tables(spark, data_dir)))

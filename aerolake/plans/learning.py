@@ -18,6 +18,7 @@ from aerolake.functions.geo import in_valid_range
 from aerolake.operators.cleaning import airborne, is_sentinel
 from aerolake.operators.relational import top_one_per_group
 from aerolake.plans.traffic import flight_phase
+from aerolake.sql import with_views
 
 
 # --- clustering -------------------------------------------------------------------------
@@ -101,6 +102,31 @@ def altitude_anomaly_scores(clean: DataFrame, aircraft_types: DataFrame) -> Data
     ).withColumn("score", F.sqrt(F.pow("altitude_z", 2) + F.pow("vertical_speed_z", 2)))
 
 
+def speed_outliers_by_model(clean: DataFrame, threshold: float = 4.0) -> DataFrame:
+    """Airborne reports whose ground speed lies more than ``threshold`` population
+    standard deviations from the mean of their aircraft model. The per-model
+    statistics are one small aggregate joined back to the rows."""
+    rows = airborne(clean).select("snapshot_id", "id", "aircraft_code", "ground_speed")
+    stats = rows.groupBy("aircraft_code").agg(F.avg("ground_speed").alias("mu"), F.stddev_pop("ground_speed").alias("sd"))
+    scored = rows.join(stats.where(F.col("sd") > 0), "aircraft_code").withColumn(
+        "z", (F.col("ground_speed") - F.col("mu")) / F.col("sd")
+    )
+    return scored.where(F.abs("z") > threshold).select("snapshot_id", "id", "aircraft_code", "ground_speed", "z")
+
+
+SPEED_OUTLIERS_BY_MODEL_SQL = with_views(
+    """
+SELECT snapshot_id, id, aircraft_code, ground_speed, z FROM (
+  SELECT c.snapshot_id, c.id, c.aircraft_code, c.ground_speed, (c.ground_speed - s.mu) / s.sd AS z
+  FROM clean_flights c JOIN (SELECT aircraft_code, avg(ground_speed) AS mu, stddev_pop(ground_speed) AS sd
+                             FROM clean_flights WHERE on_ground = 0 GROUP BY 1) s USING (aircraft_code)
+  WHERE c.on_ground = 0 AND s.sd > 0)
+WHERE abs(z) > 4
+""",
+    "clean_flights",
+)
+
+
 # --- imputation -------------------------------------------------------------------------
 
 # Evidence for a report's aircraft model, most specific first: the same flight in
