@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aerolake.session import shared_dir
 
@@ -31,27 +32,39 @@ def pagerank(
 ) -> DataFrame:
     """Weighted PageRank: rank flows along out-edges in proportion to weight, nodes
     without out-edges spread theirs over all nodes, teleport is uniform. Iterates
-    from uniform ranks until the L1 change of one step is below ``tol``."""
+    from uniform ranks until the L1 change of one step is below ``tol``.
+
+    Each step reads the previous ranks once: every node also sends 0 to itself (so
+    it survives the aggregation) and a node without out-edges sends its whole rank to
+    a null destination, whose total is the dangling mass shared by all nodes."""
     spark = edges.sparkSession
     shared_dir(spark)
     edges = edges.checkpoint()
     nodes = route_nodes(edges).checkpoint()
-    n = nodes.agg(F.count(F.lit(1)).cast("double")).scalar()
+    n = float(nodes.count())
+    if n == 0:
+        return spark.createDataFrame([], "iata string, rank double")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
-    has_out = links.select(F.col("src").alias("node")).distinct()
+    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    dangling = nodes.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
+    flows = (
+        links.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p")))
+        .unionByName(dangling.select(F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(1.0).alias("p")))
+        .checkpoint()
+    )
+    everything = Window.partitionBy(F.lit(0))
 
     def step(ranks: DataFrame) -> DataFrame:
-        dangling = ranks.join(has_out, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        inflow = links.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
+        inflow = flows.join(ranks, flows["src"] == ranks["node"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
-        return nodes.join(inflow, "node", "left").select(
-            "node",
-            (F.lit(1 - damping) / n + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("rank"),
-        )
+        mass = F.sum(F.when(F.col("dst").isNull(), F.col("inflow")).otherwise(F.lit(0.0))).over(everything)
+        return inflow.select(
+            F.col("dst").alias("node"),
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("inflow") + mass / F.lit(n))).alias("rank"),
+        ).where(F.col("node").isNotNull())
 
-    ranks = nodes.select("node", (F.lit(1.0) / n).alias("rank")).checkpoint()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     done = 0
     while done < max_iter:
         for _ in range(check_every - 1):
@@ -71,19 +84,23 @@ def pagerank(
 
 def connected_components(edges: DataFrame, check_every: int = 4, max_iter: int = 10_000) -> DataFrame:
     """Undirected components labelled by their smallest node (binary order), by
-    repeated min-label propagation over edges in both directions."""
+    repeated min-label propagation over edges in both directions. Self-loops carry
+    each node's own label, so a step reads the previous labels once."""
     spark = edges.sparkSession
     shared_dir(spark)
-    pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-    labels = route_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    pairs = edges.select("src", "dst")
+    nodes = route_nodes(edges)
+    both = (
+        pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .union(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
 
     def step(current: DataFrame) -> DataFrame:
-        offered = both.join(current.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        return current.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", F.col("label"))).alias("label")
+        return both.join(current, both["src"] == current["node"]).groupBy(F.col("dst").alias("node")).agg(
+            F.min("label").alias("label")
         )
 
     done = 0
