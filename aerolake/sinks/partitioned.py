@@ -21,7 +21,6 @@ from aerolake.schema import PARTITION_COLUMNS, PARTITION_SCHEMA
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": r"\N",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
