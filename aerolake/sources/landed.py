@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.schema import FLIGHT_SCHEMA, SERVICE_FIELDS
+from pyspark.sql import types as T
+
+from aerolake.schema import DOUBLE_FIELDS, FLIGHT_SCHEMA, SERVICE_FIELDS, STRING_FIELDS
+from aerolake.sql import with_views
 
 REJECT_REASONS = ("empty", "not_json", "not_object")
 
@@ -41,16 +44,35 @@ def classify_lines(landed_lines: DataFrame) -> DataFrame:
     return distinct_lines(landed_lines).withColumn("reason", _reject_reason(F.col("line")))
 
 
+# Fields read as VARIANT so that their JSON type can be checked: strings must be JSON
+# strings and coordinates JSON numbers (or a bare NaN); integer fields are parsed
+# strictly by the bigint reader, which already rejects quoted numbers and fractions.
+_CHECKED_FIELDS = STRING_FIELDS + DOUBLE_FIELDS
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(f, T.VariantType() if f in _CHECKED_FIELDS else FLIGHT_SCHEMA[f].dataType) for f in SERVICE_FIELDS]
+)
+_NUMERIC_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+
+
+def _typed(name: str) -> Column:
+    v = F.col(name)
+    kind = F.schema_of_variant(v)
+    if name in STRING_FIELDS:
+        return F.when(kind == "STRING", F.variant_get(v, "$", "string")).alias(name)
+    return F.when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double")).alias(name)
+
+
 def parse_classified(classified: DataFrame) -> DataFrame:
     """Readable lines of a classified frame as flight records.
 
-    The record is expanded with a generator so that each line is parsed once;
-    field-by-field access would let Catalyst split the parse per field."""
-    record = F.from_json(F.col("line"), FLIGHT_SCHEMA)
+    A field of the wrong JSON type becomes null on its own. The record is expanded
+    with a generator so that each line is parsed once; field-by-field access would
+    let Catalyst split the parse per field."""
+    record = F.from_json(F.col("line"), _PARSE_SCHEMA)
     return (
         classified.where(F.col("reason").isNull())
         .select("snapshot_id", "line_no", F.inline(F.array(record)))
-        .select("snapshot_id", "line_no", *SERVICE_FIELDS)
+        .select("snapshot_id", "line_no", *[_typed(f) if f in _CHECKED_FIELDS else F.col(f) for f in SERVICE_FIELDS])
     )
 
 
@@ -83,3 +105,12 @@ def parse_counts(landed_lines: DataFrame) -> DataFrame:
             F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the landed-line queries.
+INGEST_LANDED_JSON_SQL = with_views("SELECT * FROM parsed_lines", "parsed_lines")
+
+LANDED_LINE_REJECTS_SQL = with_views(
+    "SELECT snapshot_id, reason, count(*) AS lines FROM classified_lines WHERE reason IS NOT NULL GROUP BY 1, 2",
+    "classified_lines",
+)

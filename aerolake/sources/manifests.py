@@ -96,3 +96,30 @@ def duplicate_delivery_report(manifests: DataFrame) -> DataFrame:
         )
         .where(F.col("deliveries") > 1)
     )
+
+
+# Reference SQL (DuckDB) for the manifest queries; the session time zone is UTC.
+_CANONICAL = "SELECT snapshot_id, arg_min(taken_ts, (landed_ts, taken_ts)) AS t FROM snapshot_manifests GROUP BY 1"
+
+WRITE_DATED_PARTITIONS_SQL = f"""
+SELECT snapshot_id, strftime(t, '%Y') AS tech_year, strftime(t, '%Y-%m') AS tech_month,
+       strftime(t, '%Y-%m-%d') AS tech_day, strftime(t, '%Y%m%d%H%M%S') || lpad(CAST(millisecond(t) % 1000 AS VARCHAR), 3, '0') AS run
+FROM ({_CANONICAL})
+"""
+
+LATE_SNAPSHOT_REPORT_SQL = """
+SELECT * FROM (
+  SELECT m.snapshot_id, m.feed, m.taken_ts, m.landed_ts,
+         CAST(trunc((epoch_us(m.landed_ts) - epoch_us(m.taken_ts)) / 1000000) AS BIGINT) AS delay_s,
+         (epoch_us(m.landed_ts) - epoch_us(m.taken_ts)) / 1000000 > 900 AS late,
+         EXISTS (SELECT 1 FROM snapshot_manifests e WHERE e.feed = m.feed AND e.landed_ts < m.landed_ts
+                 AND e.taken_ts > m.taken_ts) AS out_of_order
+  FROM snapshot_manifests m)
+WHERE late OR out_of_order
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT snapshot_id, count(*) AS deliveries, min(landed_ts) AS first_landed_ts, max(landed_ts) AS last_landed_ts,
+       count(DISTINCT path) = 1 AS same_path
+FROM snapshot_manifests GROUP BY 1 HAVING count(*) > 1
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from aerolake.sql import with_views
+
 _BOX = "struct<tl_x double, tl_y double, br_x double, br_y double>"
 
 
@@ -76,3 +78,25 @@ def zone_document_diff(zone_documents: DataFrame) -> DataFrame:
         .otherwise("same")
     )
     return both.select("doc_id", "previous_doc_id", "zone", change.alias("change"), "old_priority", "new_priority")
+
+
+# Reference SQL (DuckDB) for the zone-document queries.
+READ_ZONE_DOCUMENT_SQL = with_views("SELECT * FROM zone_boxes", "zone_boxes")
+
+ZONE_DOCUMENT_DIFF_SQL = with_views(
+    """
+WITH v AS (SELECT doc_id, lag(doc_id) OVER (ORDER BY doc_id) AS previous_doc_id FROM (SELECT DISTINCT doc_id FROM zone_documents)),
+n AS (SELECT v.doc_id, v.previous_doc_id, b.* EXCLUDE (doc_id) FROM v JOIN zone_boxes b ON b.doc_id = v.doc_id
+      WHERE v.previous_doc_id IS NOT NULL),
+o AS (SELECT v.doc_id, v.previous_doc_id, b.* EXCLUDE (doc_id) FROM v JOIN zone_boxes b ON b.doc_id = v.previous_doc_id)
+SELECT coalesce(n.doc_id, o.doc_id) AS doc_id, coalesce(n.previous_doc_id, o.previous_doc_id) AS previous_doc_id,
+       coalesce(n.zone, o.zone) AS zone,
+       CASE WHEN o.zone IS NULL THEN 'added' WHEN n.zone IS NULL THEN 'removed'
+            WHEN n.tl_x IS DISTINCT FROM o.tl_x OR n.tl_y IS DISTINCT FROM o.tl_y OR n.br_x IS DISTINCT FROM o.br_x
+                 OR n.br_y IS DISTINCT FROM o.br_y THEN 'resized'
+            WHEN n.priority <> o.priority THEN 'moved' ELSE 'same' END AS change,
+       o.priority AS old_priority, n.priority AS new_priority
+FROM n FULL OUTER JOIN o ON n.doc_id = o.doc_id AND n.zone = o.zone
+""",
+    "zone_boxes",
+)

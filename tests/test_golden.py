@@ -197,3 +197,30 @@ def test_results_do_not_depend_on_partitioning(clean, boxes):
             rows(indicators.most_active_airline_per_continent(clean, boxes), "continent", "airline_icao", "count")
         assert rows(indicators.top_3_aircraft_models(shuffled), "airline_iata", "aircraft_code", "count") == \
             rows(indicators.top_3_aircraft_models(clean), "airline_iata", "aircraft_code", "count")
+
+
+def test_landed_lines_typed_strictly(spark):
+    from aerolake.sources.landed import ingest_landed_json, landed_line_rejects
+
+    # Made-up landed lines: wrong JSON types, a bare NaN, a repeat, and unreadable lines.
+    lines = [
+        (1, 1, '{"id": 123, "callsign": {"a": 1}, "number": "N1", "latitude": NaN, "longitude": "2.5", '
+               '"altitude": "5", "ground_speed": 12.5, "heading": 7, "extra": {"id": "nested"}}'),
+        (1, 2, '{"id": "ab", "callsign": "x y ", "latitude": 1, "longitude": 2.5, "altitude": 7}'),
+        (1, 2, '{"id": "ab", "callsign": "x y ", "latitude": 1, "longitude": 2.5, "altitude": 7}'),
+        (1, 3, '[{"id": "ab"}]'),
+        (1, 4, '{"id": "trunc'),
+        (1, 5, '   '),
+        (1, 6, '<html>502</html>'),
+    ]
+    df = spark.createDataFrame(lines, "snapshot_id long, line_no long, line string")
+    got = {r["line_no"]: r for r in ingest_landed_json(df).collect()}
+    assert sorted(got) == [1, 2]
+    one = got[1]
+    assert one["id"] is None and one["callsign"] is None and one["number"] == "N1"
+    assert math.isnan(one["latitude"]) and one["longitude"] is None
+    assert one["altitude"] is None and one["ground_speed"] is None and one["heading"] == 7
+    two = got[2]
+    assert (two["id"], two["callsign"], two["latitude"], two["longitude"], two["altitude"]) == ("ab", "x y ", 1.0, 2.5, 7)
+    reasons = {r["reason"]: r["lines"] for r in landed_line_rejects(df).collect()}
+    assert reasons == {"not_object": 1, "not_json": 2, "empty": 1}

@@ -6,6 +6,7 @@ import pytest
 
 from aerolake import jobs
 from aerolake.plans import indicators, routes
+from aerolake.sources import landed, manifests, zones
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -36,6 +37,13 @@ CASES = {
     ),
     "top_manufacturer": (jobs.top_manufacturer, routes.TOP_MANUFACTURER_SQL, None),
     "top_models_per_country": (jobs.top_models_per_country, routes.TOP_MODELS_PER_COUNTRY_SQL, None),
+    "ingest_landed_json": (jobs.ingest_landed_json, landed.INGEST_LANDED_JSON_SQL, None),
+    "landed_line_rejects": (jobs.landed_line_rejects, landed.LANDED_LINE_REJECTS_SQL, None),
+    "read_zone_document": (jobs.read_zone_document, zones.READ_ZONE_DOCUMENT_SQL, None),
+    "zone_document_diff": (jobs.zone_document_diff, zones.ZONE_DOCUMENT_DIFF_SQL, None),
+    "write_dated_partitions": (jobs.write_dated_partitions, manifests.WRITE_DATED_PARTITIONS_SQL, None),
+    "late_snapshot_report": (jobs.late_snapshot_report, manifests.LATE_SNAPSHOT_REPORT_SQL, None),
+    "duplicate_delivery_report": (jobs.duplicate_delivery_report, manifests.DUPLICATE_DELIVERY_REPORT_SQL, None),
 }
 
 
