@@ -36,7 +36,12 @@ def _cell_of(cell_deg: float) -> list[Column]:
 
 def _cell_geometry(cells: DataFrame, cell_deg: float) -> DataFrame:
     """Centre of each cell and a bound on the distance from it to any point inside
-    (the farthest corner, plus a margin for rounding)."""
+    (the farthest corner, plus a margin for rounding).
+
+    The cells (at most 180 x 360 / cell_deg^2) are spread over all cores with an
+    explicit repartition, which adaptive execution does not coalesce, because each
+    cell scans every airport once."""
+    cells = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism)
     lat0 = F.col("cell_lat") * cell_deg - 90
     lon0 = F.col("cell_lon") * cell_deg - 180
     c_lat, c_lon = lat0 + cell_deg / 2, lon0 + cell_deg / 2
