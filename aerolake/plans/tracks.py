@@ -2,18 +2,19 @@
 
 A point is a distinct (time, latitude, longitude, altitude) of an id with a position
 on the globe; points are ordered by time, latitude, longitude. Consecutive-point
-measures use ``lag`` over a window partitioned by id, which Spark evaluates in a
-streaming fashion over rows sorted by the shuffle (spilling if a track is long);
-only the track assembly itself gathers a flight's points into one array.
+measures pair each point with its predecessor through
+:func:`aerolake.operators.sequences.with_previous`, which range-partitions the points
+so that one id with very many points is split over many tasks. Only the track
+assembly itself, whose output is one array per flight, gathers a flight's points.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from aerolake.functions.geo import haversine_km, in_valid_range
+from aerolake.operators.sequences import with_previous
 from aerolake.operators.zoning import assign_zone
 from aerolake.schema import KM_PER_NAUTICAL_MILE
 from aerolake.sql import haversine_sql, with_views, zone_of
@@ -26,19 +27,9 @@ def track_points(clean: DataFrame) -> DataFrame:
     return clean.where(in_valid_range()).select("id", *POINT).distinct()
 
 
-def _by_track() -> Window:
-    return Window.partitionBy("id").orderBy("time", "latitude", "longitude", "altitude")
-
-
-def _previous(name: str) -> Column:
-    return F.lag(name).over(_by_track())
-
-
 def consecutive_points(points: DataFrame) -> DataFrame:
     """Each point with the previous point of its flight (null for the first)."""
-    return points.select(
-        "id", *POINT, *[_previous(c).alias(f"prev_{c}") for c in POINT]
-    )
+    return with_previous(points, "id", ["time", "latitude", "longitude", "altitude"], list(POINT))
 
 
 def flight_tracks(clean: DataFrame) -> DataFrame:
@@ -77,24 +68,21 @@ def position_jumps(clean: DataFrame, max_speed_kt: float = 1200.0) -> DataFrame:
 def zone_transitions(clean: DataFrame, boxes: DataFrame) -> DataFrame:
     """Consecutive points of a flight whose geographic zones differ."""
     zoned = assign_zone(track_points(clean), boxes, axes="geographic", out="zone")
-    steps = zoned.select(
-        "id", "time", "zone", _previous("time").alias("from_time"), _previous("zone").alias("from_zone")
-    )
-    return steps.where(F.col("from_zone").isNotNull() & (F.col("from_zone") != F.col("zone"))).select(
-        "id", "from_time", F.col("time").alias("to_time"), "from_zone", F.col("zone").alias("to_zone")
+    steps = with_previous(zoned, "id", ["time", "latitude", "longitude", "altitude"], ["time", "zone"])
+    return steps.where(F.col("prev_zone").isNotNull() & (F.col("prev_zone") != F.col("zone"))).select(
+        "id", F.col("prev_time").alias("from_time"), F.col("time").alias("to_time"),
+        F.col("prev_zone").alias("from_zone"), F.col("zone").alias("to_zone"),
     )
 
 
 def holding_pattern_candidates(clean: DataFrame, min_turn_deg: int = 360) -> DataFrame:
     """Flights whose headings, in time order, turn through at least ``min_turn_deg``
-    in total; each step turns by the shorter way, in (-180, 180]."""
-    pts = clean.select("id", "time", "heading").distinct()
-    w = Window.partitionBy("id").orderBy("time", "heading")
-    turns = pts.select(
-        "id", (F.pmod(F.col("heading") - F.lag("heading").over(w) + 540, F.lit(360)) - 180).alias("turn")
-    )
+    in total; each step turns by the shorter way, in [-180, 180)."""
+    pts = with_previous(clean.select("id", "time", "heading").distinct(), "id", ["time", "heading"], ["heading"])
+    turns = pts.select("id", (F.pmod(F.col("heading") - F.col("prev_heading") + 540, F.lit(360)) - 180).alias("turn"))
     totals = turns.groupBy("id").agg(
-        F.count(F.lit(1)).cast("int").alias("points"), F.coalesce(F.sum("turn"), F.lit(0)).cast("bigint").alias("total_turn_deg")
+        F.count(F.lit(1)).cast("int").alias("points"),
+        F.coalesce(F.sum("turn"), F.lit(0)).cast("bigint").alias("total_turn_deg"),
     )
     return totals.where(F.abs("total_turn_deg") >= min_turn_deg)
 

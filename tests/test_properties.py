@@ -7,6 +7,7 @@ from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from aerolake.operators.cleaning import clean_flights, drop_incomplete, nullify_sentinels
 from aerolake.operators.zoning import assign_zone
@@ -70,3 +71,21 @@ def test_indicators_do_not_depend_on_partitioning(spark, rows, parts):
     assert sorted(r["id"] for r in indicators.longest_flight(df).collect()) == sorted(
         r["id"] for r in indicators.longest_flight(spread).collect()
     )
+
+
+@settings(**SETTINGS)
+@given(
+    st.lists(st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(min_value=0, max_value=60)), min_size=1, max_size=80),
+    st.integers(min_value=1, max_value=9),
+)
+def test_previous_row_matches_a_sorted_scan(spark, rows, partitions):
+    from aerolake.operators.sequences import with_previous
+
+    distinct = sorted(set(rows))
+    df = spark.createDataFrame(distinct, "k string, t long").withColumn("v", F.col("t") * 10)
+    got = {(r["k"], r["t"]): (r["prev_t"], r["prev_v"]) for r in with_previous(df, "k", ["t"], ["t", "v"], partitions).collect()}
+    want, last = {}, {}
+    for k, t in distinct:
+        want[(k, t)] = (last[k], last[k] * 10) if k in last else (None, None)
+        last[k] = t
+    assert got == want
