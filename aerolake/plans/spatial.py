@@ -70,9 +70,12 @@ def _nearest_candidates(cells: DataFrame, airports: DataFrame, cell_deg: float)
 def _within_candidates(cells: DataFrame, airports: DataFrame, cell_deg: float, radius_km: float) -> DataFrame:
     """Per cell, the airports within ``radius_km`` of some point of the cell."""
     geo = _cell_geometry(cells, cell_deg).withColumn("_airports", _airport_points(airports))
+    # No filter on the result: it would only reference the cell columns, and Catalyst
+    # would push it below the distinct cells down to every row. An empty candidate
+    # list simply explodes to nothing.
     return geo.select(
         "cell_lat", "cell_lon", F.filter("_airports", lambda a: _from_centre(a) - F.col("reach") <= radius_km).alias("candidates")
-    ).where(F.size("candidates") > 0)
+    )
 
 
 def nearest_airport_for_grounded(clean: DataFrame, airports: DataFrame, cell_deg: float = 1.0) -> DataFrame:
