@@ -487,3 +487,8 @@ def merge_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return learning.speed_outliers_by_model(silver_rows(_tables(spark, data_dir)))
+
+
+def airline_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return routes.airline_fleet_mix(silver_rows(t), t.aircraft_types)

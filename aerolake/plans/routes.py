@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aerolake.functions.geo import haversine_km
 from aerolake.operators.cleaning import airborne
@@ -149,3 +150,24 @@ WHERE rn <= 3
 """,
     "clean_flights",
 )
+
+
+def airline_fleet_mix(flights: DataFrame, aircraft_types: DataFrame) -> DataFrame:
+    """Per airline, airborne reports by manufacturer and wake class, with each
+    combination's share of the airline's airborne reports. Unknown models form the
+    null manufacturer and wake class."""
+    types = aircraft_types.select("aircraft_code", "manufacturer", "wake_class")
+    rows = airborne(flights).select("airline_icao", "aircraft_code").join(types, "aircraft_code", "left")
+    counts = rows.groupBy("airline_icao", "manufacturer", "wake_class").agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy("airline_icao"))
+    return counts.withColumn("share", F.col("rows") / total)
+
+
+AIRLINE_FLEET_MIX_SQL = with_views(
+    """
+SELECT *, rows / sum(rows) OVER (PARTITION BY airline_icao) AS share FROM (
+  SELECT airline_icao, t.manufacturer, t.wake_class, count(*) AS rows
+  FROM clean_flights c LEFT JOIN aircraft_types t USING (aircraft_code) WHERE c.on_ground = 0 GROUP BY 1, 2, 3)
+""",
+    "clean_flights",
+)

@@ -37,6 +37,7 @@ CASES = {
     ),
     "top_manufacturer": (jobs.top_manufacturer, routes.TOP_MANUFACTURER_SQL, None),
     "top_models_per_country": (jobs.top_models_per_country, routes.TOP_MODELS_PER_COUNTRY_SQL, None),
+    "airline_fleet_mix": (jobs.airline_fleet_mix, routes.AIRLINE_FLEET_MIX_SQL, None),
     "ingest_landed_json": (jobs.ingest_landed_json, landed.INGEST_LANDED_JSON_SQL, None),
     "landed_line_rejects": (jobs.landed_line_rejects, landed.LANDED_LINE_REJECTS_SQL, None),
     "read_zone_document": (jobs.read_zone_document, zones.READ_ZONE_DOCUMENT_SQL, None),
