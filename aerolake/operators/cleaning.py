@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.schema import DOUBLE_FIELDS, SENTINELS, SERVICE_FIELDS, STRING_FIELDS
+from aerolake.schema import DOUBLE_FIELDS, FLIGHT_SCHEMA, SENTINELS, SERVICE_FIELDS, STRING_FIELDS
 
 
 def is_sentinel(c: Column) -> Column:
@@ -70,3 +70,18 @@ def airborne(df: DataFrame) -> DataFrame:
 
 def grounded(df: DataFrame) -> DataFrame:
     return df.where(F.col("on_ground") == 1)
+
+
+def project_flights(df: DataFrame) -> DataFrame:
+    """Exactly the 18 service fields, in order, each cast to its type with
+    ``try_cast`` (a value that does not convert becomes null). Extra columns of a
+    wider record are dropped; ``snapshot_id`` is kept when present."""
+    keep = ["snapshot_id"] if "snapshot_id" in df.columns else []
+    present_cols = set(df.columns)
+    return df.select(
+        *keep,
+        *[
+            (F.col(f).try_cast(FLIGHT_SCHEMA[f].dataType) if f in present_cols else F.lit(None).cast(FLIGHT_SCHEMA[f].dataType)).alias(f)
+            for f in SERVICE_FIELDS
+        ],
+    )

@@ -10,7 +10,7 @@ the line in which bare non-numeric number tokens are replaced by ``null``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
@@ -107,6 +107,25 @@ def parse_counts(landed_lines: DataFrame) -> DataFrame:
     )
 
 
+def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed JSON-lines files as lines: source file and line text, one row per
+    line. Files are read by the executors in parallel; nothing is inferred."""
+    return spark.read.text(path).select(F.input_file_name().alias("source"), F.col("value").alias("line"))
+
+
+def read_flights(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Flight records of landed JSON-lines files with the fixed schema, and the
+    quarantined lines (source, line, reason) that are not JSON objects."""
+    lines = read_flight_lines(spark, path).withColumn("reason", _reject_reason(F.col("line")))
+    record = F.from_json(F.col("line"), _PARSE_SCHEMA)
+    good = (
+        lines.where(F.col("reason").isNull())
+        .select("source", F.inline(F.array(record)))
+        .select("source", *[_typed(f) if f in _CHECKED_FIELDS else F.col(f) for f in SERVICE_FIELDS])
+    )
+    return good, lines.where(F.col("reason").isNotNull())
+
+
 # Reference SQL (DuckDB) for the landed-line queries.
 INGEST_LANDED_JSON_SQL = with_views("SELECT * FROM parsed_lines", "parsed_lines")
 

@@ -224,3 +224,29 @@ def test_landed_lines_typed_strictly(spark):
     assert (two["id"], two["callsign"], two["latitude"], two["longitude"], two["altitude"]) == ("ab", "x y ", 1.0, 2.5, 7)
     reasons = {r["reason"]: r["lines"] for r in landed_line_rejects(df).collect()}
     assert reasons == {"not_object": 1, "not_json": 2, "empty": 1}
+
+
+def test_project_flights_narrows_and_casts(spark):
+    from aerolake.operators.cleaning import project_flights
+
+    # Made-up wide record with an extra column and a mistyped altitude.
+    df = spark.createDataFrame([("f1", "12x", "7", 1.5, "extra")], "id string, altitude string, on_ground string, latitude double, other string")
+    row = project_flights(df).first()
+    assert list(row.asDict()) == list(SERVICE_FIELDS)
+    assert (row["id"], row["altitude"], row["on_ground"], row["latitude"], row["callsign"]) == ("f1", None, 7, 1.5, None)
+
+
+def test_read_flights_from_landed_files(spark, tmp_path):
+    from aerolake.sources.landed import read_flights
+    from aerolake.sources.zones import read_zones
+
+    # Made-up landed file: one good record, one truncated line, one array.
+    (tmp_path / "snap.jsonl").write_text('{"id": "a1", "altitude": 10, "latitude": NaN}\n{"id": "tr\n[1, 2]\n')
+    good, bad = read_flights(spark, str(tmp_path / "snap.jsonl"))
+    rows = good.collect()
+    assert [(r["id"], r["altitude"]) for r in rows] == [("a1", 10)] and math.isnan(rows[0]["latitude"])
+    assert sorted(r["reason"] for r in bad.collect()) == ["not_json", "not_object"]
+    # Made-up zone document whose names are deliberately not in alphabetical order.
+    (tmp_path / "zones.json").write_text('{"zeta": {"tl_x": 1, "tl_y": 2, "br_x": 3, "br_y": 0.5, "note": null},\n "alpha": {"tl_x": -1, "tl_y": 1, "br_x": 0, "br_y": 0}}')
+    boxes = [(r["priority"], r["zone"], r["br_y"]) for r in read_zones(spark, str(tmp_path / "zones.json")).collect()]
+    assert sorted(boxes) == [(0, "zeta", 0.5), (1, "alpha", 0.0)]
