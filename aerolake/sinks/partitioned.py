@@ -11,9 +11,11 @@ exact (no trimming, an explicit null marker, multi-line records).
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.schema import PARTITION_COLUMNS, PARTITION_SCHEMA
@@ -57,6 +59,40 @@ def write_runs(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") ->
     )
 
 
+def with_run_partitions(df: DataFrame, run_ts) -> DataFrame:
+    """Attach tech_year, tech_month, tech_day and run for ``run_ts``: a column name,
+    a Column, or a timezone-aware ``datetime`` (one run for every row)."""
+    from aerolake.sources.manifests import partition_values
+
+    if isinstance(run_ts, dt.datetime):
+        if run_ts.tzinfo is None:
+            raise ValueError("run_ts must carry a time zone")
+        utc = F.lit(run_ts.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+        cols = [
+            F.date_format(utc, "yyyy").alias("tech_year"),
+            F.date_format(utc, "yyyy-MM").alias("tech_month"),
+            F.date_format(utc, "yyyy-MM-dd").alias("tech_day"),
+            F.date_format(utc, "yyyyMMddHHmmssSSS").alias("run"),
+        ]
+    else:
+        cols = partition_values(F.col(run_ts) if isinstance(run_ts, str) else run_ts)
+    return df.select(*[c for c in df.columns if c not in PARTITION_COLUMNS], *cols)
+
+
+def write_snapshot(df: DataFrame, root: str, dataset: str, run_ts: dt.datetime, fmt: str = "parquet") -> str:
+    """Write ``df`` as the single run of ``run_ts`` (overwriting that run's folder
+    only, even when ``df`` is empty) and return the run folder."""
+    if run_ts.tzinfo is None:
+        raise ValueError("run_ts must carry a time zone")
+    utc = run_ts.astimezone(dt.timezone.utc)
+    folder = run_path(
+        root, dataset, utc.strftime("%Y"), utc.strftime("%Y-%m"), utc.strftime("%Y-%m-%d"),
+        utc.strftime("%Y%m%d%H%M%S") + f"{utc.microsecond // 1000:03d}",
+    )
+    _writer(df.drop(*[c for c in PARTITION_COLUMNS if c in df.columns]), fmt).mode("overwrite").save(folder)
+    return folder
+
+
 def write_empty_runs(
     spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: Iterable[tuple], fmt: str = "parquet"
 ) -> None:

@@ -119,3 +119,20 @@ def test_csv_round_trip_is_exact(spark, odd_tables, tmp_path):
     bronze = pipeline.read_layer(spark, odd_tables, roots, "bronze", "flights", SNAPSHOT_FLIGHT_SCHEMA, fmt="csv")
     cols = list(SNAPSHOT_FLIGHT_SCHEMA.fieldNames())
     assert multiset(bronze, cols) == multiset(bronze_rows(odd_tables), cols)
+
+
+def test_write_snapshot_and_run_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from aerolake.sinks.partitioned import with_run_partitions, write_snapshot
+
+    ts = dt.datetime(2026, 3, 16, 6, 27, 39, 267999, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    row = with_run_partitions(df, ts).first()
+    assert (row["tech_year"], row["tech_month"], row["tech_day"], row["run"]) == (
+        "2026", "2026-03", "2026-03-16", "20260316062739267")
+    folder = write_snapshot(df, str(tmp_path), "ds", ts)
+    assert folder.endswith("/ds/tech_year=2026/tech_month=2026-03/tech_day=2026-03-16/run=20260316062739267")
+    assert spark.read.parquet(folder).count() == 2
+    write_snapshot(df.where("false"), str(tmp_path), "ds", ts)
+    assert spark.read.parquet(folder).count() == 0
