@@ -109,7 +109,12 @@ def top_models_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landed_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.ingest_landed_json(_tables(spark, data_dir).landed_lines)
+    """Parse every landed line; unreadable lines and per-snapshot parsed/rejected
+    counts are written under the lake's quarantine folder."""
+    records, _ = landed.ingest_with_quarantine(
+        _tables(spark, data_dir).landed_lines, f"{lake_root(spark, data_dir)}/quarantine/landed_lines"
+    )
+    return records
 
 
 def landed_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,29 @@ def parse_counts(landed_lines: DataFrame) -> DataFrame:
     )
 
 
+def ingest_with_quarantine(landed_lines: DataFrame, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Parse landed lines and write the unreadable ones to a quarantine table
+    partitioned by snapshot (``<quarantine_dir>/lines``, each snapshot's partition
+    replaced on rerun). Writes the parsed and rejected counts per snapshot to
+    ``<quarantine_dir>/counts`` and returns (good records, counts read back)."""
+    classified = classify_lines(landed_lines)
+    (
+        classified.where(F.col("reason").isNotNull())
+        .select("snapshot_id", "line_no", "line", "reason")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("snapshot_id")
+        .parquet(f"{quarantine_dir}/lines")
+    )
+    counts = classified.groupBy("snapshot_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("parsed_lines"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected_lines"),
+    )
+    counts.write.mode("overwrite").parquet(f"{quarantine_dir}/counts")
+    spark = landed_lines.sparkSession
+    return parse_classified(classified), spark.read.parquet(f"{quarantine_dir}/counts")
+
+
 def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed JSON-lines files as lines: source file and line text, one row per
     line. Files are read by the executors in parallel; nothing is inferred."""

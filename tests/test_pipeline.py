@@ -136,3 +136,29 @@ def test_write_snapshot_and_run_partitions(spark, tmp_path):
     assert spark.read.parquet(folder).count() == 2
     write_snapshot(df.where("false"), str(tmp_path), "ds", ts)
     assert spark.read.parquet(folder).count() == 0
+
+
+def test_quarantine_is_written_with_counts(spark, tmp_path):
+    from aerolake.sources.landed import ingest_with_quarantine, landed_line_rejects
+
+    t = FlightTables(spark, data_dir("sf0.01"))
+    records, counts = ingest_with_quarantine(t.landed_lines, str(tmp_path / "q"))
+    quarantined = spark.read.parquet(str(tmp_path / "q" / "lines"))
+    assert quarantined.count() == sum(r["lines"] for r in landed_line_rejects(t.landed_lines).collect())
+    totals = counts.agg(F.sum("parsed_lines"), F.sum("rejected_lines")).first()
+    assert totals[0] == records.count() and totals[1] == quarantined.count()
+
+
+def test_merging_deliveries_one_at_a_time_equals_one_merge(spark, tmp_path):
+    from aerolake.streaming.positions import read_positions, upsert_positions
+
+    t = FlightTables(spark, data_dir("sf0.001"))
+    clean = silver_rows(t)
+    order = [r["snapshot_id"] for r in t.manifests.orderBy("landed_ts").collect()]
+    one_by_one = str(tmp_path / "seq")
+    for sid in order + order[:2]:  # in landed order, then two repeated merges
+        upsert_positions(spark, clean.where(F.col("snapshot_id") == sid), one_by_one, buckets=4)
+    at_once = str(tmp_path / "once")
+    upsert_positions(spark, clean, at_once, buckets=4)
+    cols = ["id", "snapshot_id", "time", "first_time", "latitude", "longitude", "altitude", "on_ground"]
+    assert multiset(read_positions(spark, one_by_one), cols) == multiset(read_positions(spark, at_once), cols)
