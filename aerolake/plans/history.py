@@ -274,7 +274,7 @@ DEDUPE_FLIGHT_REPORTS_SQL = "SELECT *, count(*) AS copies FROM flight_reports GR
 
 DAILY_AIRLINE_ACTIVITY_SQL = with_views(
     f"""
-SELECT CAST(taken_ts AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights, count(*) AS reports
+SELECT CAST(timezone('UTC', taken_ts) AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights, count(*) AS reports
 FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0 GROUP BY 1, 2
 """,
     "clean_flights",
@@ -282,7 +282,7 @@ FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0 GROUP
 
 AIRLINE_ACTIVITY_MOVING_AVERAGE_SQL = with_views(
     f"""
-WITH d AS (SELECT CAST(taken_ts AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights
+WITH d AS (SELECT CAST(timezone('UTC', taken_ts) AS DATE) AS day, airline_icao, count(DISTINCT id) AS flights
            FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0 GROUP BY 1, 2)
 SELECT a.airline_icao, a.day, a.flights, sum(b.flights) / 7.0 AS avg_7d
 FROM d a JOIN d b ON a.airline_icao = b.airline_icao AND b.day BETWEEN a.day - 6 AND a.day
@@ -293,7 +293,7 @@ GROUP BY 1, 2, 3
 
 HOURLY_ZONE_TRAFFIC_SQL = with_views(
     f"""
-SELECT date_trunc('hour', taken_ts) AS hour_start, continent, count(DISTINCT id) AS flights,
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', taken_ts))) AS hour_start, continent, count(DISTINCT id) AS flights,
        count(DISTINCT snapshot_id) AS snapshots
 FROM (SELECT snapshot_id, id, taken_ts, {zone_of('longitude', 'latitude')} AS continent
       FROM clean_flights JOIN ({_RUNS}) USING (snapshot_id) WHERE on_ground = 0)

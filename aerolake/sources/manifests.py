@@ -98,8 +98,10 @@ def duplicate_delivery_report(manifests: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the manifest queries; the session time zone is UTC.
-_CANONICAL = "SELECT snapshot_id, arg_min(taken_ts, (landed_ts, taken_ts)) AS t FROM snapshot_manifests GROUP BY 1"
+# Reference SQL (DuckDB) for the manifest queries; dates are taken in UTC whatever the session zone.
+_CANONICAL = (
+    "SELECT snapshot_id, timezone('UTC', arg_min(taken_ts, (landed_ts, taken_ts))) AS t FROM snapshot_manifests GROUP BY 1"
+)
 
 WRITE_DATED_PARTITIONS_SQL = f"""
 SELECT snapshot_id, strftime(t, '%Y') AS tech_year, strftime(t, '%Y-%m') AS tech_month,

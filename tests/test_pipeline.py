@@ -162,3 +162,27 @@ def test_merging_deliveries_one_at_a_time_equals_one_merge(spark, tmp_path):
     upsert_positions(spark, clean, at_once, buckets=4)
     cols = ["id", "snapshot_id", "time", "first_time", "latitude", "longitude", "altitude", "on_ground"]
     assert multiset(read_positions(spark, one_by_one), cols) == multiset(read_positions(spark, at_once), cols)
+
+
+@pytest.mark.parametrize("zone", ["America/Los_Angeles", "Asia/Kolkata"])
+def test_dates_do_not_depend_on_the_session_time_zone(spark, zone):
+    from aerolake import jobs
+
+    folder = data_dir("odd")
+
+    def snapshot(name):
+        df = getattr(jobs, name)(spark, folder)
+        out = []
+        for r in df.collect():
+            out.append(tuple(v.timestamp() if hasattr(v, "timestamp") and not isinstance(v, str) else v for v in r))
+        return sorted(out, key=repr)
+
+    names = ["write_dated_partitions", "daily_airline_activity", "hourly_zone_traffic", "late_snapshot_report"]
+    base = {n: snapshot(n) for n in names}
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        shifted = {n: snapshot(n) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == base
