@@ -40,8 +40,8 @@ def read_zone_document(zone_documents: DataFrame) -> DataFrame:
 
 def latest_zone_boxes(zone_documents: DataFrame) -> DataFrame:
     """Boxes of the newest document (greatest doc_id), without doc_id."""
-    newest = zone_documents.agg(F.max("doc_id")).scalar()
-    return read_zone_document(zone_documents.where(F.col("doc_id") == newest)).drop("doc_id")
+    newest = zone_documents.orderBy(F.col("doc_id").desc()).limit(1)
+    return read_zone_document(newest).drop("doc_id")
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
