@@ -497,3 +497,7 @@ def speed_outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return routes.airline_fleet_mix(silver_rows(t), t.aircraft_types)
+
+
+def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tracks.flight_legs(silver_rows(_tables(spark, data_dir)))

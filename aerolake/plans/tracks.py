@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import haversine_km, in_valid_range
-from aerolake.operators.sequences import with_previous
+from aerolake.operators.sequences import fill_forward, with_previous
 from aerolake.operators.zoning import assign_zone
 from aerolake.schema import KM_PER_NAUTICAL_MILE
 from aerolake.sql import haversine_sql, with_views, zone_of
@@ -87,6 +87,60 @@ def holding_pattern_candidates(clean: DataFrame, min_turn_deg: int = 360) -> Dat
     return totals.where(F.abs("total_turn_deg") >= min_turn_deg)
 
 
+LEG_ORDER = ("time", "latitude", "longitude", "altitude", "on_ground")
+
+
+def flight_legs(clean: DataFrame, max_gap_s: int = 1800) -> DataFrame:
+    """Each flight's track cut into legs: a leg starts at a flight's first point, after
+    a gap of more than ``max_gap_s`` seconds, or where on_ground changes. Per leg:
+    start and end time, points, ground state and great-circle length.
+
+    Points are distinct (time, position, altitude, on_ground) of an id with a position
+    on the globe. Both the predecessor of each point and the leg it belongs to are
+    found with range-partitioned operators, so a flight with very many points is
+    split over many tasks."""
+    pts = clean.where(in_valid_range()).select("id", *LEG_ORDER).distinct()
+    steps = with_previous(pts, "id", list(LEG_ORDER), ["time", "latitude", "longitude", "on_ground"])
+    starts = (
+        F.col("prev_time").isNull()
+        | ((F.col("time") - F.col("prev_time")) > max_gap_s)
+        | (F.col("on_ground") != F.col("prev_on_ground"))
+    )
+    marked = steps.select(
+        "id", *LEG_ORDER,
+        F.when(starts, F.struct(*[F.col(c) for c in LEG_ORDER])).alias("leg"),
+        F.when(~starts, haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")).alias("step_km"),
+    )
+    legs = fill_forward(marked, "id", list(LEG_ORDER), "leg")
+    return legs.groupBy("id", F.col("filled_leg").alias("leg")).agg(
+        F.max("time").alias("end_time"),
+        F.count(F.lit(1)).cast("int").alias("points"),
+        F.coalesce(F.sum("step_km"), F.lit(0.0)).alias("distance_km"),
+    ).select(
+        "id", F.col("leg.time").alias("start_time"), "end_time", "points",
+        F.col("leg.on_ground").alias("on_ground"), "distance_km",
+    )
+
+
+FLIGHT_LEGS_SQL = with_views(
+    f"""
+WITH p AS (SELECT DISTINCT id, time, latitude, longitude, altitude, on_ground FROM clean_flights
+           WHERE abs(latitude) <= 90 AND abs(longitude) <= 180),
+s AS (SELECT *, lag(time) OVER w AS prev_time, lag(latitude) OVER w AS prev_lat, lag(longitude) OVER w AS prev_lon,
+             lag(on_ground) OVER w AS prev_ground
+      FROM p WINDOW w AS (PARTITION BY id ORDER BY time, latitude, longitude, altitude, on_ground)),
+m AS (SELECT *, (prev_time IS NULL OR time - prev_time > 1800 OR on_ground <> prev_ground) AS start FROM s),
+n AS (SELECT *, sum(CAST(start AS INTEGER)) OVER (PARTITION BY id ORDER BY time, latitude, longitude, altitude, on_ground
+                                                  ROWS UNBOUNDED PRECEDING) AS leg FROM m)
+SELECT id, min(time) AS start_time, max(time) AS end_time, CAST(count(*) AS INTEGER) AS points,
+       arg_min(on_ground, (time, latitude, longitude, altitude, on_ground)) AS on_ground,
+       coalesce(sum(CASE WHEN NOT start THEN {haversine_sql('prev_lat', 'prev_lon', 'latitude', 'longitude')} END), 0.0) AS distance_km
+FROM n GROUP BY id, leg
+""",
+    "clean_flights",
+)
+
+
 _POINTS = """
 SELECT DISTINCT id, time, latitude, longitude, altitude FROM clean_flights
 WHERE abs(latitude) <= 90 AND abs(longitude) <= 180

@@ -89,3 +89,26 @@ def test_previous_row_matches_a_sorted_scan(spark, rows, partitions):
         want[(k, t)] = (last[k], last[k] * 10) if k in last else (None, None)
         last[k] = t
     assert got == want
+
+
+@settings(**SETTINGS)
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "a", "b"]), st.integers(min_value=0, max_value=60), st.booleans()),
+        min_size=1, max_size=80,
+    ),
+    st.integers(min_value=1, max_value=9),
+)
+def test_fill_forward_matches_a_sorted_scan(spark, rows, partitions):
+    from aerolake.operators.sequences import fill_forward
+
+    distinct = sorted({(k, t): (k, t, m) for k, t, m in rows}.values())
+    data = [(k, t, t * 10 if m else None) for k, t, m in distinct]
+    df = spark.createDataFrame(data, "k string, t long, v long")
+    got = {(r["k"], r["t"]): r["filled_v"] for r in fill_forward(df, "k", ["t"], "v", partitions).collect()}
+    want, last = {}, {}
+    for k, t, v in data:
+        if v is not None:
+            last[k] = v
+        want[(k, t)] = last.get(k)
+    assert got == want
