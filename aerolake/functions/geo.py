@@ -10,15 +10,27 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def haversine_from_radians(phi1, lam1, cos_phi1, phi2, lam2, cos_phi2, radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance in km from latitudes and longitudes already in radians
+    and the cosines of the latitudes. The haversine term is capped at 1 so rounding
+    never pushes ``asin`` outside its domain (the cap keeps nulls, unlike least())."""
+    a = F.pow(F.sin((_col(phi2) - _col(phi1)) / 2), 2) + _col(cos_phi1) * _col(cos_phi2) * F.pow(
+        F.sin((_col(lam2) - _col(lam1)) / 2), 2
+    )
+    capped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
+
+
 def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Great-circle distance in km; the haversine term is capped at 1 so rounding
-    never pushes ``asin`` outside its domain."""
+    """Great-circle distance in km between two points given in degrees."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
-    dlat = p2 - p1
-    dlon = F.radians(_col(lon2)) - F.radians(_col(lon1))
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
-    capped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)  # keeps nulls, unlike least()
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(capped))
+    return haversine_from_radians(p1, F.radians(_col(lon1)), F.cos(p1), p2, F.radians(_col(lon2)), F.cos(p2), radius_km)
+
+
+def radian_fields(lat, lon) -> list[Column]:
+    """phi, lam and cos_phi of a point, for repeated distance evaluations."""
+    phi = F.radians(_col(lat))
+    return [phi.alias("phi"), F.radians(_col(lon)).alias("lam"), F.cos(phi).alias("cos_phi")]
 
 
 def in_valid_range(lat="latitude", lon="longitude") -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import haversine_km, in_valid_range
+from aerolake.functions.geo import haversine_from_radians, haversine_km, in_valid_range, radian_fields
 from aerolake.operators.cleaning import airborne, grounded
 from aerolake.schema import EARTH_RADIUS_KM
 from aerolake.sql import haversine_sql, with_views
@@ -23,7 +23,14 @@ from aerolake.sql import haversine_sql, with_views
 def _airport_points(airports: DataFrame) -> Column:
     """All airports with coordinates as one array (scalar subquery)."""
     pts = airports.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return pts.select(F.sort_array(F.collect_list(F.struct("iata", "latitude", "longitude")))).scalar()
+    entry = F.struct("iata", "latitude", "longitude", *radian_fields("latitude", "longitude"))
+    return pts.select(F.sort_array(F.collect_list(entry))).scalar()
+
+
+def _to_airport(lat: Column, lon: Column, a: Column) -> Column:
+    """Distance from a point to an airport entry, using the entry's radians."""
+    phi = F.radians(lat)
+    return haversine_from_radians(phi, F.radians(lon), F.cos(phi), a["phi"], a["lam"], a["cos_phi"])
 
 
 def _cell_of(cell_deg: float) -> list[Column]:
@@ -52,7 +59,7 @@ def _cell_geometry(cells: DataFrame, cell_deg: float) -> DataFrame:
 
 
 def _from_centre(a: Column) -> Column:
-    return haversine_km(F.col("c_lat"), F.col("c_lon"), a["latitude"], a["longitude"])
+    return _to_airport(F.col("c_lat"), F.col("c_lon"), a)
 
 
 def _nearest_candidates(cells: DataFrame, airports: DataFrame, cell_deg: float) -> DataFrame:
@@ -89,7 +96,7 @@ def nearest_airport_for_grounded(clean: DataFrame, airports: DataFrame, cell_deg
         F.transform(
             "candidates",
             lambda a: F.struct(
-                haversine_km(F.col("latitude"), F.col("longitude"), a["latitude"], a["longitude"]).alias("distance_km"),
+                _to_airport(F.col("latitude"), F.col("longitude"), a).alias("distance_km"),
                 a["iata"].alias("iata"),
             ),
         )
@@ -107,7 +114,7 @@ def airport_movements(clean: DataFrame, airports: DataFrame, radius_km: float =
     cand = _within_candidates(cells, airports, cell_deg, radius_km)
     near = F.filter(
         "candidates",
-        lambda a: haversine_km(F.col("latitude"), F.col("longitude"), a["latitude"], a["longitude"]) <= radius_km,
+        lambda a: _to_airport(F.col("latitude"), F.col("longitude"), a) <= radius_km,
     )
     hits = rows.join(cand, ["cell_lat", "cell_lon"]).select("snapshot_id", "id", F.explode(near).alias("a"))
     return hits.groupBy("snapshot_id", F.col("a.iata").alias("iata")).agg(F.count_distinct("id").alias("flights"))
