@@ -501,3 +501,7 @@ def airline_fleet_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.flight_legs(silver_rows(_tables(spark, data_dir)))
+
+
+def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifests.feed_latency_percentiles(_tables(spark, data_dir).manifests)

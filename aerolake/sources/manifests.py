@@ -98,6 +98,22 @@ def duplicate_delivery_report(manifests: DataFrame) -> DataFrame:
     )
 
 
+def feed_latency_percentiles(manifests: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per feed and UTC day of landing: deliveries, and the estimated 50th, 90th and
+    99th percentile and the maximum of the landing delay in whole seconds (a value
+    present in the group, rank error at most n / ``accuracy``)."""
+    delay = ((F.unix_micros("landed_ts") - F.unix_micros("taken_ts")) / F.lit(1_000_000)).cast("bigint")
+    rows = manifests.select("feed", F.to_date(utc_wall_clock(F.col("landed_ts"))).alias("day"), delay.alias("delay_s"))
+    q = F.percentile_approx("delay_s", [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("feed", "day").agg(
+        F.count(F.lit(1)).alias("deliveries"), q.alias("q"), F.max("delay_s").alias("max_delay_s")
+    ).select(
+        "feed", "day", "deliveries",
+        F.col("q")[0].alias("p50_delay_s"), F.col("q")[1].alias("p90_delay_s"), F.col("q")[2].alias("p99_delay_s"),
+        "max_delay_s",
+    )
+
+
 # Reference SQL (DuckDB) for the manifest queries; dates are taken in UTC whatever the session zone.
 _CANONICAL = (
     "SELECT snapshot_id, timezone('UTC', arg_min(taken_ts, (landed_ts, taken_ts))) AS t FROM snapshot_manifests GROUP BY 1"

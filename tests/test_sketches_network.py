@@ -168,3 +168,21 @@ def test_sample_sizes_and_membership(spark, scale):
         assert k <= population[row]
         drawn[row[1]] += k
     assert drawn == Counter({a: min(100, c) for a, c in per_airline.items()})
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_latency_percentiles_within_rank_error(spark, scale):
+    rows = FlightTables(spark, data_dir(scale)).manifests.collect()
+    groups = defaultdict(list)
+    for r in rows:
+        delay = (r["landed_ts"] - r["taken_ts"]).total_seconds()
+        groups[(r["feed"], r["landed_ts"].date())].append(int(delay))
+    got = {(r["feed"], r["day"]): r for r in jobs.feed_latency_percentiles(spark, data_dir(scale)).collect()}
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key]["deliveries"] == n and got[key]["max_delay_s"] == values[-1]
+        for q, c in ((0.5, "p50_delay_s"), (0.9, "p90_delay_s"), (0.99, "p99_delay_s")):
+            ranks = [i + 1 for i, x in enumerate(values) if x == got[key][c]]
+            assert ranks and min(abs(rk - math.ceil(q * n)) for rk in ranks) <= 0.01 * n + 1e-9
