@@ -1,18 +1,19 @@
 """JSON-lines snapshots: fixed-schema parsing and quarantine of unreadable lines.
 
-Lines are parsed with ``from_json`` against the fixed 18-field schema (no schema
-inference). Spark keeps partial results, so a field of the wrong JSON type (a
-quoted number, a fraction in an integer column) becomes null on its own while the
-rest of the record survives, and a bare ``NaN`` token reads as floating NaN.
-Whether a line is a JSON object at all is decided by a strict parser on a copy of
-the line in which bare non-numeric number tokens are replaced by ``null``.
+Lines are parsed once with ``from_json`` against the fixed 18-field schema (no
+schema inference). Spark keeps partial results, so a field of the wrong JSON type
+becomes null on its own while the rest of the record survives: integer fields use
+Spark's strict bigint reader (a quoted number or a fraction gives null), and string
+and coordinate fields are read as VARIANT and kept only when the JSON value is a
+string, respectively a number; a bare ``NaN`` token reads as floating NaN. Whether a
+line is a JSON object at all is decided by a strict parser on a copy of the line in
+which bare non-numeric number tokens are replaced by ``null``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from aerolake.schema import DOUBLE_FIELDS, FLIGHT_SCHEMA, SERVICE_FIELDS, STRING_FIELDS
