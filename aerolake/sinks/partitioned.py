@@ -92,6 +92,18 @@ def write_snapshot(df: DataFrame, root: str, dataset: str, run_ts: dt.datetime,
     return folder
 
 
+def ensure_table(
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: Iterable[str] = (), fmt: str = "parquet"
+) -> None:
+    """Create an empty, typed table at ``path`` unless one is already there (save
+    mode ``ignore``), so that readers never have to probe for a missing path."""
+    writer = spark.createDataFrame([], schema).write.mode("ignore").format(fmt)
+    parts = list(partition_by)
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.save(path)
+
+
 def write_empty_runs(
     spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: Iterable[tuple], fmt: str = "parquet"
 ) -> None:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolake.sinks.partitioned import ensure_table
+
 POSITION_FIELDS = ("snapshot_id", "time", "latitude", "longitude", "altitude", "on_ground")
 
 POSITION_SCHEMA = T.StructType(
@@ -45,14 +47,13 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
 
 
+_STORED_SCHEMA = T.StructType(list(POSITION_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
 def read_positions(spark: SparkSession, table_dir: str) -> DataFrame:
-    schema = T.StructType(list(POSITION_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
-    try:
-        return spark.read.schema(schema).parquet(table_dir).drop("bucket")
-    except Exception as exc:  # no table yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], POSITION_SCHEMA)
-        raise
+    """The table's rows (empty if nothing was merged yet)."""
+    ensure_table(spark, table_dir, _STORED_SCHEMA, ["bucket"])
+    return spark.read.schema(_STORED_SCHEMA).parquet(table_dir).drop("bucket")
 
 
 def upsert_positions(spark: SparkSession, updates: DataFrame, table_dir: str, buckets: int = 64) -> None:
