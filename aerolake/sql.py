@@ -45,14 +45,17 @@ SELECT snapshot_id, line_no, {", ".join(_json_field(f) for f in SERVICE_FIELDS)}
 FROM (SELECT snapshot_id, line_no, line, CAST({_STRICT} AS JSON) AS j FROM classified_lines WHERE reason IS NULL)
 """
 
+# Format of each snapshot's first delivery.
+_FIRST_FORMAT = "SELECT snapshot_id, arg_min(format, (landed_ts, taken_ts)) AS format FROM snapshot_manifests GROUP BY 1"
+
 # Raw rows of every listed snapshot: Parquet snapshots from flight_reports, JSON-lines
 # snapshots from their parsed lines.
 RAW_FLIGHTS_SQL = f"""
 SELECT snapshot_id, {_FIELDS} FROM flight_reports
-WHERE snapshot_id IN (SELECT snapshot_id FROM snapshot_manifests WHERE format = 'parquet')
+WHERE snapshot_id IN (SELECT snapshot_id FROM ({_FIRST_FORMAT}) WHERE format = 'parquet')
 UNION ALL
 SELECT snapshot_id, {_FIELDS} FROM parsed_lines
-WHERE snapshot_id IN (SELECT snapshot_id FROM snapshot_manifests WHERE format = 'jsonl')
+WHERE snapshot_id IN (SELECT snapshot_id FROM ({_FIRST_FORMAT}) WHERE format = 'jsonl')
 """
 
 _SENTINEL_LIST = ", ".join("'" + s + "'" for s in SENTINELS)
