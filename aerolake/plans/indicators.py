@@ -36,8 +36,12 @@ def most_active_airline_per_continent(flights: DataFrame, boxes: DataFrame, axes
 
 
 def longest_flight(flights: DataFrame) -> DataFrame:
-    """Per snapshot, the whole row with the greatest time (ties: smallest id)."""
-    return top_one_per_group(flights, ["snapshot_id"], [-F.col("time"), F.col("id")], list(SERVICE_FIELDS))
+    """Per snapshot, the whole row with the greatest time (ties: smallest id).
+
+    Ranked with ``row_number`` rather than a negated sort key, so that no time value
+    can overflow; Spark keeps one row per snapshot and task before the shuffle."""
+    top = top_n_per_group(flights, ["snapshot_id"], [F.col("time").desc(), F.col("id")], 1)
+    return top.select("snapshot_id", *SERVICE_FIELDS)
 
 
 def avg_flight_duration_per_continent(flights: DataFrame, boxes: DataFrame, axes: str = "as_coded") -> DataFrame:

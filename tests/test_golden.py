@@ -250,3 +250,10 @@ def test_read_flights_from_landed_files(spark, tmp_path):
     (tmp_path / "zones.json").write_text('{"zeta": {"tl_x": 1, "tl_y": 2, "br_x": 3, "br_y": 0.5, "note": null},\n "alpha": {"tl_x": -1, "tl_y": 1, "br_x": 0, "br_y": 0}}')
     boxes = [(r["priority"], r["zone"], r["br_y"]) for r in read_zones(spark, str(tmp_path / "zones.json")).collect()]
     assert sorted(boxes) == [(0, "zeta", 0.5), (1, "alpha", 0.0)]
+
+
+def test_longest_flight_handles_extreme_times(spark):
+    rows = [_row(("e1", 1, 1, 0, "A", "A1", "M", -(2**63), "O", "D", {})),
+            _row(("e2", 1, 1, 0, "A", "A1", "M", -(2**63), "O", "D", {}))]
+    got = indicators.longest_flight(spark.createDataFrame(rows, SNAPSHOT_FLIGHT_SCHEMA)).collect()
+    assert [(r["id"], r["time"]) for r in got] == [("e1", -(2**63))]

@@ -47,7 +47,7 @@ def test_dimensions_are_broadcast(spark, name):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
-@pytest.mark.parametrize("name", ["top_3_aircraft_models", "sample_reports_per_airline", "most_active_airline"])
+@pytest.mark.parametrize("name", ["top_3_aircraft_models", "sample_reports_per_airline", "most_active_airline", "longest_flight"])
 def test_group_limits_run_before_the_shuffle(spark, name):
     limits = [line for line in plan(spark, name).splitlines() if "WindowGroupLimit" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
