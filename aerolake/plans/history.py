@@ -100,7 +100,7 @@ def flight_observed_span(clean: DataFrame) -> DataFrame:
     return clean.groupBy("id").agg(
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        (F.max("time") - F.min("time")).alias("span_s"),
+        F.try_subtract(F.max("time"), F.min("time")).alias("span_s"),
         F.count_distinct("snapshot_id").alias("snapshots"),
         F.count_distinct(in_air).alias("airborne_snapshots"),
     )

@@ -168,7 +168,7 @@ def proximity_conflicts(
         & (F.col("a.id") < F.col("b.id")),
     )
     d = haversine_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")
-    alt = F.abs(F.col("a.altitude") - F.col("b.altitude"))
+    alt = F.abs(F.try_subtract(F.col("a.altitude"), F.col("b.altitude")))
     close = pairs.select(
         F.col("a.snapshot_id").alias("snapshot_id"), F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
         d.alias("distance_km"), alt.alias("altitude_diff"),

@@ -57,7 +57,7 @@ def position_jumps(clean: DataFrame, max_speed_kt: float = 1200.0) -> DataFrame:
         F.col("prev_time").isNotNull() & (F.col("prev_time") != F.col("time"))
     )
     km = haversine_km("prev_latitude", "prev_longitude", "latitude", "longitude")
-    hours = (F.col("time") - F.col("prev_time")) / F.lit(3600.0)
+    hours = F.try_subtract(F.col("time"), F.col("prev_time")) / F.lit(3600.0)
     speed = km / F.lit(KM_PER_NAUTICAL_MILE) / hours
     return legs.select(
         "id", F.col("prev_time").alias("from_time"), F.col("time").alias("to_time"),
@@ -79,7 +79,7 @@ def holding_pattern_candidates(clean: DataFrame, min_turn_deg: int = 360) -> Dat
     """Flights whose headings, in time order, turn through at least ``min_turn_deg``
     in total; each step turns by the shorter way, in [-180, 180)."""
     pts = with_previous(clean.select("id", "time", "heading").distinct(), "id", ["time", "heading"], ["heading"])
-    turns = pts.select("id", (F.pmod(F.col("heading") - F.col("prev_heading") + 540, F.lit(360)) - 180).alias("turn"))
+    turns = pts.select("id", (F.pmod(F.try_add(F.try_subtract(F.col("heading"), F.col("prev_heading")), F.lit(540)), F.lit(360)) - 180).alias("turn"))
     totals = turns.groupBy("id").agg(
         F.count(F.lit(1)).cast("int").alias("points"),
         F.coalesce(F.sum("turn"), F.lit(0)).cast("bigint").alias("total_turn_deg"),
@@ -103,7 +103,7 @@ def flight_legs(clean: DataFrame, max_gap_s: int = 1800) -> DataFrame:
     steps = with_previous(pts, "id", list(LEG_ORDER), ["time", "latitude", "longitude", "on_ground"])
     starts = (
         F.col("prev_time").isNull()
-        | ((F.col("time") - F.col("prev_time")) > max_gap_s)
+        | F.coalesce(F.try_subtract(F.col("time"), F.col("prev_time")) > max_gap_s, F.lit(True))
         | (F.col("on_ground") != F.col("prev_on_ground"))
     )
     marked = steps.select(

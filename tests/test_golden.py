@@ -257,3 +257,18 @@ def test_longest_flight_handles_extreme_times(spark):
             _row(("e2", 1, 1, 0, "A", "A1", "M", -(2**63), "O", "D", {}))]
     got = indicators.longest_flight(spark.createDataFrame(rows, SNAPSHOT_FLIGHT_SCHEMA)).collect()
     assert [(r["id"], r["time"]) for r in got] == [("e1", -(2**63))]
+
+
+def test_extreme_values_do_not_fail_track_queries(spark):
+    from aerolake.plans import history, quality, tracks
+
+    # Made-up reports with times and headings at the ends of the bigint range.
+    big, small = 2**63 - 1, -(2**63)
+    rows = [_row(("x1", 10, 10, 0, "A", "A1", "M", big, "O", "D", {"heading": big})),
+            _row(("x1", 10, 10.5, 0, "A", "A1", "M", small, "O", "D", {"heading": small}))]
+    df = spark.createDataFrame(rows, SNAPSHOT_FLIGHT_SCHEMA)
+    for result in (tracks.position_jumps(df), tracks.flight_legs(df), tracks.holding_pattern_candidates(df),
+                   history.flight_observed_span(df)):
+        result.collect()
+    legs = tracks.flight_legs(df).collect()
+    assert len(legs) == 2
