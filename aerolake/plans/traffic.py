@@ -28,7 +28,9 @@ def grid_density(clean: DataFrame) -> DataFrame:
 def altitude_band_distribution(clean: DataFrame, boxes: DataFrame, band_ft: int = 5000) -> DataFrame:
     """Per snapshot, geographic zone and altitude band: airborne reports."""
     zoned = assign_zone(airborne(clean).select("snapshot_id", "latitude", "longitude", "altitude"), boxes, axes="geographic")
-    band = (F.floor(F.col("altitude") / band_ft) * band_ft).cast("bigint")
+    # try_multiply: a band below the bigint range (absurd altitudes) becomes null
+    # instead of failing the job.
+    band = F.try_multiply(F.floor(F.col("altitude") / band_ft), F.lit(band_ft)).cast("bigint")
     return zoned.groupBy("snapshot_id", "continent", band.alias("band_ft")).agg(F.count(F.lit(1)).alias("rows"))
 
 
