@@ -186,3 +186,33 @@ def test_dates_do_not_depend_on_the_session_time_zone(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == base
+
+
+def test_snapshot_refresh_run_writes_eight_datasets_under_one_stamp(spark):
+    from aerolake import jobs
+
+    folder = data_dir("sf0.001")
+    report = jobs.snapshot_refresh_run(spark, folder).collect()
+    assert len(report) == 8 and len({r["snapshot_id"] for r in report}) == 1
+    assert {(r["layer"], r["dataset"]) for r in report} >= {("bronze", "flights"), ("silver", "flights")}
+    stamps = {r["run"] for r in report}
+    sid = report[0]["snapshot_id"]
+    latest = FlightTables(spark, folder).manifests.orderBy(F.col("landed_ts").desc()).first()["snapshot_id"]
+    assert sid == latest
+    expected = jobs.write_dated_partitions(spark, folder).where(F.col("snapshot_id") == sid).first()["run"]
+    assert stamps == {expected}
+    assert all(r["error"] is None and r["path"].endswith(f"run={expected}") for r in report)
+
+
+def test_publish_gold_layer_reports_six_datasets_per_snapshot(spark):
+    from aerolake import jobs
+
+    folder = data_dir("sf0.001")
+    report = jobs.publish_gold_layer(spark, folder).collect()
+    snapshots = FlightTables(spark, folder).manifests.select("snapshot_id").distinct().count()
+    assert len(report) == 6 * snapshots
+    assert all(r["error"] is None and r["row_count"] >= 0 for r in report)
+    expected = {r["snapshot_id"]: r["count"] for r in jobs.most_active_airline(spark, folder).groupBy("snapshot_id").count().collect()}
+    for r in report:
+        if r["dataset"] == "most_active_airline":
+            assert r["row_count"] == expected.get(r["snapshot_id"], 0)
