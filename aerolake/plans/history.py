@@ -110,8 +110,10 @@ POSITION_COLUMNS = ("snapshot_id", "time", "latitude", "longitude", "altitude",
 
 
 def latest_position_per_flight(clean: DataFrame) -> DataFrame:
-    """Per flight id, its report with the greatest time (ties: greatest snapshot)."""
-    latest = F.max_by(F.struct(*POSITION_COLUMNS), F.struct("time", "snapshot_id"))
+    """Per flight id, its report with the greatest time (ties: greatest snapshot, then
+    the remaining fields, so the choice among tied reports is deterministic)."""
+    order = F.struct("time", "snapshot_id", *[c for c in POSITION_COLUMNS if c not in ("time", "snapshot_id")])
+    latest = F.max_by(F.struct(*POSITION_COLUMNS), order)
     return clean.groupBy("id").agg(latest.alias("p")).select("id", *[F.col(f"p.{c}").alias(c) for c in POSITION_COLUMNS])
 
 

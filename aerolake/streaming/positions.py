@@ -37,7 +37,9 @@ def reduce_positions(rows: DataFrame) -> DataFrame:
     first_time is their time)."""
     if "first_time" not in rows.columns:
         rows = rows.withColumn("first_time", F.col("time"))
-    best = F.max_by(F.struct(*POSITION_FIELDS), F.struct("time", "snapshot_id"))
+    # Greatest (time, snapshot_id); the remaining fields only break exact ties, so the
+    # result is the same whatever order snapshots are merged in.
+    best = F.max_by(F.struct(*POSITION_FIELDS), F.struct("time", "snapshot_id", "latitude", "longitude", "altitude", "on_ground"))
     return rows.groupBy("id").agg(best.alias("p"), F.min("first_time").alias("first_time")).select(
         "id", "p.snapshot_id", "p.time", "first_time", "p.latitude", "p.longitude", "p.altitude", "p.on_ground"
     )
