@@ -1,8 +1,8 @@
 """Where jobs keep what they write: the shared folder named by the session.
 
 Jobs write their layers and cut long lineages under the folder the cluster names in
-``spark.checkpoint.dir``. On a local master with nothing configured, a fresh
-temporary folder is used instead, which is only suitable for a single machine.
+``spark.checkpoint.dir``. Where that is not set, they use a folder in the session's
+warehouse, which driver and executors share as well.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -28,10 +27,9 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="aerolake-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def lake_root(spark: SparkSession, data_dir: str) -> str:
