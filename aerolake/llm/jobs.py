@@ -14,6 +14,7 @@ from aerolake.llm.contamination import benchmark_matches
 from aerolake.llm.exact_dedup import exact_duplicates
 from aerolake.llm.language import identify_languages
 from aerolake.llm.near_dedup import near_duplicates
+from aerolake.llm.passages import passage_digests
 from aerolake.llm.personal_data import personal_data_summary
 from aerolake.llm.storage import new_folder
 from aerolake.llm.token_files import written_and_read
@@ -27,6 +28,11 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that earlier ones have."""
+    return passage_digests(_documents(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates each document belongs to."""
     return near_duplicates(_documents(spark, data_dir))
