@@ -10,8 +10,8 @@ taken, so a long document costs little more than one arrival per shingle.
 Registers are cut into bands. Documents that share a band form a bucket and are
 compared with its lowest document by exact Jaccard similarity. If all are similar to
 it, the bucket is settled, however large. If not, it holds several groups or texts
-that only share a passage: all its documents go on to narrower buckets, which also
-agree in the next band, until every bucket is settled or the sketch is used up.
+that only share a passage: all its documents go on to narrower buckets, which agree in
+twice as many bands, until every bucket is settled or the whole sketch agrees.
 """
 
 from __future__ import annotations
@@ -160,24 +160,19 @@ def near_duplicates(
     shingles = stored(
         source.mapInArrow(_shingled, "doc_id long, shingles array<int>").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "shingles"
     )
-    links, known = copies, None
-    for depth in range(1, BANDS + 1):
+    links, agreed = copies, 1
+    while not members.isEmpty():
         hubs = members.groupBy("key").agg(F.min("doc").alias("hub"))
-        placed = stored(members.join(hubs, "key").where("doc > hub"), "placed")
-        pairs = placed.select("doc", "hub").distinct()
-        if known is not None:
-            pairs = pairs.join(known.select("doc", "hub"), ["doc", "hub"], "left_anti")
-        judged = stored(_similar(pairs, shingles, similarity), "judged")
-        known = judged if known is None else known.unionByName(judged)
+        placed = members.join(hubs, "key").where("doc > hub")
+        judged = stored(_similar(placed.select("doc", "hub").distinct(), shingles, similarity), "judged")
         links = links.unionByName(judged.where("linked").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
-        mixed = placed.join(known.where("not linked"), ["doc", "hub"]).select("key").distinct()
-        left = members.join(mixed, "key", "left_semi")
-        narrower = F.xxhash64("key", F.col("bands")[(F.col("band") + depth) % BANDS])
-        members = stored(
-            _in_company(left.join(firsts.withColumnRenamed("doc_id", "doc"), "doc").select("band", narrower.alias("key"), "doc")), "members"
-        )
-        if members.isEmpty():
+        if agreed >= BANDS:
             break
+        mixed = placed.join(judged.where("not linked"), ["doc", "hub"]).select("key").distinct()
+        left = members.join(mixed, "key", "left_semi").join(firsts.withColumnRenamed("doc_id", "doc"), "doc")
+        following = F.slice(F.concat("bands", "bands"), F.col("band") + agreed + 1, F.lit(agreed))
+        members = stored(_in_company(left.select("band", F.xxhash64("key", following).alias("key"), "doc")), "members")
+        agreed *= 2
     classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     sizes = classes.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = classes.join(sizes, "component")
