@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.words import folded_words, mix, text_slices
+from aerolake.llm.words import folded_words, text_slices
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
