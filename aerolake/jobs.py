@@ -137,6 +137,10 @@ def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.late_snapshot_report(_tables(spark, data_dir).manifests)
 
 
+def missed_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return manifests.missed_poll_report(_tables(spark, data_dir).manifests)
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.duplicate_delivery_report(_tables(spark, data_dir).manifests)
 
@@ -477,7 +481,7 @@ def aircraft_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     t = _tables(spark, data_dir)
-    return learning.destination_prediction(silver_rows(t), t.airports)
+    return learning.destination_prediction(silver_rows(t), t.past_flights, t.airports)
 
 
 def merge_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from aerolake.operators.cleaning import airborne
-from aerolake.operators.relational import top_one_per_group
+from aerolake.operators.relational import top_one_per_group, top_rows
 from aerolake.operators.zoning import assign_zone
 from aerolake.sources.manifests import snapshot_runs, utc_wall_clock
 from aerolake.sql import with_views, zone_of
@@ -48,7 +48,7 @@ def route_flights(clean: DataFrame) -> DataFrame:
 def top_routes(clean: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` pairs flown by the most distinct flights, ranked 1..n (ties by codes)."""
     order = [F.col("flights").desc(), F.col("origin"), F.col("destination")]
-    top = route_flights(clean).orderBy(*order).limit(n)
+    top = top_rows(route_flights(clean), order, n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -18,36 +18,43 @@ from aerolake.functions.geo import in_valid_range
 from aerolake.operators.cleaning import airborne, is_sentinel
 from aerolake.operators.relational import top_one_per_group
 from aerolake.plans.traffic import flight_phase
+from aerolake.session import shared_dir
 from aerolake.sql import with_views
 
 
 # --- clustering -------------------------------------------------------------------------
 
 
-def position_clusters_kmeans(clean: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 300) -> DataFrame:
-    """k-means on (latitude, longitude) of airborne reports, run to a fixed point
-    (tolerance 0): per cluster, its centre (the mean of its points) and size."""
-    pts = airborne(clean).where(in_valid_range()).select("latitude", "longitude")
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="cluster").fit(features)
-    assigned = model.transform(features).groupBy("cluster").agg(
-        F.avg("latitude").alias("center_lat"), F.avg("longitude").alias("center_lon"), F.count(F.lit(1)).alias("points")
-    )
+def position_clusters_kmeans(clean: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """k-means on (latitude, longitude) of airborne reports: per cluster, its centre (the
+    mean of its points) and size. After the library's fit, points are assigned and
+    centres averaged again until no centre moves, however many steps that takes."""
     spark = clean.sparkSession
-    ids = spark.range(k).select(F.col("id").cast("int").alias("cluster"))
-    centers = spark.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
-        "cluster int, model_lat double, model_lon double",
-    )
-    return (
-        ids.join(assigned, "cluster", "left")
-        .join(centers, "cluster", "left")
-        .select(
-            "cluster",
-            F.coalesce("center_lat", "model_lat").alias("center_lat"),
-            F.coalesce("center_lon", "model_lon").alias("center_lon"),
-            F.coalesce("points", F.lit(0).cast("bigint")).alias("points"),
+    shared_dir(spark)
+    pts = airborne(clean).where(in_valid_range()).groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(pts)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", weightCol="n").fit(features)
+    centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    while True:
+        distance = [
+            F.struct((F.pow(F.col("latitude") - lat, 2) + F.pow(F.col("longitude") - lon, 2)).alias("d"), F.lit(i).alias("cluster"))
+            for i, (lat, lon) in enumerate(centers)
+        ]
+        nearest = (F.least(*distance) if len(distance) > 1 else distance[0])["cluster"]
+        means = pts.groupBy(nearest.alias("cluster")).agg(
+            (F.sum(F.col("latitude") * F.col("n")) / F.sum("n")).alias("lat"),
+            (F.sum(F.col("longitude") * F.col("n")) / F.sum("n")).alias("lon"),
+            F.sum("n").alias("points"),
         )
+        found = {r["cluster"]: r for r in means.collect()}
+        moved = [(found[i]["lat"], found[i]["lon"]) if i in found else c for i, c in enumerate(centers)]
+        # Sums over many tasks differ in their last digits from run to run.
+        if all(abs(x - y) <= 1e-9 for old, new in zip(centers, moved) for x, y in zip(old, new)):
+            break
+        centers = moved
+    return spark.createDataFrame(
+        [(i, lat, lon, found[i]["points"] if i in found else 0) for i, (lat, lon) in enumerate(moved)],
+        "cluster int, center_lat double, center_lon double, points bigint",
     )
 
 
@@ -80,12 +87,14 @@ def on_ground_classifier(clean: DataFrame, max_depth: int = 6) -> DataFrame:
 def altitude_anomaly_scores(clean: DataFrame, aircraft_types: DataFrame) -> DataFrame:
     """Per airborne report, how unusual its altitude and vertical speed are for its
     model and phase of flight: z-scores against that group's mean and population
-    deviation, combined as their Euclidean norm. Groups of known models only; a
-    deviation of zero contributes nothing."""
-    rows = airborne(clean).join(aircraft_types.select("aircraft_code"), "aircraft_code", "left_semi").select(
-        "snapshot_id", "id", "time", "aircraft_code", "altitude", "vertical_speed", flight_phase().alias("phase")
+    deviation, combined as their Euclidean norm. Reports of unknown models are compared
+    with each other; a deviation of zero contributes nothing."""
+    known = aircraft_types.select("aircraft_code", F.col("aircraft_code").alias("model"))
+    rows = airborne(clean).join(known, "aircraft_code", "left").select(
+        "snapshot_id", "id", "time", "aircraft_code", "altitude", "vertical_speed", flight_phase().alias("phase"),
+        F.coalesce("model", F.lit("")).alias("model"),
     )
-    stats = rows.groupBy("aircraft_code", "phase").agg(
+    stats = rows.groupBy("model", "phase").agg(
         F.avg("altitude").alias("alt_mean"), F.stddev_pop("altitude").alias("alt_sd"),
         F.avg("vertical_speed").alias("vs_mean"), F.stddev_pop("vertical_speed").alias("vs_sd"),
         F.count(F.lit(1)).alias("group_rows"),
@@ -94,7 +103,7 @@ def altitude_anomaly_scores(clean: DataFrame, aircraft_types: DataFrame) -> Data
     def z(value: str, mean: str, sd: str) -> Column:
         return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).otherwise(F.lit(0.0))
 
-    scored = rows.join(stats, ["aircraft_code", "phase"])
+    scored = rows.join(stats, ["model", "phase"])
     return scored.select(
         "snapshot_id", "id", "time", "aircraft_code", "phase", "altitude", "vertical_speed", "group_rows",
         z("altitude", "alt_mean", "alt_sd").alias("altitude_z"),
@@ -175,50 +184,50 @@ def aircraft_code_imputation(raw: DataFrame, clean: DataFrame, aircraft_types: D
 # --- destination prediction -------------------------------------------------------------
 
 
-def destination_model(history: DataFrame, airports: DataFrame, min_support: int = 3) -> dict[str, DataFrame]:
-    """Usual destination (a known airport) per airline and origin, per origin, and
-    overall, learned from one row per flight; a route needs ``min_support`` flights."""
-    known = history.join(
-        airports.select(F.col("iata").alias("destination_airport_iata")), "destination_airport_iata", "left_semi"
-    ).withColumn("_all", F.lit(1))
+DESTINATION_EVIDENCE = {
+    "number": ["airline_icao", "number", "origin_airport_iata"],
+    "airline_origin": ["airline_icao", "origin_airport_iata"],
+    "origin": ["origin_airport_iata"],
+}
 
-    def mode(keys: list[str], support: int) -> DataFrame:
-        return _mode(known, keys, "destination_airport_iata").where(F.col("n") >= support)
 
-    return {
-        "airline_origin": mode(["airline_icao", "origin_airport_iata"], min_support),
-        "origin": mode(["origin_airport_iata"], min_support),
-        "overall": mode(["_all"], 1),
-    }
+def destination_model(history: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
+    """Usual destination (a known airport) per flight number and origin, per airline and
+    origin, per origin, and overall, learned from one row per flown flight."""
+    known = history.join(
+        airports.select(F.col("iata").alias("destination_airport_iata")), "destination_airport_iata", "left_semi"
+    )
+    model = {name: _mode(known, keys, "destination_airport_iata") for name, keys in DESTINATION_EVIDENCE.items()}
+    counts = known.groupBy("destination_airport_iata").agg(F.count(F.lit(1)).alias("n"))
+    order = F.struct(-F.col("n"), F.col("destination_airport_iata"))
+    return model | {"overall": counts.agg(F.min_by("destination_airport_iata", order).alias("destination_airport_iata"))}
 
 
 def predict_destinations(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    t = targets.withColumn("_all", F.lit(1))
-    steps = [("airline_origin", ["airline_icao", "origin_airport_iata"]), ("origin", ["origin_airport_iata"]), ("overall", ["_all"])]
-    for name, keys in steps:
+    """Adds ``predicted_destination`` by the most specific evidence there is, and ``method``."""
+    t = targets
+    for name, keys in DESTINATION_EVIDENCE.items():
         t = t.join(model[name].select(*keys, F.col("destination_airport_iata").alias(f"_by_{name}")), keys, "left")
-    pred = F.coalesce(*[F.col(f"_by_{n}") for n, _ in steps])
-    method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n, _ in steps])
-    return t.withColumn("predicted_destination", pred).withColumn("method", method).drop("_all", *[f"_by_{n}" for n, _ in steps])
+    t = t.withColumn("_by_overall", model["overall"].scalar())
+    steps = [*DESTINATION_EVIDENCE, "overall"]
+    method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n in steps])
+    pred = F.coalesce(*[F.col(f"_by_{n}") for n in steps])
+    return t.withColumn("predicted_destination", pred).withColumn("method", method).drop(*[f"_by_{n}" for n in steps])
 
 
 def first_reports(clean: DataFrame) -> DataFrame:
     """Each flight's earliest report: the partial track known when it first appears."""
     return top_one_per_group(
         clean, ["id"], [F.col("time"), F.col("snapshot_id")],
-        ["airline_icao", "origin_airport_iata", "destination_airport_iata", "latitude", "longitude", "heading"],
+        ["airline_icao", "number", "origin_airport_iata", "destination_airport_iata"],
     )
 
 
-def destination_prediction(clean: DataFrame, airports: DataFrame) -> DataFrame:
-    """Predict the destination of each held-out flight (id ending in hex 0) from its
-    airline and the origin of its first report, using the routes the other flights
-    took: the usual destination for that airline and origin, else for that origin,
-    else overall."""
-    first = first_reports(clean)
-    model = destination_model(first.where(~held_out(F.col("id"))), airports)
-    targets = first.where(held_out(F.col("id")))
-    return predict_destinations(targets, model).select(
+def destination_prediction(clean: DataFrame, past_flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Predict the destination of every flight when it is first seen, from where its
+    flight number, its airline or others from its origin went in the weeks before."""
+    flown = past_flights.where(F.col("destination_airport_iata").isNotNull())
+    return predict_destinations(first_reports(clean), destination_model(flown, airports)).select(
         "id", "airline_icao", F.col("origin_airport_iata").alias("origin"), "predicted_destination", "method",
         F.col("destination_airport_iata").alias("actual_destination"),
     )

@@ -28,7 +28,7 @@ def route_nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10, max_iter: int = 1000
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, check_every: int = 10
 ) -> DataFrame:
     """Weighted PageRank: rank flows along out-edges in proportion to weight, nodes
     without out-edges spread theirs over all nodes, teleport is uniform. Iterates
@@ -65,13 +65,11 @@ def pagerank(
         ).where(F.col("node").isNotNull())
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(check_every - 1):
             ranks = step(ranks)
         previous = ranks.checkpoint()
         ranks = step(previous).checkpoint()
-        done += check_every
         change = (
             ranks.join(previous.withColumnRenamed("rank", "old"), "node")
             .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
@@ -82,7 +80,7 @@ def pagerank(
     return ranks.select(F.col("node").alias("iata"), "rank")
 
 
-def connected_components(edges: DataFrame, check_every: int = 4, max_iter: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame, check_every: int = 4) -> DataFrame:
     """Undirected components labelled by their smallest node (binary order), by
     repeated min-label propagation over edges in both directions. Self-loops carry
     each node's own label, so a step reads the previous labels once."""
@@ -103,13 +101,11 @@ def connected_components(edges: DataFrame, check_every: int = 4, max_iter: int =
             F.min("label").alias("label")
         )
 
-    done = 0
-    while done < max_iter:
+    while True:
         previous = labels
         for _ in range(check_every):
             labels = step(labels)
         labels = labels.checkpoint()
-        done += check_every
         changed = labels.join(previous.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -126,7 +122,7 @@ def busiest_departure_node(edges: DataFrame, clean: DataFrame):
     return departures.agg(F.min_by("node", F.struct(-F.col("n"), F.col("node")))).scalar()
 
 
-def min_hops_from_hub(edges: DataFrame, clean: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def min_hops_from_hub(edges: DataFrame, clean: DataFrame) -> DataFrame:
     """Fewest directed route legs from the hub to each reachable code, by
     breadth-first expansion of a frontier, one join per level."""
     spark = edges.sparkSession
@@ -136,7 +132,7 @@ def min_hops_from_hub(edges: DataFrame, clean: DataFrame, max_iter: int = 10_000
     reached = spark.range(1).select(hub.alias("iata"), F.lit(0).alias("hops")).where(F.col("iata").isNotNull()).checkpoint()
     frontier = reached
     level = 0
-    while level < max_iter:
+    while True:
         level += 1
         nxt = (
             links.join(frontier.select(F.col("iata").alias("src")), "src")

@@ -67,8 +67,9 @@ def traffic_rollup(clean: DataFrame, boxes: DataFrame) -> DataFrame:
         ["snapshot_id"],
     ]
     cols = ["snapshot_id", "continent", "airline_icao", "aircraft_code"]
-    return zoned.groupingSets(sets, *cols).agg(
-        F.bit_count(F.grouping_id(*cols)).cast("int").alias("level"), F.count(F.lit(1)).alias("rows")
+    counts = zoned.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupingSets(sets, *cols).agg(
+        F.bit_count(F.grouping_id(*cols)).cast("int").alias("level"), F.sum("n").alias("rows")
     ).select("snapshot_id", "level", "continent", "airline_icao", "aircraft_code", "rows")
 
 

@@ -98,6 +98,20 @@ def duplicate_delivery_report(manifests: DataFrame) -> DataFrame:
     )
 
 
+def missed_poll_report(manifests: DataFrame, interval_s: int = 120) -> DataFrame:
+    """Stretches in which a feed missed polls: pairs of neighbouring snapshots of one feed
+    that lie at least one whole poll too far apart. A snapshot counts by its first-landed
+    delivery, so late and repeated deliveries change nothing."""
+    first = manifests.groupBy("snapshot_id").agg(F.min_by(F.struct("feed", "taken_ts"), F.struct("landed_ts", "taken_ts", "feed")).alias("m"))
+    order = Window.partitionBy("feed").orderBy("gap_end", "snapshot_id")
+    pairs = first.select(F.col("m.feed").alias("feed"), "snapshot_id", F.col("m.taken_ts").alias("gap_end")).withColumns({
+        "previous_snapshot_id": F.lag("snapshot_id").over(order), "gap_start": F.lag("gap_end").over(order),
+    })
+    between = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    missed = F.floor(between / (interval_s * 1_000_000) + 0.5).cast("bigint") - 1
+    return pairs.select("feed", "previous_snapshot_id", "snapshot_id", "gap_start", "gap_end", missed.alias("missed_polls")).where("missed_polls >= 1")
+
+
 def feed_latency_percentiles(manifests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per feed and UTC day of landing: deliveries, and the estimated 50th, 90th and
     99th percentile and the maximum of the landing delay in whole seconds (a value
@@ -125,6 +139,16 @@ SELECT snapshot_id, strftime(t, '%Y') AS tech_year, strftime(t, '%Y-%m') AS tech
 FROM ({_CANONICAL})
 """
 
+MISSED_POLL_REPORT_SQL = """
+WITH first AS (
+  SELECT DISTINCT ON (snapshot_id) snapshot_id, feed, taken_ts FROM snapshot_manifests ORDER BY snapshot_id, landed_ts, taken_ts, feed),
+pairs AS (
+  SELECT feed, lag(snapshot_id) OVER w AS previous_snapshot_id, snapshot_id, lag(taken_ts) OVER w AS gap_start, taken_ts AS gap_end
+  FROM first WINDOW w AS (PARTITION BY feed ORDER BY taken_ts, snapshot_id))
+SELECT *, CAST(floor((epoch_us(gap_end) - epoch_us(gap_start)) / 120e6 + 0.5) AS BIGINT) - 1 AS missed_polls
+FROM pairs WHERE floor((epoch_us(gap_end) - epoch_us(gap_start)) / 120e6 + 0.5) - 1 >= 1
+"""
+
 LATE_SNAPSHOT_REPORT_SQL = """
 SELECT * FROM (
   SELECT m.snapshot_id, m.feed, m.taken_ts, m.landed_ts,

@@ -40,6 +40,11 @@ class FlightTables:
     def zone_documents(self) -> DataFrame:
         return self.table("zone_documents")
 
+    @property
+    def past_flights(self) -> DataFrame:
+        """Completed and cancelled flights of the weeks before, one row each."""
+        return self.table("past_flights")
+
     @property
     def airports(self) -> DataFrame:
         return self.table("airports")

@@ -58,8 +58,18 @@ def read_positions(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(_STORED_SCHEMA).parquet(table_dir).drop("bucket")
 
 
+def _bucket_count(spark: SparkSession, table_dir: str, wanted: int) -> int:
+    """The number of buckets the table was made with, which ``wanted`` sets at first."""
+    path = f"{table_dir.rstrip('/')}.buckets"
+    spark.createDataFrame([(wanted,)], "buckets int").write.mode("ignore").parquet(path)
+    return spark.read.schema("buckets int").parquet(path).first()[0]
+
+
 def upsert_positions(spark: SparkSession, updates: DataFrame, table_dir: str, buckets: int = 64) -> None:
-    """Merge clean reports (or position rows) into the table at ``table_dir``."""
+    """Merge clean reports (or position rows) into the table at ``table_dir``.
+
+    ``buckets`` counts for a new table only; an existing one keeps its own number."""
+    buckets = _bucket_count(spark, table_dir, buckets)
     incoming = reduce_positions(updates).withColumn("bucket", _bucket(buckets))
     touched = incoming.select("bucket").distinct()
     current = read_positions(spark, table_dir).withColumn("bucket", _bucket(buckets)).join(touched, "bucket", "left_semi")

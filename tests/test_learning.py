@@ -66,20 +66,30 @@ def test_imputation_held_out_accuracy(spark, scale):
 
 def test_destination_model_learns_repeated_routes(spark):
     # Made-up first reports: airline A always flies X -> Y, airline B flies X -> Z.
-    rows = [(f"{i:07x}{d}", a, "X", dst) for i in range(40) for d, a, dst in (("1", "A", "Y"), ("2", "B", "Z"))]
-    targets = [("t0", "A", "X", "Y"), ("t1", "B", "X", "Z"), ("t2", "C", "X", None), ("t3", "C", "Q", None)]
-    schema = "id string, airline_icao string, origin_airport_iata string, destination_airport_iata string"
+    rows = [(f"{i:07x}{d}", a, a + "1", "X", dst) for i in range(40) for d, a, dst in (("1", "A", "Y"), ("2", "B", "Z"))]
+    targets = [("t0", "A", "A2", "X", "Y"), ("t1", "B", "B1", "X", "Z"), ("t2", "C", "C1", "X", None), ("t3", "C", "C1", "Q", None)]
+    schema = "id string, airline_icao string, number string, origin_airport_iata string, destination_airport_iata string"
     history = spark.createDataFrame(rows, schema)
     airports = spark.createDataFrame([("Y",), ("Z",)], "iata string")
     model = learning.destination_model(history, airports)
     got = {r["id"]: (r["predicted_destination"], r["method"])
            for r in learning.predict_destinations(spark.createDataFrame(targets, schema), model).collect()}
     assert got["t0"] == ("Y", "airline_origin")
-    assert got["t1"] == ("Z", "airline_origin")
+    assert got["t1"] == ("Z", "number")
     assert got["t2"] == ("Y", "origin")
     assert got["t3"] == ("Y", "overall")
 
 
-def test_destination_prediction_scores_every_held_out_flight(spark):
-    rows = jobs.destination_prediction(spark, data_dir("sf0.001")).collect()
-    assert rows and all(r["id"][-1].lower() == "0" and r["predicted_destination"] for r in rows)
+def test_destinations_of_all_flights_beat_the_usual_one(spark):
+    folder = data_dir("sf0.01")
+    rows = jobs.destination_prediction(spark, folder).collect()
+    flights = silver_rows(FlightTables(spark, folder)).select("id").distinct().count()
+    assert len(rows) == flights and all(r["predicted_destination"] for r in rows)
+    right = sum(r["predicted_destination"] == r["actual_destination"] for r in rows)
+    assert right > 3 * Counter(r["actual_destination"] for r in rows).most_common(1)[0][1]
+
+
+def test_every_airborne_report_has_an_altitude_score(spark):
+    folder = data_dir("odd")
+    clean = silver_rows(FlightTables(spark, folder))
+    assert jobs.altitude_anomaly_scores(spark, folder).where("score is not null").count() == clean.where("on_ground = 0").count()

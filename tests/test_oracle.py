@@ -43,6 +43,7 @@ CASES = {
     "read_zone_document": (jobs.read_zone_document, zones.READ_ZONE_DOCUMENT_SQL, None),
     "zone_document_diff": (jobs.zone_document_diff, zones.ZONE_DOCUMENT_DIFF_SQL, None),
     "write_dated_partitions": (jobs.write_dated_partitions, manifests.WRITE_DATED_PARTITIONS_SQL, None),
+    "missed_poll_report": (jobs.missed_poll_report, manifests.MISSED_POLL_REPORT_SQL, None),
     "late_snapshot_report": (jobs.late_snapshot_report, manifests.LATE_SNAPSHOT_REPORT_SQL, None),
     "duplicate_delivery_report": (jobs.duplicate_delivery_report, manifests.DUPLICATE_DELIVERY_REPORT_SQL, None),
 }

@@ -216,3 +216,13 @@ def test_publish_gold_layer_reports_six_datasets_per_snapshot(spark):
     for r in report:
         if r["dataset"] == "most_active_airline":
             assert r["row_count"] == expected.get(r["snapshot_id"], 0)
+
+
+def test_position_table_keeps_its_bucket_count(spark, tmp_path):
+    from aerolake.streaming.positions import read_positions, upsert_positions
+
+    clean = silver_rows(FlightTables(spark, data_dir("sf0.001")))
+    folder = str(tmp_path / "positions")
+    for buckets in (4, 7):
+        upsert_positions(spark, clean, folder, buckets=buckets)
+        assert read_positions(spark, folder).count() == clean.select("id").distinct().count()
