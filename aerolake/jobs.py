@@ -156,105 +156,90 @@ def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- written layers -----------------------------------------------------------------
 
 
-def _lake(spark: SparkSession, data_dir: str):
-    return pipeline.LayerRoots.under(lake_root(spark, data_dir))
+def _lake(spark: SparkSession, data_dir: str, fmt: str) -> pipeline.LayerRoots:
+    """Parquet layers lie in the lake itself, those of another format in a folder of its name."""
+    lake = lake_root(spark, data_dir)
+    return pipeline.LayerRoots.under(lake if fmt == "parquet" else f"{lake}/{fmt}")
 
 
-def load_bronze_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_bronze_layer(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write every snapshot's raw rows to bronze; return the rows as written."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, fmt)
+    pipeline.load_bronze(spark, t, roots, fmt=fmt)
+    return pipeline.read_layer(spark, t, roots, "bronze", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA, fmt)
 
 
-    t, roots = _tables(spark, data_dir), _lake(spark, data_dir)
-    pipeline.refresh(spark, t, roots, layers=("bronze",))
-    return pipeline.read_layer(spark, t, roots, "bronze", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA)
-
-
-def load_silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_silver_layer(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Clean every snapshot's raw rows into silver; return the rows as written."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, fmt)
+    pipeline.load_silver(spark, t, roots, fmt=fmt)
+    return pipeline.read_layer(spark, t, roots, "silver", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA, fmt)
 
 
-    t, roots = _tables(spark, data_dir), _lake(spark, data_dir)
-    pipeline.refresh(spark, t, roots, layers=("silver",))
-    return pipeline.read_layer(spark, t, roots, "silver", pipeline.FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA)
-
-
-def publish_gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_gold_layer(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Write the six indicators for every snapshot; return their row counts."""
-
-    report = pipeline.refresh(spark, _tables(spark, data_dir), _lake(spark, data_dir), layers=("gold",))
+    report = pipeline.publish_gold(spark, _tables(spark, data_dir), _lake(spark, data_dir, fmt), fmt=fmt)
     return report.select("snapshot_id", "dataset", "row_count", "error")
 
 
-def snapshot_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_refresh_run(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Refresh all layers for the most recently landed snapshot; return its report."""
-
     t = _tables(spark, data_dir)
     latest = t.manifests.orderBy(F.col("landed_ts").desc(), F.col("snapshot_id").desc()).select("snapshot_id").first()
     ids = [] if latest is None else [latest[0]]
-    return pipeline.refresh(spark, t, _lake(spark, data_dir), snapshot_ids=ids)
+    return pipeline.run_pipeline(spark, t, _lake(spark, data_dir, fmt), ids, fmt)
 
 
-def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_backfill(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Refresh all layers for every snapshot ever landed, once each."""
-
-    return pipeline.refresh(spark, _tables(spark, data_dir), _lake(spark, data_dir))
+    return pipeline.run_pipeline(spark, _tables(spark, data_dir), _lake(spark, data_dir, fmt), fmt=fmt)
 
 
 # --- data quality -------------------------------------------------------------------
 
 
 def snapshot_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return quality.snapshot_validation_report(bronze_rows(t), t.manifests, t.landed_lines)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return quality.missing_value_profile(bronze_rows(_tables(spark, data_dir)))
 
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return quality.manifest_reconciliation(t.reports, t.landed_lines, t.manifests)
 
 
 def stale_report_share(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return quality.stale_report_share(silver_rows(t), t.manifests)
 
 
 def out_of_range_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return quality.out_of_range_positions(silver_rows(_tables(spark, data_dir)))
 
 
 def transponder_registration_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return quality.transponder_registration_conflicts(silver_rows(_tables(spark, data_dir)))
 
 
 def callsign_airline_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return quality.callsign_airline_mismatch(silver_rows(_tables(spark, data_dir)))
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return quality.unknown_code_report(silver_rows(t), t.airports, t.airlines, t.aircraft_types)
 
 
 def zone_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return quality.zone_overlap_report(silver_rows(t), zones.read_zone_document(t.zone_documents))
 
 
 def axis_order_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return quality.axis_order_sensitivity(*_silver_and_zones(spark, data_dir))
 
 
@@ -262,66 +247,54 @@ def axis_order_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return history.busiest_airports(silver_rows(t), t.airports)
 
 
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.top_routes(silver_rows(_tables(spark, data_dir)))
 
 
 def route_airline_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.route_airline_competition(silver_rows(_tables(spark, data_dir)))
 
 
 def distinct_aircraft_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.distinct_aircraft_per_airline(silver_rows(_tables(spark, data_dir)))
 
 
 def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.fleet_utilization(silver_rows(_tables(spark, data_dir)))
 
 
 def flight_observed_span(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.flight_observed_span(silver_rows(_tables(spark, data_dir)))
 
 
 def latest_position_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.latest_position_per_flight(silver_rows(_tables(spark, data_dir)))
 
 
 def dedupe_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return history.dedupe_flight_reports(_tables(spark, data_dir).reports)
 
 
 def daily_airline_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return history.daily_airline_activity(silver_rows(t), t.manifests)
 
 
 def airline_activity_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return history.airline_activity_moving_average(silver_rows(t), t.manifests)
 
 
 def hourly_zone_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return history.hourly_zone_traffic(silver_rows(t), t.manifests, zones.latest_zone_boxes(t.zone_documents))
 
 
 def snapshot_flight_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return history.snapshot_flight_churn(bronze_rows(t), t.manifests)
 
@@ -330,38 +303,31 @@ def snapshot_flight_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return traffic.grid_density(silver_rows(_tables(spark, data_dir)))
 
 
 def altitude_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return traffic.altitude_band_distribution(*_silver_and_zones(spark, data_dir))
 
 
 def flight_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return traffic.flight_phase_counts(*_silver_and_zones(spark, data_dir))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return traffic.traffic_rollup(*_silver_and_zones(spark, data_dir))
 
 
 def airline_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return traffic.airline_zone_share(*_silver_and_zones(spark, data_dir))
 
 
 def manufacturer_share_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return traffic.manufacturer_share_per_zone(silver_rows(t), zones.latest_zone_boxes(t.zone_documents), t.aircraft_types)
 
 
 def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return traffic.country_traffic(silver_rows(t), t.airlines)
 
@@ -370,27 +336,22 @@ def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return tracks.flight_tracks(silver_rows(_tables(spark, data_dir)))
 
 
 def track_distance_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return tracks.track_distance_per_flight(silver_rows(_tables(spark, data_dir)))
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return tracks.position_jumps(silver_rows(_tables(spark, data_dir)))
 
 
 def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return tracks.zone_transitions(*_silver_and_zones(spark, data_dir))
 
 
 def holding_pattern_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return tracks.holding_pattern_candidates(silver_rows(_tables(spark, data_dir)))
 
 
@@ -398,37 +359,30 @@ def holding_pattern_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_aircraft_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return sketches.approx_distinct_aircraft_per_airline(silver_rows(_tables(spark, data_dir)))
 
 
 def approx_altitude_quantiles_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return sketches.approx_altitude_quantiles_per_zone(*_silver_and_zones(spark, data_dir))
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return sketches.approx_heavy_routes(silver_rows(_tables(spark, data_dir)))
 
 
 def sample_reports_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return sketches.sample_reports_per_airline(silver_rows(_tables(spark, data_dir)))
 
 
 def route_graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return network.pagerank(network.route_edges(silver_rows(_tables(spark, data_dir))))
 
 
 def airport_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return network.connected_components(network.route_edges(silver_rows(_tables(spark, data_dir))))
 
 
 def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-
     clean = silver_rows(_tables(spark, data_dir))
     return network.min_hops_from_hub(network.route_edges(clean), clean)
 
@@ -437,19 +391,16 @@ def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_airport_for_grounded(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return spatial.nearest_airport_for_grounded(silver_rows(t), t.airports)
 
 
 def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return spatial.airport_movements(silver_rows(t), t.airports)
 
 
 def proximity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return spatial.proximity_conflicts(silver_rows(_tables(spark, data_dir)))
 
 
@@ -457,29 +408,24 @@ def proximity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_clusters_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return learning.position_clusters_kmeans(silver_rows(_tables(spark, data_dir)))
 
 
 def on_ground_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return learning.on_ground_classifier(silver_rows(_tables(spark, data_dir)))
 
 
 def altitude_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return learning.altitude_anomaly_scores(silver_rows(t), t.aircraft_types)
 
 
 def aircraft_code_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return learning.aircraft_code_imputation(bronze_rows(t), silver_rows(t), t.aircraft_types)
 
 
 def destination_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-
     t = _tables(spark, data_dir)
     return learning.destination_prediction(silver_rows(t), t.past_flights, t.airports)
 
@@ -494,7 +440,6 @@ def merge_current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_outliers_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-
     return learning.speed_outliers_by_model(silver_rows(_tables(spark, data_dir)))
 
 

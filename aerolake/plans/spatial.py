@@ -139,24 +139,26 @@ def proximity_conflicts(
     The chord between two points is never longer than their arc, so a close pair
     lies within ``max_km`` in 3-D. Each report stays in its home cube (side
     ``cube_factor * max_km``) on one side of the join and is copied into every cube
-    its ``max_km`` box touches (3.4 on average, at most 8) on the other side."""
+    its ``max_km`` box touches (3.4 on average, at most 8) on the other side. Altitude
+    bands work the same way, so traffic far above or below is never paired."""
     side = cube_factor * max_km
     pts = airborne(clean).where(in_valid_range()).select("snapshot_id", "id", "latitude", "longitude", "altitude", *_xyz())
+    height = F.col("altitude").cast("double")
     home = pts.select(
         "snapshot_id", "id", "latitude", "longitude", "altitude",
         *[F.floor(F.col(a) / side).cast("long").alias(f"c{a}") for a in "xyz"],
+        F.floor(height / (cube_factor * max_alt_diff)).cast("long").alias("band"),
     )
 
-    def span(a: str) -> Column:
-        return F.sequence(
-            F.floor((F.col(a) - max_km) / side).cast("long"), F.floor((F.col(a) + max_km) / side).cast("long")
-        )
+    def span(value: Column, reach: float) -> Column:
+        return F.sequence(*[F.floor((value + r) / (cube_factor * reach)).cast("long") for r in (-reach, reach)])
 
     copies = (
         pts.select("snapshot_id", "id", "latitude", "longitude", "altitude", "x", "y", "z")
-        .withColumn("cx", F.explode(span("x")))
-        .withColumn("cy", F.explode(span("y")))
-        .withColumn("cz", F.explode(span("z")))
+        .withColumn("cx", F.explode(span(F.col("x"), max_km)))
+        .withColumn("cy", F.explode(span(F.col("y"), max_km)))
+        .withColumn("cz", F.explode(span(F.col("z"), max_km)))
+        .withColumn("band", F.explode(span(height, max_alt_diff)))
         .drop("x", "y", "z")
     )
     a = home.alias("a")
@@ -165,6 +167,7 @@ def proximity_conflicts(
         b,
         (F.col("a.snapshot_id") == F.col("b.snapshot_id"))
         & (F.col("a.cx") == F.col("b.cx")) & (F.col("a.cy") == F.col("b.cy")) & (F.col("a.cz") == F.col("b.cz"))
+        & (F.col("a.band") == F.col("b.band"))
         & (F.col("a.id") < F.col("b.id")),
     )
     d = haversine_km("a.latitude", "a.longitude", "b.latitude", "b.longitude")

@@ -1,8 +1,9 @@
 """Dated run partitions: ``<root>/<dataset>/tech_year=../tech_month=../tech_day=../run=..``.
 
-Writes use dynamic partition overwrite, so a job replaces exactly the run folders it
-produces and leaves every other run untouched. A run with no rows is written as an
-empty, typed dataset in its own folder, which also clears an earlier attempt.
+Snapshots taken in the same millisecond share a run, so each has a ``snapshot_id=..``
+folder of its own in it. Writes use dynamic partition overwrite: a job replaces exactly
+the snapshots it writes and leaves all others untouched. A snapshot with no rows is
+written as an empty, typed dataset, which also clears an earlier attempt.
 
 Parquet is the default format. CSV is available for consumers that need text; it
 is written and read with options that keep blanks, empty strings, nulls and NaN
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,12 +52,14 @@ def _writer(df: DataFrame, fmt: str):
 
 
 def write_runs(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") -> None:
-    """Write ``df`` (which carries the partition columns), replacing only its runs."""
+    """Write ``df`` (which carries snapshot_id and the partition columns), replacing
+    only its snapshots. Rows are grouped by snapshot first, so that a task does not
+    leave a small file in every run; large snapshots are split again."""
     (
-        _writer(df, fmt)
+        _writer(df.hint("rebalance", "snapshot_id"), fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
+        .partitionBy(*PARTITION_COLUMNS, "snapshot_id")
         .save(dataset_path(root, dataset))
     )
 
@@ -105,23 +109,36 @@ def ensure_table(
 
 
 def write_empty_runs(
-    spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: Iterable[tuple], fmt: str = "parquet"
+    spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: dict[int, tuple], fmt: str = "parquet"
 ) -> None:
-    """Give each run (tech_year, tech_month, tech_day, run) an empty typed folder."""
-    empty = spark.createDataFrame([], schema)
-    for parts in runs:
-        _writer(empty, fmt).mode("overwrite").save(run_path(root, dataset, *parts))
+    """Give each snapshot (id: tech_year, tech_month, tech_day, run) an empty typed folder."""
+    empty = spark.createDataFrame([], schema).drop("snapshot_id")
+
+    def write(snapshot_id: int) -> None:
+        _writer(empty, fmt).mode("overwrite").save(f"{run_path(root, dataset, *runs[snapshot_id])}/snapshot_id={snapshot_id}")
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(write, runs))
 
 
 def read_runs(
-    spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: Iterable[tuple], fmt: str = "parquet"
+    spark: SparkSession, schema: T.StructType, root: str, dataset: str, runs: DataFrame, fmt: str = "parquet"
 ) -> DataFrame:
-    """Read the given runs of a dataset back, partition columns typed as strings."""
-    paths = [run_path(root, dataset, *parts) for parts in runs]
+    """Read the given snapshots of a dataset back, partition columns typed as strings.
+
+    ``runs`` has one row per snapshot with its partition values. Only the folders of
+    their days are listed, and only ids within their range are scanned."""
     full = T.StructType(list(schema.fields) + list(PARTITION_SCHEMA.fields))
-    reader = spark.read.schema(full).option("basePath", dataset_path(root, dataset)).format(fmt)
+    base = dataset_path(root, dataset)
+    scope = runs.groupBy(*PARTITION_COLUMNS[:3]).agg(F.min("snapshot_id"), F.max("snapshot_id")).collect()
+    if not scope:
+        return spark.createDataFrame([], full)
+    reader = spark.read.schema(full).option("basePath", base).format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    if not paths:
-        return spark.createDataFrame([], full)
-    return reader.load(paths)
+    rows = reader.load([f"{base}/tech_year={year}/tech_month={month}/tech_day={day}" for year, month, day, _, _ in scope])
+    return (
+        rows.where(F.col("snapshot_id").between(min(r[3] for r in scope), max(r[4] for r in scope)))
+        .join(runs, ["snapshot_id", "run"], "left_semi")
+        .select(*full.fieldNames())
+    )

@@ -20,6 +20,7 @@ from aerolake.schema import DOUBLE_FIELDS, FLIGHT_SCHEMA, SERVICE_FIELDS, STRING
 from aerolake.sql import with_views
 
 REJECT_REASONS = ("empty", "not_json", "not_object")
+QUARANTINE_SCHEMA = "line_no bigint, line string, reason string, snapshot_id bigint"
 
 # Bare NaN / Infinity tokens after a key; JSON proper has no such literals.
 _NON_NUMERIC_TOKEN = r"(:\s*)[-+]?(NaN|Infinity)\b"
@@ -111,7 +112,7 @@ def parse_counts(landed_lines: DataFrame) -> DataFrame:
 def ingest_with_quarantine(landed_lines: DataFrame, quarantine_dir: str) -> tuple[DataFrame, DataFrame]:
     """Parse landed lines and write the unreadable ones to a quarantine table
     partitioned by snapshot (``<quarantine_dir>/lines``, each snapshot's partition
-    replaced on rerun). Writes the parsed and rejected counts per snapshot to
+    replaced on rerun, and emptied once all its lines are readable). Writes the parsed and rejected counts per snapshot to
     ``<quarantine_dir>/counts`` and returns (good records, counts read back)."""
     classified = classify_lines(landed_lines)
     (
@@ -128,7 +129,13 @@ def ingest_with_quarantine(landed_lines: DataFrame, quarantine_dir: str) -> tupl
     )
     counts.write.mode("overwrite").parquet(f"{quarantine_dir}/counts")
     spark = landed_lines.sparkSession
-    return parse_classified(classified), spark.read.parquet(f"{quarantine_dir}/counts")
+    counts = spark.read.parquet(f"{quarantine_dir}/counts")
+    held = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{quarantine_dir}/lines")
+    mended = held.select("snapshot_id").distinct().join(counts.where("rejected_lines = 0"), "snapshot_id", "left_semi")
+    for (snapshot_id,) in mended.collect():
+        empty = spark.createDataFrame([], QUARANTINE_SCHEMA).drop("snapshot_id")
+        empty.write.mode("overwrite").parquet(f"{quarantine_dir}/lines/snapshot_id={snapshot_id}")
+    return parse_classified(classified), counts
 
 
 def read_flight_lines(spark: SparkSession, path: str) -> DataFrame:

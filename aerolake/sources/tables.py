@@ -6,7 +6,7 @@ Reads are lazy; Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ class FlightTables:
 
     spark: SparkSession
     data_dir: str
+    delivered: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{name}.parquet")
@@ -29,7 +30,13 @@ class FlightTables:
     @property
     def manifests(self) -> DataFrame:
         """One row per delivery of a landed snapshot."""
-        return self.table("snapshot_manifests")
+        return self.table("snapshot_manifests") if self.delivered is None else self.delivered
+
+    def with_deliveries(self, batch: DataFrame) -> FlightTables:
+        """The same tables, with only the snapshots of ``batch`` in the manifests: its own
+        deliveries, which the manifest table may not list yet, and those listed before."""
+        listed = self.manifests.select(*batch.columns).join(batch.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+        return replace(self, delivered=batch.unionByName(listed).distinct())
 
     @property
     def landed_lines(self) -> DataFrame:

@@ -4,8 +4,8 @@ Merging keeps, per id, the report with the greatest (time, snapshot_id) and the
 least time ever seen. Both are order-free and idempotent, so snapshots may arrive
 late, twice or out of order and a replayed batch changes nothing.
 
-The table is stored as Parquet partitioned by a hash bucket of the id. An upsert
-rewrites only the buckets its updates touch, using dynamic partition overwrite.
+A merge appends one row per flight it saw, and reading reduces them again. Nothing is
+overwritten, so a merge that stops halfway loses nothing and can simply be repeated.
 """
 
 from __future__ import annotations
@@ -45,42 +45,18 @@ def reduce_positions(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
-
-
-_STORED_SCHEMA = T.StructType(list(POSITION_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
-
-
 def read_positions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table's rows (empty if nothing was merged yet)."""
-    ensure_table(spark, table_dir, _STORED_SCHEMA, ["bucket"])
-    return spark.read.schema(_STORED_SCHEMA).parquet(table_dir).drop("bucket")
+    """The newest position of each flight merged so far (empty if there is none)."""
+    ensure_table(spark, table_dir, POSITION_SCHEMA)
+    return reduce_positions(spark.read.schema(POSITION_SCHEMA).parquet(table_dir))
 
 
-def _bucket_count(spark: SparkSession, table_dir: str, wanted: int) -> int:
-    """The number of buckets the table was made with, which ``wanted`` sets at first."""
-    path = f"{table_dir.rstrip('/')}.buckets"
-    spark.createDataFrame([(wanted,)], "buckets int").write.mode("ignore").parquet(path)
-    return spark.read.schema("buckets int").parquet(path).first()[0]
+def upsert_positions(spark: SparkSession, updates: DataFrame, table_dir: str) -> None:
+    """Merge clean reports (or position rows) into the table at ``table_dir``."""
+    ensure_table(spark, table_dir, POSITION_SCHEMA)
+    reduce_positions(updates).write.mode("append").parquet(table_dir)
 
 
-def upsert_positions(spark: SparkSession, updates: DataFrame, table_dir: str, buckets: int = 64) -> None:
-    """Merge clean reports (or position rows) into the table at ``table_dir``.
-
-    ``buckets`` counts for a new table only; an existing one keeps its own number."""
-    buckets = _bucket_count(spark, table_dir, buckets)
-    incoming = reduce_positions(updates).withColumn("bucket", _bucket(buckets))
-    touched = incoming.select("bucket").distinct()
-    current = read_positions(spark, table_dir).withColumn("bucket", _bucket(buckets)).join(touched, "bucket", "left_semi")
-    merged = reduce_positions(incoming.drop("bucket").unionByName(current.drop("bucket"))).withColumn(
-        "bucket", _bucket(buckets)
-    )
-    # Materialise before overwriting the buckets the merge has just read.
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(table_dir)
-    )
+def compact_positions(spark: SparkSession, table_dir: str, new_dir: str) -> None:
+    """Write the table with one row per flight to a new folder, to go on from there."""
+    read_positions(spark, table_dir).write.parquet(new_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -157,9 +158,9 @@ def test_merging_deliveries_one_at_a_time_equals_one_merge(spark, tmp_path):
     order = [r["snapshot_id"] for r in t.manifests.orderBy("landed_ts").collect()]
     one_by_one = str(tmp_path / "seq")
     for sid in order + order[:2]:  # in landed order, then two repeated merges
-        upsert_positions(spark, clean.where(F.col("snapshot_id") == sid), one_by_one, buckets=4)
+        upsert_positions(spark, clean.where(F.col("snapshot_id") == sid), one_by_one)
     at_once = str(tmp_path / "once")
-    upsert_positions(spark, clean, at_once, buckets=4)
+    upsert_positions(spark, clean, at_once)
     cols = ["id", "snapshot_id", "time", "first_time", "latitude", "longitude", "altitude", "on_ground"]
     assert multiset(read_positions(spark, one_by_one), cols) == multiset(read_positions(spark, at_once), cols)
 
@@ -218,11 +219,68 @@ def test_publish_gold_layer_reports_six_datasets_per_snapshot(spark):
             assert r["row_count"] == expected.get(r["snapshot_id"], 0)
 
 
-def test_position_table_keeps_its_bucket_count(spark, tmp_path):
-    from aerolake.streaming.positions import read_positions, upsert_positions
+def test_a_position_merge_that_stopped_halfway_can_be_repeated(spark, tmp_path):
+    from aerolake.streaming.positions import compact_positions, read_positions, reduce_positions, upsert_positions
 
     clean = silver_rows(FlightTables(spark, data_dir("sf0.001")))
     folder = str(tmp_path / "positions")
-    for buckets in (4, 7):
-        upsert_positions(spark, clean, folder, buckets=buckets)
-        assert read_positions(spark, folder).count() == clean.select("id").distinct().count()
+    upsert_positions(spark, clean.where("time % 2 = 0"), folder)
+    reduce_positions(clean).where("id < '8'").write.mode("append").parquet(folder)
+    upsert_positions(spark, clean, folder)
+    want = multiset(reduce_positions(clean), ["id", "snapshot_id", "time", "first_time"])
+    assert multiset(read_positions(spark, folder), ["id", "snapshot_id", "time", "first_time"]) == want
+    compact_positions(spark, folder, str(tmp_path / "compact"))
+    assert multiset(read_positions(spark, str(tmp_path / "compact")), ["id", "snapshot_id", "time", "first_time"]) == want
+
+
+def test_snapshots_with_one_stamp_do_not_overwrite_each_other(spark, odd_tables, tmp_path):
+    stamp = F.lit("2026-03-16 06:27:39.267").cast("timestamp")
+    tables = replace(odd_tables, delivered=odd_tables.manifests.withColumn("taken_ts", stamp))
+    roots = pipeline.LayerRoots.under(str(tmp_path / "lake"))
+    pipeline.refresh(spark, tables, roots, layers=("bronze",))
+    one = tables.reports.select("snapshot_id").first()[0]
+    report = pipeline.refresh(spark, tables, roots, snapshot_ids=[one], layers=("bronze",))
+    assert report.first()["row_count"] == bronze_rows(tables).where(F.col("snapshot_id") == one).count()
+    cols = SNAPSHOT_FLIGHT_SCHEMA.fieldNames()
+    bronze = pipeline.read_layer(spark, tables, roots, "bronze", "flights", SNAPSHOT_FLIGHT_SCHEMA)
+    assert multiset(bronze, cols) == multiset(bronze_rows(tables), cols)
+
+
+def test_mended_lines_leave_the_quarantine(spark, tmp_path):
+    from aerolake.sources.landed import ingest_with_quarantine
+
+    folder = str(tmp_path / "q")
+    for line, rejected in (("{cut off", 2), ("{}", 1)):  # made-up lines
+        lines = spark.createDataFrame([(1, 1, line), (2, 1, "[]")], "snapshot_id long, line_no long, line string")
+        ingest_with_quarantine(lines, folder)
+        assert spark.read.parquet(f"{folder}/lines").count() == rejected
+
+
+def test_refresh_goes_on_after_failures_and_takes_unlisted_deliveries(spark, tmp_path):
+    from aerolake.streaming import jobs as streaming
+
+    def broken(flights):
+        raise ValueError("made-up failure for the test")
+
+    tables = FlightTables(spark, data_dir("sf0.001"))
+    deliveries = tables.manifests.orderBy("landed_ts").limit(2).checkpoint()
+    tables = replace(tables, delivered=tables.manifests.where("false"))
+    landing, reports = str(tmp_path / "landing"), str(tmp_path / "reports")
+    deliveries.write.parquet(landing)
+    roots = pipeline.LayerRoots.under(str(tmp_path / "lake"))
+    refresh = streaming.refresh_batches(tables, roots, reports, {"broken": (broken, False)})
+    for number, row in enumerate(deliveries.collect()):
+        refresh(spark.createDataFrame([row], deliveries.schema), number)
+    report = streaming.read_refresh_report(spark, reports)
+    assert report.where("error is not null").count() == deliveries.select("snapshot_id").distinct().count()
+    assert report.where("layer = 'bronze' and row_count = 0").isEmpty()
+    streaming.retry_failed(spark, tables, landing, roots, reports, {"broken": (lambda flights: flights, False)})
+    assert streaming.read_refresh_report(spark, reports).where("error is not null").isEmpty()
+
+
+def test_ready_made_jobs_write_csv(spark):
+    from aerolake import jobs
+
+    cols = SNAPSHOT_FLIGHT_SCHEMA.fieldNames()
+    folder = data_dir("sf0.001")
+    assert multiset(jobs.load_silver_layer(spark, folder, "csv"), cols) == multiset(jobs.clean_flights(spark, folder), cols)
