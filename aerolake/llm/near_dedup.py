@@ -117,9 +117,9 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _in_company(members: DataFrame) -> DataFrame:
-    """Members whose key at least one other document has too."""
-    shared = members.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    return members.join(shared.select("key"), "key", "left_semi")
+    """Members whose key at least one other document has too, with the lowest such document."""
+    shared = members.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
+    return members.join(shared.select("key", "hub"), "key")
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
@@ -162,8 +162,7 @@ def near_duplicates(
     )
     links, agreed = copies, 1
     while not members.isEmpty():
-        hubs = members.groupBy("key").agg(F.min("doc").alias("hub"))
-        placed = members.join(hubs, "key").where("doc > hub")
+        placed = members.where("doc > hub")
         judged = stored(_similar(placed.select("doc", "hub").distinct(), shingles, similarity), "judged")
         links = links.unionByName(judged.where("linked").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
         if agreed >= BANDS:
