@@ -17,6 +17,7 @@ from aerolake.plans import (
     network,
     pipeline,
     quality,
+    recovery,
     routes,
     sketches,
     spatial,
@@ -95,6 +96,11 @@ def avg_route_length_per_continent(spark: SparkSession, data_dir: str) -> DataFr
     return routes.avg_route_length_per_continent(silver_rows(t), t.airports)
 
 
+def ongoing_flight_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return routes.ongoing_flight_durations(silver_rows(t), t.departures, t.airports)
+
+
 def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return routes.top_manufacturer(silver_rows(t), t.aircraft_types)
@@ -130,7 +136,8 @@ def zone_document_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_dated_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifests.write_dated_partitions(_tables(spark, data_dir).manifests)
+    """File every snapshot's manifest entry under its dated run; return the partition values."""
+    return pipeline.write_manifest_runs(spark, _tables(spark, data_dir), _lake(spark, data_dir, "parquet"))
 
 
 def late_snapshot_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,6 +202,12 @@ def history_backfill(spark: SparkSession, data_dir: str, fmt: str = "parquet") -
     return pipeline.run_pipeline(spark, _tables(spark, data_dir), _lake(spark, data_dir, fmt), fmt=fmt)
 
 
+def gold_layer_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every snapshot, then compare the reported indicator rows with those stored."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, "parquet")
+    return pipeline.gold_readback(spark, t, roots, pipeline.run_pipeline(spark, t, roots))
+
+
 # --- data quality -------------------------------------------------------------------
 
 
@@ -203,6 +216,10 @@ def snapshot_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.snapshot_validation_report(bronze_rows(t), t.manifests, t.landed_lines)
 
 
+def recover_incomplete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recovery.recover_incomplete_reports(bronze_rows(_tables(spark, data_dir)))
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_value_profile(bronze_rows(_tables(spark, data_dir)))
 

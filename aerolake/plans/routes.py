@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from aerolake.functions.geo import haversine_km
 from aerolake.operators.cleaning import airborne
 from aerolake.operators.relational import count_by, top_n_per_group, top_one_per_group
+from aerolake.schema import OTHER_ZONE
 from aerolake.sql import haversine_sql, with_views
 
 
@@ -44,6 +45,29 @@ def with_route_km(flights: DataFrame, airports: DataFrame) -> DataFrame:
     return joined.withColumn("route_km", haversine_km("o_lat", "o_lon", "d_lat", "d_lon"))
 
 
+def ongoing_flight_durations(flights: DataFrame, departures: DataFrame, airports: DataFrame) -> DataFrame:
+    """Per snapshot and origin continent, how long airborne flights have been under way:
+    the mean over their reports in seconds, and the longest with its flight (ties: smallest
+    id). Reports without a known departure, or older than it, do not count."""
+    left = departures.where(F.col("departure_ts").isNotNull()).select("id", F.unix_seconds("departure_ts").alias("left_at"))
+    origins = airports.select(F.col("iata").alias("origin_airport_iata"), "continent")
+    rows = (
+        airborne(flights).select("snapshot_id", "id", "time", "origin_airport_iata")
+        .join(left, "id").where("time >= left_at")
+        .join(origins, "origin_airport_iata", "left")
+        .select("snapshot_id", F.coalesce("continent", F.lit(OTHER_ZONE)).alias("continent"), "id", (F.col("time") - F.col("left_at")).alias("duration"))
+    )
+    per_flight = rows.groupBy("snapshot_id", "continent", "id").agg(
+        F.count(F.lit(1)).alias("reports"), F.sum("duration").alias("total"), F.max("duration").alias("longest")
+    )
+    return per_flight.groupBy("snapshot_id", "continent").agg(
+        F.count(F.lit(1)).alias("flights"),
+        (F.sum("total") / F.sum("reports")).alias("average_duration"),
+        F.min_by("id", F.struct(-F.col("longest"), F.col("id"))).alias("longest_id"),
+        F.max("longest").alias("longest_duration"),
+    )
+
+
 def top_regional_airline(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Per snapshot and continent, the airline with the most airborne flights that
     start and end in it (ties: smallest code)."""
@@ -171,3 +195,15 @@ SELECT *, rows / sum(rows) OVER (PARTITION BY airline_icao) AS share FROM (
 """,
     "clean_flights",
 )
+
+ONGOING_FLIGHT_DURATIONS_SQL = with_views(
+    """
+SELECT snapshot_id, continent, count(DISTINCT id) AS flights, avg(duration) AS average_duration,
+       arg_min(id, (-duration, id)) AS longest_id, max(duration) AS longest_duration
+FROM (SELECT c.snapshot_id, COALESCE(a.continent, 'other') AS continent, c.id, c.time - epoch_us(d.departure_ts) // 1000000 AS duration
+      FROM clean_flights c JOIN flight_departures d USING (id) LEFT JOIN airports a ON a.iata = c.origin_airport_iata
+      WHERE c.on_ground = 0)
+WHERE duration >= 0 GROUP BY ALL
+""",
+    "clean_flights",
+)

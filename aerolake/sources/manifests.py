@@ -55,11 +55,6 @@ def snapshot_runs(manifests: DataFrame) -> DataFrame:
     )
 
 
-def write_dated_partitions(manifests: DataFrame) -> DataFrame:
-    """Partition values and run stamp of every distinct snapshot."""
-    return snapshot_runs(manifests).select("snapshot_id", "tech_year", "tech_month", "tech_day", "run")
-
-
 def late_snapshot_report(manifests: DataFrame, late_after_s: int = 900) -> DataFrame:
     """Deliveries that landed more than ``late_after_s`` seconds after they were taken,
     or after a later-taken snapshot of the same feed had already landed.

@@ -52,6 +52,11 @@ class FlightTables:
         """Completed and cancelled flights of the weeks before, one row each."""
         return self.table("past_flights")
 
+    @property
+    def departures(self) -> DataFrame:
+        """When each flight was due to leave and left, one row per flight."""
+        return self.table("flight_departures")
+
     @property
     def airports(self) -> DataFrame:
         return self.table("airports")

@@ -13,6 +13,7 @@ FLIGHT_TABLES = (
     "snapshot_manifests",
     "landed_lines",
     "zone_documents",
+    "flight_departures",
     "airports",
     "airlines",
     "aircraft_types",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerolake import jobs
-from aerolake.plans import indicators, routes
+from aerolake.plans import indicators, recovery, routes
 from aerolake.sources import landed, manifests, zones
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -38,6 +38,8 @@ CASES = {
     "top_manufacturer": (jobs.top_manufacturer, routes.TOP_MANUFACTURER_SQL, None),
     "top_models_per_country": (jobs.top_models_per_country, routes.TOP_MODELS_PER_COUNTRY_SQL, None),
     "airline_fleet_mix": (jobs.airline_fleet_mix, routes.AIRLINE_FLEET_MIX_SQL, None),
+    "ongoing_flight_durations": (jobs.ongoing_flight_durations, routes.ONGOING_FLIGHT_DURATIONS_SQL, None),
+    "recover_incomplete_reports": (jobs.recover_incomplete_reports, recovery.RECOVER_INCOMPLETE_REPORTS_SQL, None),
     "ingest_landed_json": (jobs.ingest_landed_json, landed.INGEST_LANDED_JSON_SQL, None),
     "landed_line_rejects": (jobs.landed_line_rejects, landed.LANDED_LINE_REJECTS_SQL, None),
     "read_zone_document": (jobs.read_zone_document, zones.READ_ZONE_DOCUMENT_SQL, None),

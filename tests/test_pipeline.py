@@ -284,3 +284,19 @@ def test_ready_made_jobs_write_csv(spark):
     cols = SNAPSHOT_FLIGHT_SCHEMA.fieldNames()
     folder = data_dir("sf0.001")
     assert multiset(jobs.load_silver_layer(spark, folder, "csv"), cols) == multiset(jobs.clean_flights(spark, folder), cols)
+
+
+def test_stored_indicators_agree_with_the_run_report(spark, odd_tables, tmp_path):
+    roots = pipeline.LayerRoots.under(str(tmp_path / "lake"))
+    ids = [r[0] for r in snapshot_runs(odd_tables.manifests).select("snapshot_id").orderBy("snapshot_id").limit(3).collect()]
+
+    def fail(clean):
+        raise RuntimeError("made up for the test")
+
+    broken = dict(GOLD_INDICATORS, longest_flight=(fail, False))
+    report = pipeline.refresh(spark, odd_tables, roots, ids, indicators=broken)
+    rows = pipeline.gold_readback(spark, odd_tables, roots, report).collect()
+    assert len(rows) == 6 * len(ids)
+    assert {r["dataset"] for r in rows if not r["agrees"]} == {"longest_flight"}
+    assert any(r["stored_rows"] > 0 for r in rows)
+    assert all(len(r["run"]) == 17 and r["reported_rows"] == r["stored_rows"] for r in rows)
