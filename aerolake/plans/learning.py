@@ -19,6 +19,7 @@ from aerolake.operators.cleaning import airborne, is_sentinel
 from aerolake.operators.relational import top_one_per_group
 from aerolake.plans.traffic import flight_phase
 from aerolake.session import shared_dir
+from aerolake.sinks.interim import settled
 from aerolake.sql import with_views
 
 
@@ -103,7 +104,7 @@ def altitude_anomaly_scores(clean: DataFrame, aircraft_types: DataFrame) -> Data
     def z(value: str, mean: str, sd: str) -> Column:
         return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).otherwise(F.lit(0.0))
 
-    scored = rows.join(stats, ["model", "phase"])
+    scored = rows.join(settled(stats, "model-phases"), ["model", "phase"])
     return scored.select(
         "snapshot_id", "id", "time", "aircraft_code", "phase", "altitude", "vertical_speed", "group_rows",
         z("altitude", "alt_mean", "alt_sd").alias("altitude_z"),
@@ -117,7 +118,7 @@ def speed_outliers_by_model(clean: DataFrame, threshold: float = 4.0) -> DataFra
     statistics are one small aggregate joined back to the rows."""
     rows = airborne(clean).select("snapshot_id", "id", "aircraft_code", "ground_speed")
     stats = rows.groupBy("aircraft_code").agg(F.avg("ground_speed").alias("mu"), F.stddev_pop("ground_speed").alias("sd"))
-    scored = rows.join(stats.where(F.col("sd") > 0), "aircraft_code").withColumn(
+    scored = rows.join(settled(stats.where(F.col("sd") > 0), "model-speeds"), "aircraft_code").withColumn(
         "z", (F.col("ground_speed") - F.col("mu")) / F.col("sd")
     )
     return scored.where(F.abs("z") > threshold).select("snapshot_id", "id", "aircraft_code", "ground_speed", "z")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.geo import haversine_from_radians, haversine_km, in_valid_range, radian_fields
 from aerolake.operators.cleaning import airborne, grounded
 from aerolake.schema import EARTH_RADIUS_KM
+from aerolake.sinks.interim import settled
 from aerolake.sql import haversine_sql, with_views
 
 
@@ -90,7 +91,7 @@ def nearest_airport_for_grounded(clean: DataFrame, airports: DataFrame, cell_deg
     coordinates and its great-circle distance (ties: smallest iata)."""
     rows = grounded(clean).where(in_valid_range()).select("snapshot_id", "id", "time", "latitude", "longitude", *_cell_of(cell_deg))
     cells = rows.select("cell_lat", "cell_lon").distinct()
-    cand = _nearest_candidates(cells, airports, cell_deg)
+    cand = settled(_nearest_candidates(cells, airports, cell_deg), "nearest-airports")
     joined = rows.join(cand, ["cell_lat", "cell_lon"])
     best = F.array_min(
         F.transform(
@@ -111,7 +112,7 @@ def airport_movements(clean: DataFrame, airports: DataFrame, radius_km: float =
     report near two airports counts for both."""
     rows = grounded(clean).where(in_valid_range()).select("snapshot_id", "id", "latitude", "longitude", *_cell_of(cell_deg))
     cells = rows.select("cell_lat", "cell_lon").distinct()
-    cand = _within_candidates(cells, airports, cell_deg, radius_km)
+    cand = settled(_within_candidates(cells, airports, cell_deg, radius_km), "airports-in-reach")
     near = F.filter(
         "candidates",
         lambda a: _to_airport(F.col("latitude"), F.col("longitude"), a) <= radius_km,

@@ -56,3 +56,18 @@ def test_group_limits_run_before_the_shuffle(spark, name):
 
 def test_top_models_needs_no_global_sort(spark):
     assert "rangepartitioning" not in plan(spark, "top_3_aircraft_models").lower()
+
+
+@pytest.mark.parametrize(
+    "name", ["nearest_airport_for_grounded", "airport_movements", "speed_outliers_by_model", "altitude_anomaly_scores"]
+)
+def test_flight_rows_stay_where_they_are_when_the_other_side_is_small(spark, name):
+    """With a limit below the size of the flight table, as with any large history."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        text = plan(spark, name)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    joins = [line for line in text.splitlines() if "SortMergeJoin" in line]
+    assert not [line for line in joins if "snapshot_id" not in line]
