@@ -19,8 +19,8 @@ PLAN_QUERIES = [
 ]
 
 
-def plan(spark, name: str) -> str:
-    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+def plan(spark, name: str, scale: str = "sf0.001") -> str:
+    df = getattr(jobs, name)(spark, data_dir(scale))
     return df._jdf.queryExecution().executedPlan().toString()
 
 
@@ -66,7 +66,7 @@ def test_flight_rows_stay_where_they_are_when_the_other_side_is_small(spark, nam
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
     try:
-        text = plan(spark, name)
+        text = plan(spark, name, "sf0.01")
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line]
