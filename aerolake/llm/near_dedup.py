@@ -8,10 +8,11 @@ similarity. A shingle is dropped once its next arrival comes after all registers
 taken, so a long document costs little more than one arrival per shingle.
 
 Registers are cut into bands. Documents that share a band form a bucket and are
-compared with its lowest document by exact Jaccard similarity. If all are similar to
-it, the bucket is settled, however large. If not, it holds several groups or texts
-that only share a passage: all its documents go on to narrower buckets, which agree in
-twice as many bands, until every bucket is settled or the whole sketch agrees.
+compared by exact Jaccard similarity with its most central document, the one that meets
+the most others over all its buckets. An original is central among its edited copies, so
+one comparison each joins them, however many they are. Documents of a bucket that are
+still in different groups are then compared with each other, as far as their rarest
+shingles allow them to be similar: two sets that overlap enough share one of those.
 """
 
 from __future__ import annotations
@@ -116,21 +117,63 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _in_company(members: DataFrame) -> DataFrame:
-    """Members whose key at least one other document has too, with the lowest such document."""
-    shared = members.groupBy("key").agg(F.min("doc").alias("hub"), F.max("doc").alias("last")).where("hub < last")
-    return members.join(shared.select("key", "hub"), "key")
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """Members of buckets with at least two documents, each with its bucket's most central one."""
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(members.join(sizes, "key"), "shared")
+    met = shared.groupBy("doc").agg(F.sum("size").alias("met"))
+    hubs = shared.join(met, "doc").groupBy("key").agg(F.max_by("doc", F.struct("met", -F.col("doc"))).alias("hub"))
+    return shared.select("key", "doc").join(hubs, "key")
+
+
+def _unsettled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents that share a bucket with one of another group and were not its hub.
+
+    Returns ``doc`` and its ``component``."""
+    groups = connected_components(links).select(F.col("node").alias("doc"), "component")
+    placed = members.where("doc != hub").join(groups, "doc", "left").select("key", "doc", F.coalesce("component", "doc").alias("component"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("key"), "key", "left_semi").select("doc", "component").distinct()
+
+
+def _rare_pairs(unsettled: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (doc, hub) of different groups that can be similar enough.
+
+    With shingles in one order, the rarest first, two sets that overlap by ``similarity``
+    share a shingle among the first ones of each, and what follows the first shared one
+    is long enough for the rest of the overlap. Neither test loses a similar pair."""
+    sets = unsettled.join(shingles.withColumnRenamed("doc_id", "doc"), "doc")
+    each = sets.select("doc", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = sets.select("doc", "component", F.size("shingles").alias("size"))
+    common = each.join(counts, "shingle").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    own = F.col("size") - F.size("common")
+    first = F.floor((1 - similarity) * F.col("size") + 1e-6).cast("int") + 1
+    rare = stored(
+        common.join(sizes, "doc").where(first > own)
+        .select("doc", "component", "size", own.alias("own"), F.posexplode(F.slice("common", F.lit(1), first - own)).alias("place", "entry"))
+        .select("doc", "component", "size", (F.col("size") - F.col("own") - F.col("place")).alias("rest"), F.col("entry.shingle").alias("shingle")),
+        "rare-shingles",
+    )
+    other = rare.select("shingle", F.col("doc").alias("hub"), F.col("component").alias("group"), F.col("size").alias("length"), F.col("rest").alias("left"))
+    overlap = F.least("rest", "left")
+    possible = overlap * (1 + similarity) + 1e-6 >= similarity * (F.col("size") + F.col("length"))
+    return (
+        rare.join(other, "shingle").where((F.col("doc") > F.col("hub")) & (F.col("component") != F.col("group")) & possible)
+        .select("doc", "hub").distinct()
+    )
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (doc, hub) with whether their shingle sets are similar enough."""
+    """Links between those pairs (doc, hub) whose shingle sets are similar enough."""
     left = shingles.select(F.col("doc_id").alias("doc"), F.col("shingles").alias("own"))
     right = shingles.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("other"))
     common = F.size(F.array_intersect("own", "other"))
     return (
         pairs.join(right, "hub")
         .join(left, "doc")
-        .select("doc", "hub", (common >= similarity * (F.size("own") + F.size("other") - common)).alias("linked"))
+        .where(common >= similarity * (F.size("own") + F.size("other") - common))
+        .select(F.col("doc").alias("a"), F.col("hub").alias("b"))
     )
 
 
@@ -154,24 +197,16 @@ def near_duplicates(
         F.col("doc_id").alias("a"), F.col("first").alias("b")
     )
     firsts = stored(sketches.join(bags.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands"), "firsts")
-    members = firsts.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("doc"))
-    members = stored(_in_company(members), "members")
+    members = stored(_with_hubs(firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))), "members")
     wanted = members.select(F.col("doc").alias("doc_id")).distinct()
     shingles = stored(
         source.mapInArrow(_shingled, "doc_id long, shingles array<int>").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "shingles"
     )
-    links, agreed = copies, 1
-    while not members.isEmpty():
-        placed = members.where("doc > hub")
-        judged = stored(_similar(placed.select("doc", "hub").distinct(), shingles, similarity), "judged")
-        links = links.unionByName(judged.where("linked").select(F.col("doc").alias("a"), F.col("hub").alias("b")))
-        if agreed >= BANDS:
-            break
-        mixed = placed.join(judged.where("not linked"), ["doc", "hub"]).select("key").distinct()
-        left = members.join(mixed, "key", "left_semi").join(firsts.withColumnRenamed("doc_id", "doc"), "doc")
-        following = F.slice(F.concat("bands", "bands"), F.col("band") + agreed + 1, F.lit(agreed))
-        members = stored(_in_company(left.select("band", F.xxhash64("key", following).alias("key"), "doc")), "members")
-        agreed *= 2
+    near = _similar(members.where("doc != hub").select("doc", "hub").distinct(), shingles, similarity)
+    links = stored(copies.unionByName(near), "near")
+    unsettled = stored(_unsettled(members, links), "unsettled")
+    if not unsettled.isEmpty():
+        links = links.unionByName(_similar(_rare_pairs(unsettled, shingles, similarity), shingles, similarity))
     classes = connected_components(links).select(F.col("node").alias("doc_id"), "component")
     sizes = classes.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = classes.join(sizes, "component")

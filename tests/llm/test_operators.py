@@ -81,6 +81,32 @@ def test_near_duplicates(spark):
     assert {i: r["group_size"] for i, r in got.items()} == {i: Counter(group)[g] for i, g in enumerate(group)}
 
 
+@pytest.mark.parametrize("size, changes", [(200, 3), (60, 1)])
+def test_edited_copies_meet_in_their_original(spark, size, changes):
+    draw = random.Random(3)
+    original = words(draw, size)
+    texts = []
+    for copy in range(50):
+        edited = list(original)
+        for at in draw.sample(range(5, size - 5), changes):
+            edited[at] = f"changed{copy}"
+        texts.append(" ".join(edited))
+    got = near_dedup.near_duplicates(table(spark, [*texts, " ".join(original)])).collect()
+    assert {(r["class_id"], r["group_size"]) for r in got} == {(0, 51)}
+
+
+def test_similar_pairs_of_a_mixed_bucket_are_all_found(spark):
+    # Pairs that share most of their text with all others, so that no document is similar to many.
+    draw = random.Random(5)
+    passage = words(draw, 150)
+    texts = []
+    for _ in range(30):
+        own = words(draw, 60)
+        texts += [" ".join(passage + own), " ".join(passage + own[:50] + words(draw, 10))]
+    got = near_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_benchmark_matches(spark):
     draw = random.Random(4)
     items = [" ".join(words(draw, n)) for n in (5, 8, 15, 40, 59, 200)] + ["", None, "two words"]
