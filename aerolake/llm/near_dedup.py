@@ -5,7 +5,9 @@ occurs. The arrivals of a shingle form a Poisson process whose rate is its weigh
 falls into one register of the sketch, and a register keeps the shingle that came
 first. Two sketches agree in a register with the documents' probability Jaccard
 similarity. A shingle is dropped once its next arrival comes after all registers are
-taken, so a long document costs little more than one arrival per shingle.
+taken, so a long document costs little more than one arrival per shingle. A text that
+repeats shingles has a second sketch with all weights 1, so that it also meets documents
+that are similar to it by plain sets, whatever it repeats.
 
 Registers are cut into bands. Documents that share a band form a bucket and are
 compared by exact Jaccard similarity with its most central document, the one that meets
@@ -30,7 +32,7 @@ from aerolake.llm.words import folded_words, mix, text_slices
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: At a similarity of 0.8, one pair in 20,000 shares none of 25 bands of 5 registers.
+#: At a similarity of 0.8, one pair in 20,000 shares none of 25 bands of 5 registers with all weights 1.
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
 
@@ -92,15 +94,23 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = last - first
             owners, hashes, weights = weighted_shingles(data, offsets)
             sizes = np.bincount(owners, minlength=n)
-            keys = band_keys(prob_min_hash(owners, hashes, weights, n))
+            keys = band_keys(prob_min_hash(owners, hashes, np.ones(len(hashes)), n))
+            repeating = np.unique(owners[weights > 1])
+            within = np.isin(owners, repeating)
+            places = np.searchsorted(repeating, owners[within])
+            weighted = band_keys(prob_min_hash(places, hashes[within], weights[within], len(repeating)))
             bags = np.zeros(n, np.uint64)
             np.add.at(bags, owners, mix(hashes ^ (weights.view(np.uint64) * np.uint64(0xFF51AFD7ED558CCD))))
             some = np.flatnonzero(sizes)
+            lists = list(keys[some])
+            for place, row in zip(np.searchsorted(some, repeating), weighted):
+                lists[place] = np.union1d(lists[place], row)
+            ends = np.cumsum([0, *map(len, lists)])
             yield pa.record_batch(
                 [
                     batch.column(0).slice(first, n).take(pa.array(some)),
                     pa.array(bags[some].view(np.int64)),
-                    _lists(keys[some].ravel(), np.arange(len(some) + 1) * BANDS),
+                    _lists(np.concatenate([np.zeros(0, np.int64), *lists]), ends),
                 ],
                 ["doc_id", "bag", "bands"],
             )

@@ -95,6 +95,17 @@ def test_edited_copies_meet_in_their_original(spark, size, changes):
     assert {(r["class_id"], r["group_size"]) for r in got} == {(0, 51)}
 
 
+def test_a_repeated_line_does_not_hide_a_copy(spark):
+    draw = random.Random(6)
+    texts = []
+    for _ in range(20):
+        text, line = words(draw, 104), words(draw, 16)
+        texts += [" ".join(text), " ".join(text + line * 1000)]
+    assert all(len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in zip(texts[::2], texts[1::2]))
+    got = near_dedup.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_similar_pairs_of_a_mixed_bucket_are_all_found(spark):
     # Pairs that share most of their text with all others, so that no document is similar to many.
     draw = random.Random(5)
