@@ -24,8 +24,13 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told, those without text or a letter."""
-    found = predict_language(docs, train_network(docs.where(~held_out())))
+    """Drops documents whose language cannot be told, those without text or a letter.
+
+    Without any labelled document to learn from, all others stay as well."""
+    network = train_network(docs.where(~held_out()))
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, network)
     return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
 
 

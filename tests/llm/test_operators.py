@@ -204,6 +204,11 @@ def test_pipeline_keeps_one_of_each_text(spark):
     assert 0 < left.count() <= documents.where(F.col("text").rlike(r"\p{L}")).select(F.lower("text")).distinct().count()
 
 
+def test_documents_without_labels_stay(spark):
+    docs = table(spark, ["some text", None, "", "12 34!", "日本語"]).withColumn("lang", F.lit(None).cast("string"))
+    assert {r["doc_id"] for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {0, 4}
+
+
 def test_empty_tables(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     none = table(spark, ["x"]).limit(0)
