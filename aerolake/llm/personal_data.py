@@ -36,12 +36,25 @@ CONTEXT = {
 }
 CONTEXT["local_phone"] = CONTEXT["phone"]
 
+#: Characters of an account number by the country code it starts with.
+IBAN_LENGTHS = {
+    code: length
+    for length, codes in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for code in codes.split()
+}
+
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+_WORD_END = re.compile(r"(?![A-Za-z0-9])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+])\(?[0-9]++(?:[ ().-]{1,2}[0-9]++){1,5}")
 
 
@@ -75,6 +88,26 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers, each cut to its country's length, so that words behind it do not count.
+
+    For a country without a known length it is the longest run of whole words that
+    passes the checksum."""
+    found, free = [], 0
+    for m in _IBAN.finditer(text):
+        start, end = m.span(1)
+        if start < free:
+            continue
+        ends = [at + 1 for at in range(start, end) if text[at] != " "]
+        length = IBAN_LENGTHS.get(text[start : start + 2])
+        for stop in ends[length - 1 : length] if length else ends[:13:-1]:
+            if _WORD_END.match(text, stop) and mod_97(text[start:stop].replace(" ", "")):
+                free = stop
+                found.append((start, stop))
+                break
+    return found
+
+
 def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, kind and score of all personal data, in order of start and kind."""
     found = [(*span, "email") for span in _emails(text)]
@@ -85,7 +118,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
                 found.append((*m.span(), "card"))
         if "+" in text:
             found += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-        found += [(*m.span(), "iban") for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+        found += [(*span, "iban") for span in _ibans(text)]
         taken = sorted(span[:2] for span in found)
         for m in _LOCAL_PHONE.finditer(text):
             before = bisect(taken, (m.end() - 1, len(text)))

@@ -181,6 +181,16 @@ def test_personal_data():
     assert personal_data.find_spans("a" * 200_000 + "@" + "1" * 200_000) == []
 
 
+@pytest.mark.parametrize("behind", ["", " BIC COBADEFFXXX", " EUR", " 1200 EUR", " GB82 WEST 1234 5698 7654 32"])
+def test_account_numbers_end_before_the_next_word(behind):
+    # Made-up account numbers that only pass their checksum; no length is known for the country ZZ.
+    other = "ZZ" + next(f"{n:02}" for n in range(2, 99) if personal_data.mod_97(f"ZZ{n:02}00001111222233")) + " 0000 1111 2222 33"
+    for account in ("DE89 3704 0044 0532 0130 00", "DE89370400440532013000", other):
+        text = f"AB12 {account}{behind}"
+        found = [text[start:end] for start, end, kind, _ in personal_data.find_spans(text) if kind == "iban"]
+        assert found == [account] + [behind.strip()] * behind.startswith(" GB")
+
+
 def test_tool_chats(spark):
     # A made-up conversation whose calls build on each other, with one of each fault.
     schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string"
