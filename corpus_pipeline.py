@@ -7,6 +7,8 @@ return the columns of ``documents``.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,15 @@ def with_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keeps one row of each text, also if several rows share an id."""
+    lowered = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
+    marked = docs.withColumn("text_sha256", F.sha2(F.encode(lowered, "UTF-8"), 256))
+    copies = exact_duplicates(docs).where("not kept").select("doc_id", "text_sha256")
+    left = marked.join(copies, ["doc_id", "text_sha256"], "left_anti")
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id"))
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    once = left.join(repeated, same, "left_anti")
+    return once.unionByName(left.join(repeated, same, "left_semi").dropDuplicates(["text_sha256"])).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

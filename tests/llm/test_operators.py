@@ -219,6 +219,12 @@ def test_documents_without_labels_stay(spark):
     assert {r["doc_id"] for r in corpus_pipeline.with_known_language(spark, docs, "").collect()} == {0, 4}
 
 
+def test_rows_that_share_an_id_leave_one_of_each_text(spark):
+    rows = [(1, "a b"), (1, "A b"), (1, "other"), (2, "c"), (3, "c"), (3, "É"), (None, "d"), (None, "d"), (4, None)]
+    left = corpus_pipeline.without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r["doc_id"] or 0, (r["text"] or "").lower()) for r in left) == [(0, "d"), (1, "a b"), (1, "other"), (3, "c"), (3, "é"), (4, "")]
+
+
 def test_empty_tables(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     none = table(spark, ["x"]).limit(0)
