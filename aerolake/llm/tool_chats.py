@@ -82,8 +82,8 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     Sorting a conversation by turn and step puts each result behind its call, and each
     call behind the results it builds on. A result takes its call's turn; a call, the
     latest turn is not changed. ``json`` has sorted keys, no spaces and no null fields.
-    Problems are listed for bad arguments, unknown tools, calls without a result or in a
-    circle, and results without a call; no row is dropped for them. Exact repeats of a row
+    Problems are listed for bad arguments, unknown tools, calls without a result, without
+    a conversation or in a circle, and results without a call; no row is dropped for them. Exact repeats of a row
     count once, and if one id has several different calls or results each is kept and
     linked. Null ids link to nothing; empty tables give no rows."""
     fields = ["conv_id", "turn", "role", "text", "call_id", "parent_id", "tool", "arguments"]
@@ -105,13 +105,14 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     is_object = F.schema_of_variant(value).startswith("OBJECT")
     parsed = F.when(is_object, F.from_json(F.when(is_object, F.col("arguments")), "map<string, variant>"))
     checked = (
-        calls.join(depths, ["conv_id", "call_id"]).join(answered, ["conv_id", "call_id"], "left").join(declared, "tool", "left")
+        calls.join(depths, ["conv_id", "call_id"], "left").join(answered, ["conv_id", "call_id"], "left").join(declared, "tool", "left")
         .select(
             *fields, (2 * F.col("depth")).alias("step"),
             F.concat(
                 _problems(parsed, F.col("parameters")),
                 F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array()),
-                F.when(F.col("depth").isNull(), F.array(F.lit("builds on itself"))).otherwise(F.array()),
+                F.when(F.col("conv_id").isNull(), F.array(F.lit("no conversation")))
+                .when(F.col("depth").isNull(), F.array(F.lit("builds on itself"))).otherwise(F.array()),
             ).alias("problems"),
         )
     )

@@ -208,6 +208,15 @@ def test_tool_chats(spark):
     assert found[("assistant", "q")][1][0] == "arguments are no JSON object" and found[("tool", "z")][1] == ["no call"]
 
 
+def test_calls_without_a_conversation_stay(spark):
+    # A made-up call and its result whose conversation is not known.
+    schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string"
+    rows = [(None, 1, "assistant", None, "a", None, "now", "{}"), (None, 2, "tool", "3", "a", None, None, None)]
+    tools = spark.createDataFrame([("now", None, None, None)], "tool string, parameter string, type string, required boolean")
+    got = tool_chats.format_tool_chats(spark.createDataFrame(rows, schema), tools).collect()
+    assert {(r["role"], *r["problems"]) for r in got} == {("assistant", "no result", "no conversation"), ("tool", "no call")}
+
+
 def test_pipeline_keeps_one_of_each_text(spark):
     left = corpus_pipeline.run(spark, data_dir("odd"))
     documents = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
