@@ -17,25 +17,31 @@ from aerolake.llm.storage import stored
 def _depths(calls: DataFrame) -> DataFrame:
     """For each call the number of calls it builds on, null if they form a circle.
 
-    A parent that does not exist ends the chain."""
+    A parent that does not exist ends the chain. ``call_turn`` is the latest turn of the
+    call and those it builds on, in a circle its own."""
     known = calls.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("exists"))
     state = stored(
         calls.join(known, ["conv_id", "parent_id"], "left").select(
-            "conv_id", "call_id", F.when(F.col("exists"), F.col("parent_id")).alias("above"), F.when(F.col("exists"), 1).otherwise(0).alias("depth")
+            "conv_id", "call_id", F.when(F.col("exists"), F.col("parent_id")).alias("above"), F.when(F.col("exists"), 1).otherwise(0).alias("depth"),
+            "call_turn", F.col("call_turn").alias("latest"),
         ),
         "depths",
     )
     open_before = None
     while (open_now := state.where("above is not null").count()) and open_now != open_before:
         open_before = open_now
-        up = state.select("conv_id", F.col("call_id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"))
+        up = state.select("conv_id", F.col("call_id").alias("above"), F.col("above").alias("next"), F.col("depth").alias("more"), F.col("latest").alias("later"))
         state = stored(
             state.join(up, ["conv_id", "above"], "left").select(
-                "conv_id", "call_id", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+                "conv_id", "call_id", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                "call_turn", F.greatest("latest", "later").alias("latest"),
             ),
             "depths",
         )
-    return state.select("conv_id", "call_id", F.when(F.col("above").isNull(), F.col("depth")).alias("depth"))
+    ends = F.col("above").isNull()
+    return state.select(
+        "conv_id", "call_id", F.when(ends, F.col("depth")).alias("depth"), F.when(ends, F.col("latest")).otherwise(F.col("call_turn")).alias("call_turn")
+    )
 
 
 def _fits(value: Column, declared: Column) -> Column:
@@ -80,8 +86,8 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     Returns ``conv_id``, ``step``, ``turn``, ``role``, ``call_id``, ``problems`` and ``json``.
     Sorting a conversation by turn and step puts each result behind its call, and each
-    call behind the results it builds on. A result takes its call's turn; a call, the
-    latest turn is not changed. ``json`` has sorted keys, no spaces and no null fields.
+    call behind the results it builds on. A result takes its call's turn; a call
+    logged before one it builds on takes that one's turn. ``json`` has sorted keys, no spaces and no null fields.
     Problems are listed for bad arguments, unknown tools, calls without a result, without
     a conversation or in a circle, and results without a call; no row is dropped for them. Exact repeats of a row
     count once, and if one id has several different calls or results each is kept and
@@ -93,7 +99,7 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     calls = messages.where(is_call)
     links = calls.groupBy("conv_id", "call_id").agg(F.max("parent_id").alias("parent_id"), F.min("turn").alias("call_turn"))
-    depths = links.select("conv_id", "call_id", "call_turn").join(_depths(links), ["conv_id", "call_id"])
+    depths = _depths(links)
     answered = messages.where(is_result).select("conv_id", "call_id").distinct().withColumn("answered", F.lit(True))
 
     entry = F.struct("parameter", F.struct(F.lower("type").alias("type"), F.coalesce("required", F.lit(False)).alias("required")))
@@ -107,7 +113,7 @@ def format_tool_chats(messages: DataFrame, tools: DataFrame) -> DataFrame:
     checked = (
         calls.join(depths, ["conv_id", "call_id"], "left").join(answered, ["conv_id", "call_id"], "left").join(declared, "tool", "left")
         .select(
-            *fields, (2 * F.col("depth")).alias("step"),
+            "conv_id", F.greatest("turn", "call_turn").alias("turn"), *fields[2:], (2 * F.col("depth")).alias("step"),
             F.concat(
                 _problems(parsed, F.col("parameters")),
                 F.when(F.col("answered").isNull(), F.array(F.lit("no result"))).otherwise(F.array()),

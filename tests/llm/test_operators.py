@@ -217,6 +217,15 @@ def test_calls_without_a_conversation_stay(spark):
     assert {(r["role"], *r["problems"]) for r in got} == {("assistant", "no result", "no conversation"), ("tool", "no call")}
 
 
+def test_calls_follow_parents_of_a_later_turn(spark):
+    # A made-up chain of calls, logged in reverse.
+    schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string"
+    rows = [("c", 9 - i, "assistant", None, str(i), str(i - 1), "now", "{}") for i in range(6)] + [("c", 1, "tool", "ok", str(i), None, None, None) for i in range(6)]
+    tools = spark.createDataFrame([("now", None, None, None)], "tool string, parameter string, type string, required boolean")
+    got = tool_chats.format_tool_chats(spark.createDataFrame(rows, schema), tools).orderBy("turn", "step").collect()
+    assert [(r["role"], r["call_id"]) for r in got] == [(role, str(i)) for i in range(6) for role in ("assistant", "tool")]
+
+
 def test_pipeline_keeps_one_of_each_text(spark):
     left = corpus_pipeline.run(spark, data_dir("odd"))
     documents = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
