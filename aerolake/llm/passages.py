@@ -7,9 +7,9 @@ A passage is a run of 50 words. Three steps narrow down where one can recur:
    documents share matter further. Copies of a whole document are settled here.
 2. Passages under shared keys are confirmed by hash over all their words, which also
    gives the earliest document that has each.
-3. The documents are dealt out in shards. Each shard compiles the phrases of its
-   confirmed passages into an Aho-Corasick automaton, streams its documents through
-   it to locate every occurrence, and cuts the words of those that are confirmed.
+3. Each document is cut where the hash of a passage is a confirmed one. An Aho-Corasick
+   automaton of the document's own confirmed phrases proposes the places; the hashes
+   alone decide.
 
 Common passages are summed up before each shuffle, and no step gathers all documents
 that share one.
