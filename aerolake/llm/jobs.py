@@ -13,11 +13,13 @@ from aerolake.llm.bpe import encoding_digests
 from aerolake.llm.contamination import benchmark_matches
 from aerolake.llm.exact_dedup import exact_duplicates
 from aerolake.llm.language import identify_languages
+from aerolake.llm.mixing import mixed_words
 from aerolake.llm.near_dedup import near_duplicates
 from aerolake.llm.passages import passage_digests
 from aerolake.llm.personal_data import personal_data_summary
 from aerolake.llm.storage import new_folder
 from aerolake.llm.token_files import written_and_read
+from aerolake.llm.whitening import whiten
 
 
 def tokenizer_file(name: str) -> str:
@@ -66,3 +68,13 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files and returns each document's place in them."""
     return written_and_read(_documents(spark, data_dir), new_folder(spark, "token-corpus"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of all sources takes of each document."""
+    return mixed_words(_documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the strongest principal components of all."""
+    return whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
