@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-#: Fragments kept for reuse in each task, and the length in characters up to which they are.
-KEPT_FRAGMENTS, KEPT_LENGTH = 1_000_000, 24
+#: Fragments kept for reuse by each process, about 200 bytes each, and the length in
+#: characters up to which they are.
+KEPT_FRAGMENTS, KEPT_LENGTH = 150_000, 24
+#: Bytes of token ids after which a block of rows is handed to Spark.
+BLOCK_BYTES = 4 << 20
 
 #: White space as the vocabularies define it: Python's, less four control characters.
 _SPACE = r"[^\S\x1c-\x1f]"
 _SPACED_RUN = re.compile(rf"{_SPACE}*[\S\x1c-\x1f]+|{_SPACE}+")
-_SPACE_BEFORE_BREAK = re.compile(rf"{_SPACE}[ \n]")
+_SPACES_IN_A_ROW = re.compile(rf"{_SPACE}{{2}}")
 
 
 class _Fragments(dict):
@@ -117,7 +120,7 @@ class FragmentEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        if _SPACE_BEFORE_BREAK.search(text):
+        if _SPACES_IN_A_ROW.search(text):
             return b"".join(map(self.starts.__getitem__, _SPACED_RUN.findall(text)))
         parts = []
         for number, line in enumerate(text.split("\n")):
@@ -158,7 +161,7 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_i
                 ids = bpe.encode(text.as_py() or "")
                 held.append((len(ids) // 4, ids, bpe.decode(ids)))
                 size += 4 * len(ids)
-                if size > 16 << 20 or row + 1 == batch.num_rows:
+                if size > BLOCK_BYTES or row + 1 == batch.num_rows:
                     columns = [pa.array(c, t) for c, t in zip(zip(*held), (pa.int64(), pa.binary(), pa.string()))]
                     yield pa.record_batch([batch.column(0).slice(first, len(held)), *columns], ["doc_id", "n_tokens", "ids", "decoded"])
                     held, size, first = [], 0, row + 1

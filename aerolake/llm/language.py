@@ -8,17 +8,20 @@ tasks then apply it to batches of fixed-length windows that cover every text who
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.llm.words import text_slices
+from aerolake.operators.relational import top_n_per_group
 
 WIDTHS, FILTERS, DEPTH = (2, 3, 4), 16, 6
 WINDOW = 256
-#: Labelled texts per language to learn from, and the characters taken from each.
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 600, 1024
+#: Labelled texts per language to learn from.
+SAMPLE_TEXTS = 250
 EPOCHS, BATCH, RATE = 4, 64, 0.004
 UNKNOWN = "und"
 
@@ -109,21 +112,21 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
-    """Learns from up to ``SAMPLE_TEXTS`` texts per language, chosen by a hash of their id.
+    """Learns from up to ``SAMPLE_TEXTS`` whole texts per language, chosen by a hash of their id.
 
-    Of each text, ``SAMPLE_CHARACTERS`` characters from a place given by the same hash are
-    used. Rows without text or language are skipped; without any, returns None."""
+    Each task leaves out what exceeds that number before any text moves, and only the
+    sample reaches the driver. Rows without text or language are skipped; without any,
+    returns None."""
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    languages = sorted(r[0] for r in usable.select(lang_col).distinct().collect())
     draw = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("language"))
-    start = 1 + F.pmod(draw, F.greatest(F.length(text_col) - SAMPLE_CHARACTERS, F.lit(1)))
-    cut = usable.select(
-        F.col(lang_col).alias("lang"), draw.alias("draw"), F.substring(F.col(text_col), start, F.lit(SAMPLE_CHARACTERS)).alias("text")
-    )
+    drawn = usable.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.col(text_col).alias("text"))
+    samples = defaultdict(list)
+    for row in top_n_per_group(drawn, ["lang"], [F.col("draw"), F.col("text")], SAMPLE_TEXTS).orderBy("lang", "draw", "text").collect():
+        samples[row["lang"]].append(row["text"])
+    languages = list(samples)
     windows, labels = [], []
     for number, language in enumerate(languages):
-        sample = cut.where(F.col("lang") == language).orderBy("draw", "text").limit(SAMPLE_TEXTS).collect()
-        for _, _, data, offsets in text_slices(pa.array([r["text"] for r in sample], pa.string())):
+        for _, _, data, offsets in text_slices(pa.array(samples[language], pa.string())):
             for low, high in zip(offsets[:-1], offsets[1:]):
                 starts = np.arange(low, high, WINDOW)
                 windows.append(cut_windows(data, starts, np.minimum(starts + WINDOW, high)))

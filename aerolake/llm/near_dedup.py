@@ -84,6 +84,13 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def bag_hashes(owners: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_texts: int) -> np.ndarray:
+    """One 64-bit number for each text's shingles and how often it has them."""
+    bags = np.zeros(n_texts, np.uint64)
+    np.add.at(bags, owners, mix(hashes ^ (weights.view(np.uint64) * np.uint64(0xFF51AFD7ED558CCD))))
+    return bags
+
+
 def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
@@ -99,8 +106,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             within = np.isin(owners, repeating)
             places = np.searchsorted(repeating, owners[within])
             weighted = band_keys(prob_min_hash(places, hashes[within], weights[within], len(repeating)))
-            bags = np.zeros(n, np.uint64)
-            np.add.at(bags, owners, mix(hashes ^ (weights.view(np.uint64) * np.uint64(0xFF51AFD7ED558CCD))))
+            bags = bag_hashes(owners, hashes, weights, n)
             some = np.flatnonzero(sizes)
             lists = list(keys[some])
             for place, row in zip(np.searchsorted(some, repeating), weighted):
@@ -119,11 +125,12 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column(1)):
-            owners, hashes, _ = weighted_shingles(data, offsets)
-            ends = np.searchsorted(owners, np.arange(last - first + 1))
+            n = last - first
+            owners, hashes, weights = weighted_shingles(data, offsets)
+            ends = np.searchsorted(owners, np.arange(n + 1))
+            bags = pa.array(bag_hashes(owners, hashes, weights, n).view(np.int64))
             yield pa.record_batch(
-                [batch.column(0).slice(first, last - first), _lists(hashes.astype(np.uint32).view(np.int32), ends)],
-                ["doc_id", "shingles"],
+                [batch.column(0).slice(first, n), bags, _lists(hashes.astype(np.uint32).view(np.int32), ends)], ["doc_id", "bag", "shingles"]
             )
 
 
@@ -196,22 +203,25 @@ def near_duplicates(
     group), ``group_size`` and ``kept`` (whether it is that lowest id). Groups are closed
     over links, so two members need not be similar themselves. Words are runs of letters
     and digits; case and punctuation do not count, and a text of one to four words is one
-    shingle. Null texts and texts without a word stand alone. Rows with a null id are
-    left out, repeated rows of a document count once, other columns are ignored."""
+    shingle. Null texts and texts without a word stand alone, and so does each row with a
+    null id. Repeated rows of a document count once. If rows of one id differ in text, one
+    of their texts is compared, the same in every run. Other columns are ignored."""
     source = documents.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
     )
-    sketches = stored(source.mapInArrow(_sketched, "doc_id long, bag long, bands array<long>"), "sketches")
+    sketched = source.mapInArrow(_sketched, "doc_id long, bag long, bands array<long>")
+    sketches = stored(sketched.groupBy("doc_id").agg(F.max(F.struct("bag", "bands")).alias("text")).select("doc_id", "text.*"), "sketches")
     bags = sketches.groupBy("bag").agg(F.min("doc_id").alias("first"))
     copies = sketches.select("doc_id", "bag").join(bags, "bag").where("doc_id > first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")
     )
-    firsts = stored(sketches.join(bags.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bands"), "firsts")
+    firsts = stored(sketches.join(bags.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bag", "bands"), "firsts")
     members = stored(_with_hubs(firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))), "members")
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    shingles = stored(
-        source.mapInArrow(_shingled, "doc_id long, shingles array<int>").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "shingles"
-    )
+    # Few documents share a bucket. Once their ids are written, Spark knows whether it can
+    # send them to the texts, or has to move all shingles to meet them.
+    wanted = stored(firsts.select("doc_id", "bag").join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), "wanted")
+    shingled = source.mapInArrow(_shingled, "doc_id long, bag long, shingles array<int>")
+    shingles = stored(shingled.join(wanted, ["doc_id", "bag"]).dropDuplicates(["doc_id"]).drop("bag"), "shingles")
     near = _similar(members.where("doc != hub").select("doc", "hub").distinct(), shingles, similarity)
     links = stored(copies.unionByName(near), "near")
     unsettled = stored(_unsettled(members, links), "unsettled")
@@ -221,10 +231,10 @@ def near_duplicates(
     sizes = classes.groupBy("component").agg(F.count("*").alias("group_size"))
     grouped = classes.join(sizes, "component")
     class_id = F.coalesce("component", "doc_id")
-    return (
-        source.select("doc_id").distinct().join(grouped, "doc_id", "left")
-        .select(
-            "doc_id", class_id.alias("class_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
-            (class_id == F.col("doc_id")).alias("kept"),
-        )
+    known = source.select("doc_id").distinct().join(grouped, "doc_id", "left").select(
+        "doc_id", class_id.alias("class_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"), (class_id == F.col("doc_id")).alias("kept")
+    )
+    alone = documents.where(F.col(id_col).isNull()).select(
+        F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("long").alias("class_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
+    return known.unionByName(alone)

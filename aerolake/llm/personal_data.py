@@ -112,7 +112,7 @@ def find_spans(text: str) -> list[tuple[int, int, str, float]]:
     """Start, end, kind and score of all personal data, in order of start and kind."""
     found = [(*span, "email") for span in _emails(text)]
     if re.search("[0-9]", text):
-        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
         for m in _CARD.finditer(text):
             if 12 <= len(digits := _digits(m[0])) <= 19 and luhn(digits):
                 found.append((*m.span(), "card"))

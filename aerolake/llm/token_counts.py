@@ -18,6 +18,7 @@ from aerolake.llm.storage import stored
 from aerolake.llm.token_files import open_folder
 
 BLOCK_BYTES = 16 << 20
+BLOCKS_PER_TASK = 4
 
 
 def document_lengths(
@@ -48,8 +49,10 @@ def document_lengths(
                 row = [[block["file"]], [block["first"]], [block["first"] + block["n"]], [ends]]
                 yield pa.record_batch([pa.array(row[0]), *map(pa.array, row[1:3]), pa.array(row[3], pa.list_(pa.int64()))], ["file", "first", "last", "ends"])
 
+    # A row stands for a whole block, so Spark is told how many tasks to deal them to.
+    tasks = -(-blocks.count() // BLOCKS_PER_TASK)
     scanned = stored(
-        blocks.repartition("file", "first").mapInArrow(scan, "file string, first long, last long, ends array<long>"), "separators"
+        blocks.repartition(max(1, tasks)).mapInArrow(scan, "file string, first long, last long, ends array<long>"), "separators"
     )
     order = Window.partitionBy("file").orderBy("first")
     before = order.rowsBetween(Window.unboundedPreceding, -1)

@@ -28,6 +28,8 @@ from pyspark.sql.window import Window
 from aerolake.llm.bpe import encoder
 
 _OUT_BYTES = 8 << 20
+#: Stands for a missing document id in the index.
+_NO_ID = -(1 << 63)
 _MANIFEST = "part long, path string, n_docs long, n_tokens long"
 
 
@@ -55,9 +57,8 @@ def write_token_files(
     ``n_tokens`` and ``base``, the number of tokens in all parts before. With
     ``in_order`` documents are sorted by id, and rows of one id by text; else they stay
     where they are and nothing is shuffled. A null text is a document of the end id
-    alone. Rows without an id cannot be told apart in the index and are left out. An
-    empty table writes no parts."""
-    source = documents.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    alone. Rows without an id come first. An empty table writes no parts."""
+    source = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     if in_order:
         source = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
@@ -76,7 +77,7 @@ def write_token_files(
                     out = store.open_output_stream(f"{path}.bin", buffer_size=1 << 20)
                 ids = np.frombuffer(bpe.encode(text.as_py() or "") + end, "<u4")
                 out.write(ids.astype(kind).tobytes())
-                doc_ids.append(doc_id.as_py())
+                doc_ids.append(doc_id.as_py() if doc_id.is_valid else _NO_ID)
                 offsets.append(offsets[-1] + len(ids))
         if out is not None:
             out.close()
@@ -125,12 +126,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     block = ids[offsets[row] : offsets[last]].astype("<u4").tobytes()
                     cuts = (offsets[row : last + 1] - offsets[row]) * 4
                     found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), last - row, [None, pa.py_buffer(cuts.tobytes()), pa.py_buffer(block)])
-                    columns = [doc_ids[row:last], part["base"] + offsets[row:last], np.diff(cuts) // 4]
-                    yield pa.record_batch([*map(pa.array, columns), found.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
+                    some = doc_ids[row:last]
+                    columns = [pa.array(some, mask=some == _NO_ID), pa.array(part["base"] + offsets[row:last]), pa.array(np.diff(cuts) // 4)]
+                    yield pa.record_batch([*columns, found.cast(pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
                     row = last
 
     parts = read_manifest(spark, folder).select("path", "n_docs", "n_tokens", "base")
-    return parts.repartition(F.col("path")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # A row stands for a whole file, so Spark is told how many tasks to deal them to.
+    return parts.repartition(max(1, parts.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def written_and_read(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0) -> DataFrame:

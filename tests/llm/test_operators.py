@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -22,7 +23,8 @@ __all__ = ["spark"]
 
 # Made-up texts with the cases that trip tokenisers and parsers.
 ODD_TEXTS = [None, "", " ", "  a  b\n\n c ", "x  \nB", "!\x1c!a\x1cb", "<|endoftext|> hi<|endoftext|>", "É́ İstanbul ΣΑΣ", "a" * 50_000,
-             "it's we'll  ok\t\tx", "日本語 テスト。🙂🙂", "\n\nab \n", "é café 1234 x²", " a \u0085b", "\x00 a", "ab\r\n cd", "the end. " * 5000]
+             "it's we'll  ok\t\tx", "日本語 テスト。🙂🙂", "\n\nab \n", "é café 1234 x²", " a \u0085b", "\x00 a", "ab\r\n cd", "the end. " * 5000,
+             "ends so\n\u00a0", "a\n\u00a0\tb \u00a0c\t \u2003d", "\t\t x\u00a0\u00a0y\n\t"]
 
 
 def table(spark, texts):
@@ -95,6 +97,20 @@ def test_edited_copies_meet_in_their_original(spark, size, changes):
     assert {(r["class_id"], r["group_size"]) for r in got} == {(0, 51)}
 
 
+def test_rows_with_one_id_or_none(spark):
+    # The text that counts for id 1 is the same whatever the order of its rows.
+    draw = random.Random(7)
+    texts = [" ".join(words(draw, 80)) for _ in range(3)]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[0]), (3, texts[1]), (4, texts[2]), (5, texts[2] + " more"), (None, texts[0]), (None, None)]
+    found = []
+    for order in (rows, rows[::-1]):
+        got = near_dedup.near_duplicates(spark.createDataFrame(order, "doc_id long, text string").repartition(2)).collect()
+        found.append(sorted(tuple(r) for r in got if r["doc_id"] is not None))
+        assert [tuple(r) for r in got if r["doc_id"] is None] == [(None, None, 1, True)] * 2
+    classes = {r[0]: r[1] for r in found[0]}
+    assert found[0] == found[1] and (classes[2], classes[3]) in ((1, 3), (2, 1)) and classes[5] == 4
+
+
 def test_a_repeated_line_does_not_hide_a_copy(spark):
     draw = random.Random(6)
     texts = []
@@ -146,9 +162,13 @@ def test_encoding_equals_the_library(spark, name):
 def test_token_files_round_trip_and_lengths(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder, plain = str(tmp_path / "ordered"), Tokenizer.from_file(path)
-    token_files.write_token_files(table(spark, ODD_TEXTS), folder, path, 0)
+    documents = table(spark, ODD_TEXTS)
+    token_files.write_token_files(documents.unionByName(spark.createDataFrame([(None, "no id", "x", None)], documents.schema)), folder, path, 0)
     start = 0
-    for row in token_files.read_token_files(spark, folder).orderBy("doc_id").collect():
+    first = token_files.read_token_files(spark, folder).orderBy("start").first()
+    assert first["doc_id"] is None and first["start"] == 0
+    start = first["n_tokens"]
+    for row in token_files.read_token_files(spark, folder).where("doc_id >= 0").orderBy("doc_id").collect():
         want = [*plain.encode(ODD_TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids, 0]
         assert (row["start"], row["n_tokens"]) == (start, len(want))
         assert np.frombuffer(row["ids"], "<u4").tolist() == want
@@ -179,6 +199,31 @@ def test_personal_data():
     assert found == [("email", "a.b@c.example.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (207) 555-0100"),
                      ("iban", "GB82 WEST 1234 5698 7654 32"), ("local_phone", "207 555 0199")]
     assert personal_data.find_spans("a" * 200_000 + "@" + "1" * 200_000) == []
+    address = f"1.2.3.{'0' * 5000}7"
+    assert [s[:3] for s in personal_data.find_spans(address) if s[2] == "ip"] == [(0, len(address), "ip")]
+
+
+def plain_spans(text):
+    """Personal data by plain patterns, each match judged by itself."""
+    kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for kind, pattern in kinds.items():
+        for m in re.finditer(pattern, text):
+            digits = [int(c) for c in m[0] if c.isdigit()]
+            doubled = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            if {"email": True, "ip": all(int(p) < 256 for p in m[0].split(".")[:4]) if kind == "ip" else True,
+                "card": 12 <= len(digits) <= 19 and doubled % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]:
+                yield m.start(), m.end(), kind
+
+
+def test_personal_data_equals_plain_patterns():
+    # Random strings of the characters that addresses and numbers are made of.
+    draw = random.Random(8)
+    pieces = ["0", "1", "4", "25", "99", ".", ".", "-", " ", "+", "(", ")", "@", "a", "B.", "4111 1111 1111 1111", "10.0.0.1", "é", "\n"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(pieces, k=draw.randint(0, 25)))
+        found = {s[:3] for s in personal_data.find_spans(text) if s[2] in personal_data.BASE_KINDS}
+        assert found == set(plain_spans(text)), text
 
 
 @pytest.mark.parametrize("behind", ["", " BIC COBADEFFXXX", " EUR", " 1200 EUR", " GB82 WEST 1234 5698 7654 32"])
