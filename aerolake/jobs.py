@@ -21,6 +21,7 @@ from aerolake.plans import (
     routes,
     sketches,
     spatial,
+    stored,
     tracks,
     traffic,
 )
@@ -208,6 +209,27 @@ def gold_layer_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.gold_readback(spark, t, roots, pipeline.run_pipeline(spark, t, roots))
 
 
+def restate_zone_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze and publish the indicators, then restate those that depend on zones."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, "parquet")
+    pipeline.refresh(spark, t, roots, layers=("bronze", "gold"))
+    return stored.restate_zone_indicators(spark, t, roots)
+
+
+def compact_layer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every snapshot, then merge each day's files in all datasets."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, "parquet")
+    pipeline.run_pipeline(spark, t, roots)
+    return stored.compact_layers(spark, t, roots)
+
+
+def publish_csv_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh every snapshot, then copy all datasets to CSV files and compare them."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, "parquet")
+    pipeline.run_pipeline(spark, t, roots)
+    return stored.publish_csv(spark, t, roots, _lake(spark, data_dir, "csv"))
+
+
 # --- data quality -------------------------------------------------------------------
 
 

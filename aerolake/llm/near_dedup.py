@@ -217,11 +217,10 @@ def near_duplicates(
     )
     firsts = stored(sketches.join(bags.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "bag", "bands"), "firsts")
     members = stored(_with_hubs(firsts.select(F.explode("bands").alias("key"), F.col("doc_id").alias("doc"))), "members")
-    # Few documents share a bucket. Once their ids are written, Spark knows whether it can
-    # send them to the texts, or has to move all shingles to meet them.
+    # The ids of documents that share a bucket grow with the corpus, so they are not broadcast.
     wanted = stored(firsts.select("doc_id", "bag").join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id"), "wanted")
     shingled = source.mapInArrow(_shingled, "doc_id long, bag long, shingles array<int>")
-    shingles = stored(shingled.join(wanted, ["doc_id", "bag"]).dropDuplicates(["doc_id"]).drop("bag"), "shingles")
+    shingles = stored(shingled.join(wanted.hint("merge"), ["doc_id", "bag"]).dropDuplicates(["doc_id"]).drop("bag"), "shingles")
     near = _similar(members.where("doc != hub").select("doc", "hub").distinct(), shingles, similarity)
     links = stored(copies.unionByName(near), "near")
     unsettled = stored(_unsettled(members, links), "unsettled")

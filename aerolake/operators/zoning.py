@@ -40,6 +40,18 @@ def zone_expression(boxes: DataFrame, x: Column, y: Column) -> Column:
     return F.lit(OTHER_ZONE) if expr is None else expr.otherwise(F.lit(OTHER_ZONE))
 
 
+def assign_zone_of_document(df: DataFrame, boxes: DataFrame, document: str = "doc_id", axes: str = "as_coded", out: str = "continent") -> DataFrame:
+    """Like :func:`assign_zone`, by the boxes of the zone document that each row names.
+
+    ``boxes`` holds those of several documents with their ``doc_id``. All are compiled into
+    one expression, so rows of different documents are placed in a single pass."""
+    x, y = _xy("latitude", "longitude", axes)
+    zone = F.lit(OTHER_ZONE)
+    for row in boxes.select("doc_id").distinct().collect():
+        zone = F.when(F.col(document) == row["doc_id"], zone_expression(boxes.where(F.col("doc_id") == row["doc_id"]), x, y)).otherwise(zone)
+    return df.withColumn(out, zone)
+
+
 def assign_zone(
     df: DataFrame,
     boxes: DataFrame,

@@ -28,8 +28,12 @@ def most_active_airline(flights: DataFrame) -> DataFrame:
 def most_active_airline_per_continent(flights: DataFrame, boxes: DataFrame, axes: str = "as_coded") -> DataFrame:
     """Per snapshot and zone of current position, the airline with the most airborne
     rows (ties: smallest code)."""
-    zoned = assign_zone(airborne(flights), boxes, axes=axes)
-    counts = count_by(zoned, ["snapshot_id", "continent", "airline_icao"])
+    return busiest_airline_by_zone(assign_zone(flights, boxes, axes=axes))
+
+
+def busiest_airline_by_zone(zoned: DataFrame) -> DataFrame:
+    """The same for rows that carry their zone as ``continent``."""
+    counts = count_by(airborne(zoned), ["snapshot_id", "continent", "airline_icao"])
     return top_one_per_group(
         counts, ["snapshot_id", "continent"], [-F.col("count"), F.col("airline_icao")], ["airline_icao", "count"]
     )
@@ -46,7 +50,11 @@ def longest_flight(flights: DataFrame) -> DataFrame:
 
 def avg_flight_duration_per_continent(flights: DataFrame, boxes: DataFrame, axes: str = "as_coded") -> DataFrame:
     """Per snapshot and zone, the mean report time over all clean rows."""
-    zoned = assign_zone(flights, boxes, axes=axes)
+    return mean_time_by_zone(assign_zone(flights, boxes, axes=axes))
+
+
+def mean_time_by_zone(zoned: DataFrame) -> DataFrame:
+    """The same for rows that carry their zone as ``continent``."""
     return mean_by(zoned, ["snapshot_id", "continent"], "time", "average_duration")
 
 

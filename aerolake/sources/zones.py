@@ -44,6 +44,19 @@ def latest_zone_boxes(zone_documents: DataFrame) -> DataFrame:
     return read_zone_document(newest).drop("doc_id")
 
 
+def with_document_in_force(rows: DataFrame, zone_documents: DataFrame, at: str) -> DataFrame:
+    """Adds the ``doc_id`` of the document that applied at the time in column ``at``: the one
+    fetched last until then (ties: the greatest id), or else the first ever fetched (ties:
+    the smallest id).
+
+    There is one document for each change of the zones, so all fit into an array that
+    every row searches, and no join is needed."""
+    fetched = zone_documents.select(F.collect_list(F.struct("fetched_ts", "doc_id"))).scalar()
+    until = F.filter("_fetched", lambda document: document["fetched_ts"] <= F.col(at))
+    found = F.coalesce(F.array_max(until), F.array_min("_fetched"))["doc_id"]
+    return rows.withColumn("_fetched", fetched).select(*rows.columns, found.alias("doc_id"))
+
+
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """Boxes of a landed zone document: one JSON object of name to box in a file."""
     doc = spark.read.text(path, wholetext=True).withColumnRenamed("value", "body")
