@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.plans import (
+    breaks,
+    ground,
     history,
     indicators,
     learning,
@@ -22,6 +24,7 @@ from aerolake.plans import (
     sketches,
     spatial,
     stored,
+    thinning,
     tracks,
     traffic,
 )
@@ -338,6 +341,10 @@ def snapshot_flight_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.snapshot_flight_churn(bronze_rows(t), t.manifests)
 
 
+def airline_activity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breaks.airline_activity_breaks(_tables(spark, data_dir).past_flights)
+
+
 # --- traffic ------------------------------------------------------------------------
 
 
@@ -394,6 +401,10 @@ def holding_pattern_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.holding_pattern_candidates(silver_rows(_tables(spark, data_dir)))
 
 
+def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return thinning.simplified_tracks(silver_rows(_tables(spark, data_dir)))
+
+
 # --- sketches and the route network ---------------------------------------------------
 
 
@@ -426,6 +437,11 @@ def min_hops_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.min_hops_from_hub(network.route_edges(clean), clean)
 
 
+def shortest_routes_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return network.shortest_routes(network.route_lengths(silver_rows(t), t.airports))
+
+
 # --- distances ------------------------------------------------------------------------
 
 
@@ -439,6 +455,11 @@ def airport_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.airport_movements(silver_rows(t), t.airports)
 
 
+def airport_ground_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return ground.airport_ground_occupancy(silver_rows(t), t.airports)
+
+
 def proximity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.proximity_conflicts(silver_rows(_tables(spark, data_dir)))
 

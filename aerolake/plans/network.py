@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from aerolake.functions.geo import haversine_km
 from aerolake.session import shared_dir
 
 
@@ -115,6 +116,47 @@ def connected_components(edges: DataFrame, check_every: int = 4) -> DataFrame:
     return labels.join(sizes, "label").select(F.col("node").alias("iata"), F.col("label").alias("component"), "size")
 
 
+def route_lengths(clean: DataFrame, airports: DataFrame) -> DataFrame:
+    """Great-circle length of every flown leg between two different known airports."""
+    legs = clean.select(F.col("origin_airport_iata").alias("src"), F.col("destination_airport_iata").alias("dst")).distinct()
+    known = airports.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+    def place(end: str) -> DataFrame:
+        return known.select(F.col("iata").alias(end), F.col("latitude").alias(f"{end}_lat"), F.col("longitude").alias(f"{end}_lon"))
+
+    return legs.where("src != dst").join(place("src"), "src").join(place("dst"), "dst").select(
+        "src", "dst", haversine_km("src_lat", "src_lon", "dst_lat", "dst_lon").alias("km")
+    )
+
+
+def shortest_routes(legs: DataFrame) -> DataFrame:
+    """The shortest connection between any two airports, with the stops on the way.
+
+    ``legs`` holds ``src``, ``dst`` and ``km``. A direct leg is never longer than a detour, so
+    only pairs without one are searched. Each round makes the connections that became
+    shorter in the last one longer by a leg, until none improves; most pairs need few legs.
+    Size is bounded by pairs of airports, whatever the number of flights."""
+    shared_dir(legs.sparkSession)
+    legs = legs.checkpoint()
+    found = legs.select("src", "dst", "km", F.array().cast("array<string>").alias("stops"))
+    direct = legs.select("src", "dst")
+    onward = legs.select(F.col("src").alias("dst"), F.col("dst").alias("next"), F.col("km").alias("more"))
+    latest = found
+    while True:
+        longer = latest.join(onward, "dst").where("src != next").select(
+            "src", F.col("next").alias("dst"), F.struct((F.col("km") + F.col("more")).alias("km"), F.array_append("stops", F.col("dst")).alias("stops")).alias("way")
+        )
+        best = longer.groupBy("src", "dst").agg(F.min("way").alias("way")).join(direct, ["src", "dst"], "left_anti")
+        before = found.select("src", "dst", F.col("km").alias("known_km"))
+        # Equal lengths that were summed in another order are no improvement.
+        shorter = F.col("known_km").isNull() | (F.col("way.km") < F.col("known_km") * (1 - 1e-12))
+        latest = best.join(before, ["src", "dst"], "left").where(shorter).select("src", "dst", "way.*").checkpoint()
+        if latest.isEmpty():
+            break
+        found = found.join(latest, ["src", "dst"], "left_anti").unionByName(latest).checkpoint()
+    return found.select(F.col("src").alias("origin_iata"), F.col("dst").alias("destination_iata"), F.col("km").alias("distance_km"), "stops")
+
+
 def busiest_departure_node(edges: DataFrame, clean: DataFrame):
     """Column holding the code with the most distinct departing flights (ties:
     smallest code), as a scalar subquery."""

@@ -7,7 +7,8 @@ written as an empty, typed dataset, which also clears an earlier attempt.
 
 Parquet is the default format. CSV is available for consumers that need text; it
 is written and read with options that keep blanks, empty strings, nulls and NaN
-exact (no trimming, an explicit null marker, multi-line records).
+exact (no trimming, an explicit null marker, multi-line records). A text that reads like
+the null marker gets one more backslash in front, which reading takes off again.
 """
 
 from __future__ import annotations
@@ -44,11 +45,22 @@ def run_path(root: str, dataset: str, tech_year: str, tech_month: str, tech_day:
     )
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(name)).alias(name) if kind == "string" else name for name, kind in df.dtypes])
+
+
+def as_csv(df: DataFrame) -> DataFrame:
+    """Texts as they are written to CSV."""
+    return _texts(df, lambda text: F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text))
+
+
+def from_csv(df: DataFrame) -> DataFrame:
+    """Texts as they were before :func:`as_csv`."""
+    return _texts(df, lambda text: F.when(text.rlike(r"\A\\{2,}N\z"), F.substring(text, F.lit(2), F.length(text))).otherwise(text))
+
+
 def _writer(df: DataFrame, fmt: str):
-    w = df.write.format(fmt)
-    if fmt == "csv":
-        w = w.options(**CSV_OPTIONS)
-    return w
+    return as_csv(df).write.format(fmt).options(**CSV_OPTIONS) if fmt == "csv" else df.write.format(fmt)
 
 
 def write_runs(df: DataFrame, root: str, dataset: str, fmt: str = "parquet") -> None:
@@ -137,6 +149,8 @@ def read_runs(
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
     rows = reader.load([f"{base}/tech_year={year}/tech_month={month}/tech_day={day}" for year, month, day, _, _ in scope])
+    if fmt == "csv":
+        rows = from_csv(rows)
     return (
         rows.where(F.col("snapshot_id").between(min(r[3] for r in scope), max(r[4] for r in scope)))
         .join(runs, ["snapshot_id", "run"], "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from aerolake.plans import indicators, pipeline, stored
 from aerolake.schema import SERVICE_FIELDS, SNAPSHOT_FLIGHT_SCHEMA
 from aerolake.sinks import compaction
-from aerolake.sinks.partitioned import CSV_OPTIONS
+from aerolake.sinks.partitioned import CSV_OPTIONS, as_csv, from_csv
 from aerolake.sources.flights import bronze_rows, silver_rows
 from aerolake.sources.manifests import snapshot_runs
 from aerolake.sources.tables import FlightTables
@@ -126,5 +126,5 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     values = [None, "", " ", " a ", '"', '""', '"a"', ",", "a,b", "\\", "\\N", "\\\\N", 'a\\"b', "a\nb", "a\r\nb", "\r", "\n", "007", "NaN", "N/A", "null", "#x", "é日🙂", "'", "\t", "a\\"]
     rows = [(a, b, float("nan") if i % 3 else None) for i, a in enumerate(values) for b in values]
     table = spark.createDataFrame(rows, "a string, b string, c double")
-    table.write.options(**CSV_OPTIONS).csv(str(tmp_path / "text"))
-    assert rows_of(spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(str(tmp_path / "text"))) == rows_of(table)
+    as_csv(table).write.options(**CSV_OPTIONS).csv(str(tmp_path / "text"))
+    assert rows_of(from_csv(spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(str(tmp_path / "text")))) == rows_of(table)
