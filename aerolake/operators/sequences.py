@@ -63,9 +63,9 @@ def fill_forward(df: DataFrame, key: str, order: Sequence[str], value: str, part
     """``df`` plus ``filled_<value>``: the last non-null ``value`` among rows with the
     same ``key`` at or before each row in ``order``. Split like :func:`with_previous`:
     a window fills within each (range partition, key) slice, and the first key of a
-    partition takes the last non-null value of that key from earlier partitions, found
-    by joining the partitions' first keys (one row per partition, broadcast) with the
-    per-slice last values."""
+    partition takes the last non-null value of that key from earlier partitions. A key
+    that goes on in a later partition is the last one of those before, so one value per
+    partition is carried along, however many of them a key fills."""
     spark = df.sparkSession
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     sort_cols = [key, *order]
@@ -75,18 +75,17 @@ def fill_forward(df: DataFrame, key: str, order: Sequence[str], value: str, part
     upto = Window.partitionBy("_part", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.last(value, ignorenulls=True).over(upto).alias("_local"))
 
-    # Last non-null value of every (partition, key) slice (null if it has none).
-    slices = ranged.groupBy("_part", key).agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_last_value")
+    ends = ranged.groupBy("_part").agg(
+        F.min(F.struct(*sort_cols))[key].alias("_first_key"), F.max(F.struct(*sort_cols))[key].alias("_last_key")
     )
-    # Only a partition's first key can continue from earlier partitions: one row each.
-    firsts = ranged.groupBy("_part").agg(F.min(F.struct(*sort_cols))[key].alias("_first_key"))
-    p, q = F.broadcast(firsts).alias("p"), slices.alias("q")
+    valued = ranged.where(F.col(value).isNotNull()).groupBy("_part", key).agg(F.max_by(value, F.struct(*order)).alias("_value"))
+    last = valued.select(F.col("_part").alias("_of"), F.struct(F.col(key).alias("key"), F.col("_value").alias("value")).alias("_tail"))
+    tails = F.broadcast(ends).join(last, (F.col("_of") == F.col("_part")) & (F.col("_tail.key") == F.col("_last_key")), "left")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        p.join(q, (F.col(f"q.{key}") == F.col("p._first_key")) & (F.col("q._part") < F.col("p._part"))
-               & F.col("q._last_value").isNotNull())
-        .groupBy(F.col("p._part").alias("_part"), F.col("p._first_key").alias(key))
-        .agg(F.max_by(F.col("q._last_value"), F.col("q._part")).alias("_carry"))
+        tails.select("_part", "_first_key", F.last("_tail", ignorenulls=True).over(earlier).alias("_before"))
+        .where(F.col("_before.key") == F.col("_first_key"))
+        .select("_part", F.col("_first_key").alias(key), F.col("_before.value").alias("_carry"))
     )
     joined = local.join(F.broadcast(carried), ["_part", key], "left")
     return joined.select(*df.columns, F.coalesce(F.col("_local"), F.col("_carry")).alias(f"filled_{value}"))

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import in_valid_range
+from aerolake.functions.geo import bearing_deg, in_valid_range
 from aerolake.operators.cleaning import airborne, is_sentinel
 from aerolake.operators.relational import top_one_per_group
 from aerolake.plans.traffic import flight_phase
@@ -140,8 +140,12 @@ WHERE abs(z) > 4
 # --- imputation -------------------------------------------------------------------------
 
 # Evidence for a report's aircraft model, most specific first: the same flight in
-# other snapshots, the same tail number, the same transponder, the same call sign.
+# other snapshots, the same tail number, the same transponder, the same call sign; then
+# what the airline flies at that speed and altitude, and what anyone does.
 IMPUTATION_KEYS = ("id", "registration", "icao_24bit", "callsign")
+PROFILES = {"airline_profile": ("airline_icao", "speed_band", "altitude_band"), "profile": ("speed_band", "altitude_band")}
+#: Knots and feet that count as one speed and one altitude.
+SPEED_BAND, ALTITUDE_BAND = 50, 5000
 
 
 def _mode(history: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -150,32 +154,53 @@ def _mode(history: DataFrame, keys: list[str], value: str) -> DataFrame:
     return top_one_per_group(counts, keys, [-F.col("n"), F.col(value)], [value, "n"])
 
 
-def aircraft_code_model(history: DataFrame, aircraft_types: DataFrame) -> dict[str, DataFrame]:
+def _overall_mode(history: DataFrame, value: str) -> Column:
+    """The most frequent value of all (ties: smallest value), as a scalar subquery."""
+    counts = history.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.min_by(value, F.struct(-F.col("n"), F.col(value)))).scalar()
+
+
+def _with_bands(reports: DataFrame) -> DataFrame:
+    return reports.withColumns({
+        "speed_band": F.floor(F.col("ground_speed") / SPEED_BAND), "altitude_band": F.floor(F.col("altitude") / ALTITUDE_BAND)
+    })
+
+
+def aircraft_code_model(history: DataFrame, aircraft_types: DataFrame) -> dict[str, DataFrame | Column]:
     """Lookup tables learned from clean reports of known models: the usual model per
-    flight id, registration, transponder and call sign, and overall."""
-    known = history.join(aircraft_types.select("aircraft_code"), "aircraft_code", "left_semi")
-    model = {k: _mode(known, [k], "aircraft_code") for k in IMPUTATION_KEYS}
-    model["overall"] = _mode(known.withColumn("_all", F.lit(1)), ["_all"], "aircraft_code")
-    return model
+    flight id, registration, transponder, call sign and profile, and overall."""
+    known = _with_bands(history.join(aircraft_types.select("aircraft_code"), "aircraft_code", "left_semi"))
+    tables = {k: _mode(known, [k], "aircraft_code") for k in IMPUTATION_KEYS}
+    tables |= {name: _mode(known, list(keys), "aircraft_code") for name, keys in PROFILES.items()}
+    return tables | {"overall": _overall_mode(known, "aircraft_code")}
 
 
-def impute_aircraft_codes(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+def impute_aircraft_codes(targets: DataFrame, model: dict[str, DataFrame | Column]) -> DataFrame:
     """Add ``imputed_code`` from the most specific lookup that knows the row and
-    ``method`` naming it. Each lookup is one row per key, joined by that key."""
-    t = targets.withColumn("_all", F.lit(1))
-    steps = [(k, k) for k in IMPUTATION_KEYS] + [("overall", "_all")]
-    for name, key in steps:
-        t = t.join(model[name].select(key, F.col("aircraft_code").alias(f"_by_{name}")), key, "left")
-    code = F.coalesce(*[F.col(f"_by_{n}") for n, _ in steps])
-    method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n, _ in steps])
-    return t.withColumn("imputed_code", code).withColumn("method", method).drop("_all", *[f"_by_{n}" for n, _ in steps])
+    ``method`` naming it. Each lookup is one row per key, joined by that key.
+
+    Many rows lack a key. They can't match, so they are dealt to all tasks by a value of
+    their own instead of meeting in one."""
+    t = _with_bands(targets)
+    own = F.concat(F.lit("\x00"), F.xxhash64("snapshot_id", "time", "latitude", "longitude").cast("string"))
+    for name in IMPUTATION_KEYS:
+        lookup = model[name].select(F.col(name).alias("_key"), F.col("aircraft_code").alias(f"_by_{name}"))
+        key = F.when(F.col(name).isNull() | is_sentinel(F.col(name)), own).otherwise(F.col(name))
+        t = t.join(lookup, key == F.col("_key"), "left").drop("_key")
+    for name, keys in PROFILES.items():
+        t = t.join(model[name].select(*keys, F.col("aircraft_code").alias(f"_by_{name}")), list(keys), "left")
+    t = t.withColumn("_by_overall", model["overall"])
+    steps = [*IMPUTATION_KEYS, *PROFILES, "overall"]
+    code = F.coalesce(*[F.col(f"_by_{n}") for n in steps])
+    method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n in steps])
+    return t.withColumn("imputed_code", code).withColumn("method", method).drop("speed_band", "altitude_band", *[f"_by_{n}" for n in steps])
 
 
 def aircraft_code_imputation(raw: DataFrame, clean: DataFrame, aircraft_types: DataFrame) -> DataFrame:
     """Raw reports whose aircraft code is missing (null or a sentinel), with the
     imputed code and the evidence used."""
     missing = raw.where(F.col("aircraft_code").isNull() | is_sentinel(F.col("aircraft_code"))).select(
-        "snapshot_id", "time", *IMPUTATION_KEYS, "airline_icao"
+        "snapshot_id", "time", *IMPUTATION_KEYS, "airline_icao", "ground_speed", "altitude", "latitude", "longitude"
     )
     return impute_aircraft_codes(missing, aircraft_code_model(clean, aircraft_types)).select(
         "snapshot_id", "id", "time", "registration", "airline_icao", "imputed_code", "method"
@@ -185,31 +210,53 @@ def aircraft_code_imputation(raw: DataFrame, clean: DataFrame, aircraft_types: D
 # --- destination prediction -------------------------------------------------------------
 
 
+# Past flights that tell where one goes, most specific first.
 DESTINATION_EVIDENCE = {
     "number": ["airline_icao", "number", "origin_airport_iata"],
     "airline_origin": ["airline_icao", "origin_airport_iata"],
     "origin": ["origin_airport_iata"],
 }
+#: Degrees off the course to a destination at which it counts half, once a flight is in the air.
+HALF_OFF_DEG = 20.0
 
 
-def destination_model(history: DataFrame, airports: DataFrame) -> dict[str, DataFrame]:
-    """Usual destination (a known airport) per flight number and origin, per airline and
-    origin, per origin, and overall, learned from one row per flown flight."""
-    known = history.join(
-        airports.select(F.col("iata").alias("destination_airport_iata")), "destination_airport_iata", "left_semi"
-    )
-    model = {name: _mode(known, keys, "destination_airport_iata") for name, keys in DESTINATION_EVIDENCE.items()}
-    counts = known.groupBy("destination_airport_iata").agg(F.count(F.lit(1)).alias("n"))
-    order = F.struct(-F.col("n"), F.col("destination_airport_iata"))
-    return model | {"overall": counts.agg(F.min_by("destination_airport_iata", order).alias("destination_airport_iata"))}
+def destination_model(history: DataFrame, airports: DataFrame) -> dict[str, DataFrame | Column]:
+    """Destinations (known airports) per flight number and origin, per airline and origin,
+    and per origin, with the number of flights to each, and the usual one overall. Learned
+    from one row per flown flight; an entry holds at most one element per airport."""
+    places = airports.select(F.col("iata").alias("destination_airport_iata"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    known = history.join(places.select("destination_airport_iata"), "destination_airport_iata", "left_semi")
+
+    def choices(keys: list[str]) -> DataFrame:
+        counts = known.groupBy(*keys, "destination_airport_iata").agg(F.count(F.lit(1)).alias("n")).join(places, "destination_airport_iata")
+        return counts.groupBy(*keys).agg(F.collect_list(F.struct(F.col("destination_airport_iata").alias("iata"), "n", "lat", "lon")).alias("choices"))
+
+    tables = {name: choices(keys) for name, keys in DESTINATION_EVIDENCE.items()}
+    return tables | {"overall": _overall_mode(known, "destination_airport_iata")}
+
+
+def _likeliest(choices: str, by_course: bool) -> Column:
+    """The destination with the most past flights (ties: smallest code). ``by_course`` counts
+    those less that lie off the course of a flight in the air."""
+
+    def weight(place: Column) -> Column:
+        off = F.abs(F.pmod(bearing_deg("latitude", "longitude", place["lat"], place["lon"]) - F.col("heading") + 180, F.lit(360.0)) - 180)
+        ahead = F.when(F.col("on_ground") == 0, 1 / (1 + F.pow(off / HALF_OFF_DEG, 2)))
+        return place["n"] * (F.coalesce(ahead, F.lit(1.0)) if by_course else F.lit(1.0))
+
+    return F.array_min(F.transform(choices, lambda place: F.struct((-weight(place)).alias("w"), place["iata"].alias("iata"))))["iata"]
+
 
+def predict_destinations(targets: DataFrame, model: dict[str, DataFrame | Column]) -> DataFrame:
+    """Adds ``predicted_destination`` by the most specific evidence there is, and ``method``.
 
-def predict_destinations(targets: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
-    """Adds ``predicted_destination`` by the most specific evidence there is, and ``method``."""
+    ``targets`` are reports. A flight number hardly changes its destination; where only the
+    airline or the origin is known, position and heading help to decide."""
     t = targets
     for name, keys in DESTINATION_EVIDENCE.items():
-        t = t.join(model[name].select(*keys, F.col("destination_airport_iata").alias(f"_by_{name}")), keys, "left")
-    t = t.withColumn("_by_overall", model["overall"].scalar())
+        choices = model[name].withColumnRenamed("choices", "_choices")
+        t = t.join(choices, keys, "left").withColumn(f"_by_{name}", _likeliest("_choices", name != "number")).drop("_choices")
+    t = t.withColumn("_by_overall", model["overall"])
     steps = [*DESTINATION_EVIDENCE, "overall"]
     method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n in steps])
     pred = F.coalesce(*[F.col(f"_by_{n}") for n in steps])
@@ -220,13 +267,14 @@ def first_reports(clean: DataFrame) -> DataFrame:
     """Each flight's earliest report: the partial track known when it first appears."""
     return top_one_per_group(
         clean, ["id"], [F.col("time"), F.col("snapshot_id")],
-        ["airline_icao", "number", "origin_airport_iata", "destination_airport_iata"],
+        ["airline_icao", "number", "origin_airport_iata", "destination_airport_iata", "latitude", "longitude", "heading", "on_ground"],
     )
 
 
 def destination_prediction(clean: DataFrame, past_flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Predict the destination of every flight when it is first seen, from where its
-    flight number, its airline or others from its origin went in the weeks before."""
+    flight number, its airline or others from its origin went in the weeks before, and
+    from the course it is on."""
     flown = past_flights.where(F.col("destination_airport_iata").isNotNull())
     return predict_destinations(first_reports(clean), destination_model(flown, airports)).select(
         "id", "airline_icao", F.col("origin_airport_iata").alias("origin"), "predicted_destination", "method",

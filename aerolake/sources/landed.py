@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolake.schema import DOUBLE_FIELDS, FLIGHT_SCHEMA, SERVICE_FIELDS, STRING_FIELDS
+from aerolake.sinks.interim import settled
 from aerolake.sql import with_views
 
 REJECT_REASONS = ("empty", "not_json", "not_object")
@@ -114,7 +115,7 @@ def ingest_with_quarantine(landed_lines: DataFrame, quarantine_dir: str) -> tupl
     partitioned by snapshot (``<quarantine_dir>/lines``, each snapshot's partition
     replaced on rerun, and emptied once all its lines are readable). Writes the parsed and rejected counts per snapshot to
     ``<quarantine_dir>/counts`` and returns (good records, counts read back)."""
-    classified = classify_lines(landed_lines)
+    classified = settled(classify_lines(landed_lines), "classified-lines")
     (
         classified.where(F.col("reason").isNotNull())
         .select("snapshot_id", "line_no", "line", "reason")

@@ -64,20 +64,35 @@ def test_imputation_held_out_accuracy(spark, scale):
     assert accuracy > max(0.5, 2 * baseline)
 
 
-def test_destination_model_learns_repeated_routes(spark):
-    # Made-up first reports: airline A always flies X -> Y, airline B flies X -> Z.
-    rows = [(f"{i:07x}{d}", a, a + "1", "X", dst) for i in range(40) for d, a, dst in (("1", "A", "Y"), ("2", "B", "Z"))]
-    targets = [("t0", "A", "A2", "X", "Y"), ("t1", "B", "B1", "X", "Z"), ("t2", "C", "C1", "X", None), ("t3", "C", "C1", "Q", None)]
-    schema = "id string, airline_icao string, number string, origin_airport_iata string, destination_airport_iata string"
-    history = spark.createDataFrame(rows, schema)
-    airports = spark.createDataFrame([("Y",), ("Z",)], "iata string")
-    model = learning.destination_model(history, airports)
-    got = {r["id"]: (r["predicted_destination"], r["method"])
-           for r in learning.predict_destinations(spark.createDataFrame(targets, schema), model).collect()}
-    assert got["t0"] == ("Y", "airline_origin")
-    assert got["t1"] == ("Z", "number")
-    assert got["t2"] == ("Y", "origin")
-    assert got["t3"] == ("Y", "overall")
+def test_imputation_uses_speed_altitude_and_airline(spark):
+    # Made-up reports: slow and low means AT7; fast and high A320 at airline A, B738 at airline B.
+    schema = "snapshot_id long, time long, id string, registration string, icao_24bit string, callsign string, airline_icao string, ground_speed long, altitude long, latitude double, longitude double, aircraft_code string"
+    kinds = [("A", 450, 36000, "A320"), ("B", 450, 36000, "B738"), ("B", 450, 36000, "B738"), ("C", 260, 17000, "AT7")]
+    rows = [(1, i, f"f{i}", f"r{i}", f"t{i}", f"c{i}", a, speed, up, 1.0, 2.0, code) for i, (a, speed, up, code) in enumerate(kinds * 5)]
+    types = spark.createDataFrame([("A320",), ("B738",), ("AT7",)], "aircraft_code string")
+    targets = [(2, 0, None, "N/A", "", None, *want[:3], 1.0, 2.0, None) for want in (*kinds, ("D", 455, 36500), ("D", 255, 16000), ("D", None, None))]
+    got = learning.impute_aircraft_codes(
+        spark.createDataFrame(targets, schema), learning.aircraft_code_model(spark.createDataFrame(rows, schema), types)
+    ).select("airline_icao", "ground_speed", "imputed_code", "method").distinct().collect()
+    assert {tuple(r) for r in got} == {
+        ("A", 450, "A320", "airline_profile"), ("B", 450, "B738", "airline_profile"), ("C", 260, "AT7", "airline_profile"),
+        ("D", 455, "B738", "profile"), ("D", 255, "AT7", "profile"), ("D", None, "B738", "overall"),
+    }
+
+
+def test_destinations_follow_routes_and_course(spark):
+    # Made-up flights from X at (0, 0): airline A mostly flies east to Y, sometimes north to N; B flies to Z.
+    rows = [(a, a + "1", "X", dst) for a, dst, n in (("A", "Y", 5), ("A", "N", 3), ("B", "Z", 4)) for _ in range(n)]
+    history = spark.createDataFrame(rows, "airline_icao string, number string, origin_airport_iata string, destination_airport_iata string")
+    airports = spark.createDataFrame([("Y", 0.0, 30.0), ("N", 40.0, 0.0), ("Z", -30.0, 0.0), ("?", None, None)], "iata string, latitude double, longitude double")
+    targets = [("east", "A", "A2", "X", 90, 0), ("north", "A", "A2", "X", 5, 0), ("taxiing", "A", "A2", "X", 5, 1),
+               ("number", "B", "B1", "X", 90, 0), ("other", "C", "C1", "X", 178, 0), ("unknown", "C", "C1", "Q", 5, 0)]
+    reports = spark.createDataFrame([(*t, 0.0, 0.0) for t in targets], "id string, airline_icao string, number string, origin_airport_iata string, heading long, on_ground long, latitude double, longitude double")
+    found = learning.predict_destinations(reports, learning.destination_model(history, airports)).collect()
+    assert {r["id"]: (r["predicted_destination"], r["method"]) for r in found} == {
+        "east": ("Y", "airline_origin"), "north": ("N", "airline_origin"), "taxiing": ("Y", "airline_origin"),
+        "number": ("Z", "number"), "other": ("Z", "origin"), "unknown": ("Y", "overall"),
+    }
 
 
 def test_destinations_of_all_flights_beat_the_usual_one(spark):

@@ -219,18 +219,24 @@ def test_publish_gold_layer_reports_six_datasets_per_snapshot(spark):
             assert r["row_count"] == expected.get(r["snapshot_id"], 0)
 
 
-def test_a_position_merge_that_stopped_halfway_can_be_repeated(spark, tmp_path):
-    from aerolake.streaming.positions import compact_positions, read_positions, reduce_positions, upsert_positions
+def test_position_merges_and_rewrites_that_stop_halfway(spark, tmp_path, monkeypatch):
+    from aerolake.streaming import positions
 
     clean = silver_rows(FlightTables(spark, data_dir("sf0.001")))
-    folder = str(tmp_path / "positions")
-    upsert_positions(spark, clean.where("time % 2 = 0"), folder)
-    reduce_positions(clean).where("id < '8'").write.mode("append").parquet(folder)
-    upsert_positions(spark, clean, folder)
-    want = multiset(reduce_positions(clean), ["id", "snapshot_id", "time", "first_time"])
-    assert multiset(read_positions(spark, folder), ["id", "snapshot_id", "time", "first_time"]) == want
-    compact_positions(spark, folder, str(tmp_path / "compact"))
-    assert multiset(read_positions(spark, str(tmp_path / "compact")), ["id", "snapshot_id", "time", "first_time"]) == want
+    folder, cols = str(tmp_path / "positions"), ["id", "snapshot_id", "time", "first_time"]
+    half = clean.where("time % 2 = 0")
+    positions.upsert_positions(spark, half, folder)
+    # A merge that stopped: its rows are there, but not entered.
+    positions.reduce_positions(clean).where("id < '8'").write.parquet(f"{folder}/stopped")
+    assert multiset(positions.read_positions(spark, folder), cols) == multiset(positions.reduce_positions(half), cols)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(positions, "_enter", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            positions.rewrite_positions(spark, folder)
+    for _ in range(3):
+        positions.upsert_positions(spark, clean, folder, rewrite_after=2)
+    assert len(positions._parts(spark, folder)[1]) <= 2
+    assert multiset(positions.read_positions(spark, folder), cols) == multiset(positions.reduce_positions(clean), cols)
 
 
 def test_snapshots_with_one_stamp_do_not_overwrite_each_other(spark, odd_tables, tmp_path):
