@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.llm.storage import stored
 from aerolake.llm.words import text_slices
 from aerolake.operators.relational import top_n_per_group
 
@@ -114,14 +115,17 @@ def cut_windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def train_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork | None:
     """Learns from up to ``SAMPLE_TEXTS`` whole texts per language, chosen by a hash of their id.
 
-    Each task leaves out what exceeds that number before any text moves, and only the
+    The hashes alone tell which texts are in the sample, so no others move, and only the
     sample reaches the driver. Rows without text or language are skipped; without any,
     returns None."""
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
     draw = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit("language"))
     drawn = usable.select(F.col(lang_col).alias("lang"), draw.alias("draw"), F.col(text_col).alias("text"))
     samples = defaultdict(list)
-    for row in top_n_per_group(drawn, ["lang"], [F.col("draw"), F.col("text")], SAMPLE_TEXTS).orderBy("lang", "draw", "text").collect():
+    lowest = top_n_per_group(drawn.select("lang", "draw"), ["lang"], [F.col("draw")], SAMPLE_TEXTS)
+    limits = stored(lowest.groupBy("lang").agg(F.max("draw").alias("last")), "sample-limits")
+    sampled = drawn.join(limits, "lang").where("draw <= last").drop("last")
+    for row in top_n_per_group(sampled, ["lang"], [F.col("draw"), F.col("text")], SAMPLE_TEXTS).orderBy("lang", "draw", "text").collect():
         samples[row["lang"]].append(row["text"])
     languages = list(samples)
     windows, labels = [], []
