@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
 #: Fragments kept for reuse by each process, about 200 bytes each, and the length in
-#: characters up to which they are.
-KEPT_FRAGMENTS, KEPT_LENGTH = 150_000, 24
+#: characters up to which they are. As many from before are kept until these are complete.
+KEPT_FRAGMENTS, KEPT_LENGTH = 75_000, 24
 #: Bytes of token ids after which a block of rows is handed to Spark.
 BLOCK_BYTES = 4 << 20
 
@@ -35,21 +35,30 @@ _SPACES_IN_A_ROW = re.compile(rf"{_SPACE}{{2}}")
 
 
 class _Fragments(dict):
-    """Ids of fragments that start with a given blank, encoded when first asked for."""
+    """Ids of fragments that start with a given blank, encoded when first asked for.
+
+    Once there are enough, a new collection starts, and takes over from the last one what
+    is asked for again. So rare fragments go and frequent ones stay."""
 
     def __init__(self, bpe: FragmentEncoder, blank: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.bpe, self.blank, self.mark = bpe, blank, bpe.written(blank + "x")[:-1]
 
     def __missing__(self, word: str) -> bytes:
         stem = word[:-1]
-        if plain(word):
+        if word in self.older:
+            ids = self.older[word]
+        elif plain(word):
             ids = self.bpe.word(self.mark + self.bpe.written(word))
         elif word[-1:] in self.bpe.stops and plain(stem):
             ids = self[stem] + self.bpe.stops[word[-1]]
         else:
             ids = self.bpe.fragment(self.blank + word)
-        if len(word) <= KEPT_LENGTH and len(self) < KEPT_FRAGMENTS:
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= self.bpe.kept:
+                self.older = dict(self)
+                self.clear()
             self[word] = ids
         return ids
 
@@ -63,9 +72,11 @@ class FragmentEncoder:
     """Encodes like ``Tokenizer.encode(text, add_special_tokens=False).ids``.
 
     Made for BPE tokenizers whose words never hold white space but at their start.
-    With ``plain_specials`` the strings of special tokens in a text are ordinary text."""
+    With ``plain_specials`` the strings of special tokens in a text are ordinary text.
+    ``kept`` fragments are remembered; more of them take memory and save time."""
 
-    def __init__(self, path: str, plain_specials: bool = False):
+    def __init__(self, path: str, plain_specials: bool = False, kept: int = KEPT_FRAGMENTS):
+        self.kept = kept
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -140,9 +151,9 @@ class FragmentEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, plain_specials: bool = False) -> FragmentEncoder:
+def encoder(path: str, plain_specials: bool = False, kept: int = KEPT_FRAGMENTS) -> FragmentEncoder:
     """The encoder of a vocabulary file, made once per Python process."""
-    return FragmentEncoder(path, plain_specials)
+    return FragmentEncoder(path, plain_specials, kept)
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.sql.window import Window
 
 from aerolake.llm.bpe import encoder
 
+#: Writing holds one text at a time, which leaves memory for remembering more fragments.
+KEPT_FRAGMENTS = 500_000
 _OUT_BYTES = 8 << 20
 #: Stands for a missing document id in the index.
 _NO_ID = -(1 << 63)
@@ -63,7 +65,7 @@ def write_token_files(
         source = source.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def write(batches):
-        bpe = encoder(tokenizer_path, plain_specials)
+        bpe = encoder(tokenizer_path, plain_specials, KEPT_FRAGMENTS)
         kind = "<u2" if bpe.vocab_size <= 1 << 16 else "<u4"
         end = np.array([end_id], "<u4").tobytes()
         store, root = open_folder(folder)
