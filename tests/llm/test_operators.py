@@ -245,14 +245,60 @@ def test_tool_chats(spark):
             ("c", 3, "assistant", None, "p", "q", "none", "{}"), ("c", 3, "assistant", None, "q", "p", "add", "[1]"), ("c", 4, "tool", "?", "z", None, None, None)]
     tools = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "integer", True)], "tool string, parameter string, type string, required boolean")
     got = tool_chats.format_tool_chats(spark.createDataFrame(rows, schema), tools).collect()
-    found = {(r["role"], r["call_id"]): (r["step"], r["problems"]) for r in got}
-    assert len(got) == 8
-    assert found[("assistant", "a")] == (0, ["missing y", "wrong type x"]) and found[("tool", "a")] == (1, [])
-    assert found[("assistant", "b")] == (2, []) and found[("tool", "b")] == (3, [])
+    found = {(r["role"], r["call_id"]): (r["depth"], r["problems"]) for r in got}
+    assert len(got) == len({r["step"] for r in got}) == 8
+    assert [(r["role"], r["call_id"]) for r in sorted(got, key=lambda r: r["step"])][:5] == [
+        ("user", None), ("assistant", "a"), ("tool", "a"), ("assistant", "b"), ("tool", "b")]
+    assert found[("assistant", "a")] == (0, ["missing y", "wrong type x"]) and found[("tool", "a")] == (0, [])
+    assert found[("assistant", "b")] == (1, []) and found[("tool", "b")] == (1, [])
     assert found[("assistant", "p")] == (None, ["unknown tool", "no result", "builds on itself"])
     assert found[("assistant", "q")][1][0] == "arguments are no JSON object" and found[("tool", "z")][1] == ["no call"]
 
 
+def chain_length(parents, call, seen=()):
+    """Calls in the longest chain above one call, or None if it runs in a circle."""
+    if call in seen:
+        return None
+    above = [chain_length(parents, p, (*seen, call)) for p in parents[call] if p in parents]
+    return None if None in above else max((1 + n for n in above), default=0)
+
+
+def test_calls_follow_all_their_parents(spark):
+    """Random made-up calls, logged once per parent and in any turn, against a plain search."""
+    draw = random.Random(5)
+    schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string, depth string"
+    rows, parents = [], {}
+    for conv in "abcdefgh":
+        own = parents[conv] = {str(i): {str(draw.randrange(i + (draw.random() < 0.02) * 9)) for _ in range(draw.randint(1, 3))} if i else set() for i in range(14)}
+        for call, above in own.items():
+            turn = draw.randrange(9)
+            rows += [(conv, turn, "assistant", None, call, p, "now", "{}", "extra") for p in above or [None]]
+            rows += [(conv, draw.randrange(9), "tool", "ok", call, None, None, None, "extra"), (conv, turn, "user", "go " + call, None, None, None, None, "extra")]
+    tools = spark.createDataFrame([("now", None, None, None)], "tool string, parameter string, type string, required boolean")
+    got = tool_chats.format_tool_chats(spark.createDataFrame(rows, schema), tools).collect()
+    assert len(got) == len({r["step"] for r in got}) == len(set(rows))
+    circles = 0
+    for conv, own in parents.items():
+        mine = sorted((r for r in got if r["conv_id"] == conv), key=lambda r: r["step"])
+        assert [r["turn"] for r in mine] == sorted(r["turn"] for r in mine)
+        calls, results = ({r["call_id"]: at for at, r in enumerate(mine) if r["role"] == role} for role in ("assistant", "tool"))
+        for row in mine:
+            if row["role"] == "assistant":
+                assert row["depth"] == chain_length(own, row["call_id"])
+        for call, above in own.items():
+            if chain_length(own, call) is None:
+                circles += 1
+            else:
+                assert results[call] > calls[call] > max([results[p] for p in above if p in own], default=-1)
+    assert 0 < circles < 60
+
+
+def test_no_tool_chats(spark):
+    schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string"
+    tools = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
+    assert tool_chats.format_tool_chats(spark.createDataFrame([], schema), tools).count() == 0
+
+
 def test_calls_without_a_conversation_stay(spark):
     # A made-up call and its result whose conversation is not known.
     schema = "conv_id string, turn long, role string, text string, call_id string, parent_id string, tool string, arguments string"
