@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import (
     breaks,
+    drift,
     ground,
     history,
     indicators,
     learning,
     network,
     pipeline,
+    punctuality,
     quality,
     recovery,
     routes,
@@ -514,3 +516,13 @@ def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifests.feed_latency_percentiles(_tables(spark, data_dir).manifests)
+
+
+def airline_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return punctuality.airline_punctuality(t.past_flights, t.departures, silver_rows(t))
+
+
+def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return drift.landed_schema_drift(t.landed_lines, t.manifests)
