@@ -317,10 +317,51 @@ def test_calls_follow_parents_of_a_later_turn(spark):
     assert [(r["role"], r["call_id"]) for r in got] == [(role, str(i)) for i in range(6) for role in ("assistant", "tool")]
 
 
-def test_pipeline_keeps_one_of_each_text(spark):
-    left = corpus_pipeline.run(spark, data_dir("odd"))
-    documents = spark.read.parquet(f"{data_dir('odd')}/documents.parquet")
-    assert 0 < left.count() <= documents.where(F.col("text").rlike(r"\p{L}")).select(F.lower("text")).distinct().count()
+def plain_pipeline(documents, items):
+    """Ids that the pipeline's rules leave, found by comparing every document with every other."""
+    texts = {i: t for i, t in documents if t and any(c.isalpha() for c in t)}
+    last = {}
+    for i in sorted(texts):
+        last[texts[i].encode().lower()] = i
+    sets = {i: shingles(texts[i]) for i in sorted(last.values())}
+    group = {i: i for i in sets}
+    for a, one in sets.items():
+        for b, other in sets.items():
+            if a < b and group[a] != group[b] and one and len(one & other) >= 0.8 * len(one | other):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    items = [s for s in (shingles(t or "") for t in items) if s]
+    return {i for i in set(group.values()) if not any(len(s & sets[i]) >= 0.8 * len(s) for s in items)}
+
+
+def test_pipeline_leaves_what_its_rules_say(spark):
+    documents = spark.read.parquet(f"{data_dir('odd')}/documents.parquet").select("doc_id", "text").collect()
+    items = spark.read.parquet(f"{data_dir('odd')}/benchmark.parquet").select("text").collect()
+    left = corpus_pipeline.run(spark, data_dir("odd")).collect()
+    want = plain_pipeline(documents, [r["text"] for r in items])
+    assert sorted(r["doc_id"] for r in left) == sorted(want) and 0 < len(want) < len(documents)
+    texts = dict(documents)
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for row in left[:50]:
+        assert np.frombuffer(row["ids"], "<u4").tolist() == plain.encode(texts[row["doc_id"]], add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("id_bytes", [2, 4])
+def test_lengths_in_random_token_files(spark, tmp_path, id_bytes):
+    draw, want = np.random.default_rng(id_bytes), []
+    for name, share in (("a", 2), ("b", 9), ("c", 200), ("none", 10**6)):
+        ids = draw.integers(0, share, draw.integers(1, 400)).astype(f"<u{id_bytes}") + (name == "none")
+        ids.tofile(tmp_path / f"{name}.bin")
+        found, start = [], 0
+        for at, value in enumerate(ids.tolist()):
+            if value == 0:
+                found.append((f"{name}.bin", len(found), start, at - start, True))
+                start = at + 1
+        want += found + [(f"{name}.bin", len(found), start, len(ids) - start, False)] * (start < len(ids))
+    (tmp_path / "empty.bin").touch()
+    for block in (4, 60, 1000):
+        got = token_counts.document_lengths(spark, str(tmp_path), 0, id_bytes, block_bytes=block).collect()
+        assert sorted((os.path.basename(r["file"]), r["document"], r["start"], r["n_tokens"], r["closed"]) for r in got) == sorted(want)
 
 
 def test_documents_without_labels_stay(spark):
