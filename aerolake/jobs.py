@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.plans import (
+    arrivals,
     breaks,
     drift,
     ground,
@@ -526,3 +527,11 @@ def airline_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return drift.landed_schema_drift(t.landed_lines, t.manifests)
+
+
+def arrival_time_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes forecasts for the flights in the air; returns those for the latest past week."""
+    t = _tables(spark, data_dir)
+    current = arrivals.current_forecasts(silver_rows(t), t.departures, t.past_flights, t.airports)
+    arrivals.write_forecasts(current, f"{lake_root(spark, data_dir)}/arrival_forecasts")
+    return arrivals.checked_forecasts(t.past_flights, t.airports)
