@@ -7,6 +7,8 @@ take DataFrames and can be composed freely.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from aerolake.plans import (
     thinning,
     tracks,
     traffic,
+    withdrawal,
 )
 from aerolake.schema import SNAPSHOT_FLIGHT_SCHEMA
 from aerolake.session import lake_root
@@ -236,6 +239,19 @@ def publish_csv_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.publish_csv(spark, t, roots, _lake(spark, data_dir, "csv"))
 
 
+def withdraw_aircraft(spark: SparkSession, data_dir: str, registrations: Sequence[str] | None = None) -> DataFrame:
+    """Refresh every snapshot, then take aircraft out of all layers: those listed, or by
+    default those whose registration was sent by several transponders."""
+    t, roots = _tables(spark, data_dir), _lake(spark, data_dir, "parquet")
+    pipeline.run_pipeline(spark, t, roots)
+    if registrations is None:
+        conflicts = quality.transponder_registration_conflicts(silver_rows(t)).where("kind = 'registration'")
+        listed = conflicts.select(F.col("value").alias("registration"))
+    else:
+        listed = spark.createDataFrame([(r,) for r in registrations], "registration string")
+    return withdrawal.withdraw_aircraft(spark, t, roots, listed)
+
+
 # --- data quality -------------------------------------------------------------------
 
 
