@@ -14,6 +14,7 @@ FLIGHT_TABLES = (
     "landed_lines",
     "zone_documents",
     "flight_departures",
+    "past_flights",
     "airports",
     "airlines",
     "aircraft_types",

@@ -7,7 +7,6 @@ import json
 import random
 from collections import defaultdict
 
-import duckdb
 import pytest
 
 from aerolake import jobs
@@ -21,10 +20,8 @@ from tests.conftest import data_dir
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_punctuality_matches_reference_sql(spark, duck_cache, scale):
     folder = data_dir(scale)
-    con: duckdb.DuckDBPyConnection = duck_cache(folder)
-    con.execute(f"CREATE OR REPLACE VIEW past_flights AS SELECT * FROM read_parquet('{folder}/past_flights.parquet')")
     result = jobs.airline_punctuality(spark, folder)
-    assert_same_rows(result, con.execute(f"SELECT {', '.join(result.columns)} FROM ({punctuality.AIRLINE_PUNCTUALITY_SQL})").fetchall())
+    assert_same_rows(result, duck_cache(folder).execute(f"SELECT {', '.join(result.columns)} FROM ({punctuality.AIRLINE_PUNCTUALITY_SQL})").fetchall())
 
 
 def test_usual_delay(spark):
