@@ -27,11 +27,11 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return haversine_from_radians(p1, F.radians(_col(lon1)), F.cos(p1), p2, F.radians(_col(lon2)), F.cos(p2), radius_km)
 
 
-def bearing_deg(lat1, lon1, lat2, lon2) -> Column:
-    """Initial course from the first point to the second, in degrees from -180 to 180."""
-    p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
-    east = F.radians(_col(lon2)) - F.radians(_col(lon1))
-    return F.degrees(F.atan2(F.sin(east) * F.cos(p2), F.cos(p1) * F.sin(p2) - F.sin(p1) * F.cos(p2) * F.cos(east)))
+def bearing_from_radians(lam1, sin_phi1, cos_phi1, lam2, sin_phi2, cos_phi2) -> Column:
+    """Initial course from the first point to the second, in degrees from -180 to 180, from
+    longitudes already in radians and the sines and cosines of the latitudes."""
+    east = _col(lam2) - _col(lam1)
+    return F.degrees(F.atan2(F.sin(east) * _col(cos_phi2), _col(cos_phi1) * _col(sin_phi2) - _col(sin_phi1) * _col(cos_phi2) * F.cos(east)))
 
 
 def radian_fields(lat, lon) -> list[Column]:

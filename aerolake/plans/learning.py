@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.functions.geo import bearing_deg, in_valid_range
+from aerolake.functions.geo import bearing_from_radians, in_valid_range
 from aerolake.operators.cleaning import airborne, is_sentinel
 from aerolake.operators.relational import top_one_per_group
 from aerolake.plans.traffic import flight_phase
@@ -221,28 +221,38 @@ HALF_OFF_DEG = 20.0
 
 
 def destination_model(history: DataFrame, airports: DataFrame) -> dict[str, DataFrame | Column]:
-    """Destinations (known airports) per flight number and origin, per airline and origin,
-    and per origin, with the number of flights to each, and the usual one overall. Learned
-    from one row per flown flight; an entry holds at most one element per airport."""
-    places = airports.select(F.col("iata").alias("destination_airport_iata"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    """The usual destination (a known airport) per flight number and origin; all destinations
+    per airline and origin, and per origin, with the number of flights to each; and the usual
+    one overall. Learned from one row per flown flight; an entry holds at most one element per
+    airport."""
+    phi = F.radians("latitude")
+    places = airports.select(
+        F.col("iata").alias("destination_airport_iata"), F.radians("longitude").alias("lam"), F.sin(phi).alias("sin_phi"), F.cos(phi).alias("cos_phi")
+    )
     known = history.join(places.select("destination_airport_iata"), "destination_airport_iata", "left_semi")
 
     def choices(keys: list[str]) -> DataFrame:
         counts = known.groupBy(*keys, "destination_airport_iata").agg(F.count(F.lit(1)).alias("n")).join(places, "destination_airport_iata")
-        return counts.groupBy(*keys).agg(F.collect_list(F.struct(F.col("destination_airport_iata").alias("iata"), "n", "lat", "lon")).alias("choices"))
+        place = F.struct(F.col("destination_airport_iata").alias("iata"), "n", "lam", "sin_phi", "cos_phi")
+        return counts.groupBy(*keys).agg(F.collect_list(place).alias("choices"))
 
-    tables = {name: choices(keys) for name, keys in DESTINATION_EVIDENCE.items()}
-    return tables | {"overall": _overall_mode(known, "destination_airport_iata")}
+    usual = _mode(known, DESTINATION_EVIDENCE["number"], "destination_airport_iata")
+    tables = {name: settled(choices(keys), f"destinations-by-{name}") for name, keys in DESTINATION_EVIDENCE.items() if name != "number"}
+    return tables | {
+        "number": usual.withColumnRenamed("destination_airport_iata", "usual").drop("n"),
+        "overall": _overall_mode(known, "destination_airport_iata"),
+    }
 
 
-def _likeliest(choices: str, by_course: bool) -> Column:
-    """The destination with the most past flights (ties: smallest code). ``by_course`` counts
-    those less that lie off the course of a flight in the air."""
+def _likeliest(choices: str) -> Column:
+    """The destination with the most past flights (ties: smallest code). Those off the course of
+    a flight in the air count less."""
 
     def weight(place: Column) -> Column:
-        off = F.abs(F.pmod(bearing_deg("latitude", "longitude", place["lat"], place["lon"]) - F.col("heading") + 180, F.lit(360.0)) - 180)
+        course = bearing_from_radians("_lam", "_sin_phi", "_cos_phi", place["lam"], place["sin_phi"], place["cos_phi"])
+        off = F.abs(F.pmod(course - F.col("heading") + 180, F.lit(360.0)) - 180)
         ahead = F.when(F.col("on_ground") == 0, 1 / (1 + F.pow(off / HALF_OFF_DEG, 2)))
-        return place["n"] * (F.coalesce(ahead, F.lit(1.0)) if by_course else F.lit(1.0))
+        return place["n"] * F.coalesce(ahead, F.lit(1.0))
 
     return F.array_min(F.transform(choices, lambda place: F.struct((-weight(place)).alias("w"), place["iata"].alias("iata"))))["iata"]
 
@@ -251,16 +261,22 @@ def predict_destinations(targets: DataFrame, model: dict[str, DataFrame | Column
     """Adds ``predicted_destination`` by the most specific evidence there is, and ``method``.
 
     ``targets`` are reports. A flight number hardly changes its destination; where only the
-    airline or the origin is known, position and heading help to decide."""
-    t = targets
+    airline or the origin is known, position and heading help to decide. Destinations are
+    weighed only for flights that nothing more specific has decided."""
+    phi = F.radians("latitude")
+    t = targets.join(model["number"].withColumnRenamed("usual", "_by_number"), DESTINATION_EVIDENCE["number"], "left")
+    t = t.withColumns({"_lam": F.radians("longitude"), "_sin_phi": F.sin(phi), "_cos_phi": F.cos(phi)})
+    decided = F.col("_by_number").isNotNull()
     for name, keys in DESTINATION_EVIDENCE.items():
-        choices = model[name].withColumnRenamed("choices", "_choices")
-        t = t.join(choices, keys, "left").withColumn(f"_by_{name}", _likeliest("_choices", name != "number")).drop("_choices")
+        if name != "number":
+            choices = model[name].withColumnRenamed("choices", "_choices")
+            t = t.join(choices, keys, "left").withColumn(f"_by_{name}", F.when(~decided, _likeliest("_choices"))).drop("_choices")
+            decided = decided | F.col(f"_by_{name}").isNotNull()
     t = t.withColumn("_by_overall", model["overall"])
     steps = [*DESTINATION_EVIDENCE, "overall"]
     method = F.coalesce(*[F.when(F.col(f"_by_{n}").isNotNull(), F.lit(n)) for n in steps])
     pred = F.coalesce(*[F.col(f"_by_{n}") for n in steps])
-    return t.withColumn("predicted_destination", pred).withColumn("method", method).drop(*[f"_by_{n}" for n in steps])
+    return t.withColumn("predicted_destination", pred).withColumn("method", method).drop(*[f"_by_{n}" for n in steps], "_lam", "_sin_phi", "_cos_phi")
 
 
 def first_reports(clean: DataFrame) -> DataFrame:

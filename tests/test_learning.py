@@ -95,6 +95,17 @@ def test_destinations_follow_routes_and_course(spark):
     }
 
 
+def test_flight_numbers_are_looked_up_not_weighed(spark):
+    # Made-up flights: A1 leaves X for Y and N equally often, and its course is no help.
+    history = spark.createDataFrame([("A", "A1", "X", to) for to in ("Y", "N", "N", "Y")], "airline_icao string, number string, origin_airport_iata string, destination_airport_iata string")
+    airports = spark.createDataFrame([("Y", 0.0, 30.0), ("N", 40.0, 0.0)], "iata string, latitude double, longitude double")
+    model = learning.destination_model(history, airports)
+    assert [tuple(r) for r in model["number"].select("airline_icao", "number", "origin_airport_iata", "usual").collect()] == [("A", "A1", "X", "N")]
+    reports = spark.createDataFrame([("A", "A1", "X", 90, 0, 0.0, 0.0)], "airline_icao string, number string, origin_airport_iata string, heading long, on_ground long, latitude double, longitude double")
+    found = learning.predict_destinations(reports, model).first()
+    assert (found["predicted_destination"], found["method"]) == ("N", "number")
+
+
 def test_destinations_of_all_flights_beat_the_usual_one(spark):
     folder = data_dir("sf0.01")
     rows = jobs.destination_prediction(spark, folder).collect()
