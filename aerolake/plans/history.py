@@ -95,14 +95,19 @@ def fleet_utilization(clean: DataFrame) -> DataFrame:
 
 
 def flight_observed_span(clean: DataFrame) -> DataFrame:
-    """Per flight id: first and last report time, span, snapshots, airborne snapshots."""
-    in_air = F.when(F.col("on_ground") == 0, F.col("snapshot_id"))
-    return clean.groupBy("id").agg(
-        F.min("time").alias("first_time"),
-        F.max("time").alias("last_time"),
-        F.try_subtract(F.max("time"), F.min("time")).alias("span_s"),
-        F.count_distinct("snapshot_id").alias("snapshots"),
-        F.count_distinct(in_air).alias("airborne_snapshots"),
+    """Per flight id: first and last report time, span, snapshots, airborne snapshots.
+
+    Reports are first reduced to one row per flight and snapshot. Counting distinct snapshots
+    directly would copy every report for each count."""
+    seen = clean.groupBy("id", "snapshot_id").agg(
+        F.min("time").alias("first_time"), F.max("time").alias("last_time"), F.max(F.col("on_ground") == 0).alias("in_air")
+    )
+    return seen.groupBy("id").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.try_subtract(F.max("last_time"), F.min("first_time")).alias("span_s"),
+        F.count("snapshot_id").alias("snapshots"),
+        F.count_if("in_air").alias("airborne_snapshots"),
     )
 
 

@@ -71,3 +71,8 @@ def test_flight_rows_stay_where_they_are_when_the_other_side_is_small(spark, nam
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     joins = [line for line in text.splitlines() if "SortMergeJoin" in line]
     assert not [line for line in joins if "snapshot_id" not in line]
+
+
+def test_observed_spans_do_not_copy_rows(spark):
+    plan = jobs.flight_observed_span(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
