@@ -128,3 +128,16 @@ def test_csv_keeps_awkward_text(spark, tmp_path):
     table = spark.createDataFrame(rows, "a string, b string, c double")
     as_csv(table).write.options(**CSV_OPTIONS).csv(str(tmp_path / "text"))
     assert rows_of(from_csv(spark.read.schema(table.schema).options(**CSV_OPTIONS).csv(str(tmp_path / "text")))) == rows_of(table)
+
+
+def test_clean_rows_are_not_gathered_a_second_time(spark, tmp_path, monkeypatch):
+    tables, roots = Tables(spark, data_dir("odd")), pipeline.LayerRoots.under(str(tmp_path / "lake"))
+    gathered, write = {}, pipeline.write_runs
+
+    def record(rows, root, dataset, fmt="parquet", gather=True):
+        gathered[root] = gather
+        write(rows, root, dataset, fmt, gather)
+
+    monkeypatch.setattr(pipeline, "write_runs", record)
+    pipeline.refresh(spark, tables, roots, layers=("bronze", "silver"))
+    assert gathered == {roots.bronze: True, roots.silver: False}
