@@ -16,7 +16,8 @@ from aerolake.plans.pipeline import (
 from aerolake.schema import PARTITION_COLUMNS, SNAPSHOT_FLIGHT_SCHEMA
 from aerolake.session import shared_dir
 from aerolake.sinks.compaction import compact_days, read_history
-from aerolake.sinks.partitioned import read_runs
+from aerolake.sinks.interim import settled
+from aerolake.sinks.partitioned import read_runs, spread_runs
 from aerolake.sources.manifests import snapshot_runs
 from aerolake.sources.tables import FlightTables
 from aerolake.sources.zones import read_zone_document, with_document_in_force
@@ -97,6 +98,40 @@ def compact_layers(spark: SparkSession, tables: FlightTables, roots: LayerRoots)
     return reduce(DataFrame.unionByName, [report for reports in done for report in reports]).checkpoint()
 
 
+def _fingerprints(rows: DataFrame) -> DataFrame:
+    """Per snapshot the number of rows and sums over a 128-bit hash of each: equal for equal
+    rows in any order, copies counted. Hashing skips nulls, so their places are hashed too."""
+    values = [value for name in rows.columns for value in (F.col(name), F.isnull(name))]
+    halves = [half for seed in (1, 2) for h in [F.xxhash64(F.lit(seed), *values)] for half in (h.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(h, 32))]
+    sums = [F.sum(half).alias(f"sum_{i}") for i, half in enumerate(halves)]
+    return rows.groupBy("snapshot_id").agg(F.count("*").alias("rows"), *sums)
+
+
+def count_differences(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """Per snapshot, the rows that only one of two tables has, copies counted."""
+    both = stored.withColumn("_found", F.lit(-1)).unionByName(found.withColumn("_found", F.lit(1)))
+    copies = both.groupBy(*stored.columns).agg(F.abs(F.sum("_found")).alias("differing"))
+    return copies.groupBy("snapshot_id").agg(F.sum("differing").alias("differing_rows"))
+
+
+def compare_copies(stored: DataFrame, found: DataFrame) -> DataFrame:
+    """Per snapshot the ``row_count`` of ``found`` and its ``differing_rows``: those that only
+    one of the two tables has, copies counted.
+
+    All values are compared by hashes summed up per snapshot, which moves no rows. Only the
+    rows of snapshots whose sums differ are brought together and counted."""
+    old, new = _fingerprints(stored), _fingerprints(found)
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in old.columns[1:]])
+    pairs = old.alias("old").join(new.alias("new"), "snapshot_id", "full_outer")
+    counts = pairs.select("snapshot_id", F.col("new.rows").alias("row_count"), same.alias("same")).checkpoint()
+    changed = counts.where(~F.col("same")).select("snapshot_id")
+    if changed.isEmpty():
+        return counts.select("snapshot_id", "row_count", F.lit(0).cast("long").alias("differing_rows"))
+    changed = settled(changed, "changed-snapshots")
+    differing = count_differences(*[rows.join(changed, "snapshot_id", "left_semi") for rows in (stored, found)])
+    return counts.join(differing, "snapshot_id", "left").select("snapshot_id", "row_count", F.coalesce("differing_rows", F.lit(0)).alias("differing_rows"))
+
+
 def publish_csv(spark: SparkSession, tables: FlightTables, roots: LayerRoots, csv_roots: LayerRoots) -> DataFrame:
     """Copy the eight stored datasets to CSV files with a header and read them back.
 
@@ -110,14 +145,11 @@ def publish_csv(spark: SparkSession, tables: FlightTables, roots: LayerRoots, cs
     def publish(item) -> DataFrame:
         (layer, dataset), schema = item
         stored = read_history(spark, schema, roots.of(layer), dataset, runs).select(*schema.fieldNames())
-        replace_snapshots(spark, stored, runs, partitions, csv_roots.of(layer), dataset, "csv")
+        # Stored rows lie together by snapshot already.
+        rows = spread_runs(stored) if layer == "gold" else stored
+        replace_snapshots(spark, rows, runs, partitions, csv_roots.of(layer), dataset, "csv", gather=False)
         found = read_runs(spark, schema, csv_roots.of(layer), dataset, runs, "csv").select(*schema.fieldNames())
-        both = stored.withColumn("_in_csv", F.lit(0)).unionByName(found.withColumn("_in_csv", F.lit(1)))
-        copies = both.groupBy(*schema.fieldNames()).agg(F.sum("_in_csv").alias("found"), F.sum(1 - F.col("_in_csv")).alias("stored"))
-        counts = copies.groupBy("snapshot_id").agg(
-            F.sum("found").alias("row_count"), F.sum(F.abs(F.col("found") - F.col("stored"))).alias("differing_rows")
-        )
-        return runs.join(counts, "snapshot_id", "left").select(
+        return runs.join(compare_copies(stored, found), "snapshot_id", "left").select(
             "snapshot_id", F.lit(layer).alias("layer"), F.lit(dataset).alias("dataset"),
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "differing_rows")],
         )

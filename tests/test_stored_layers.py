@@ -121,6 +121,21 @@ def test_csv_copies_hold_every_value(spark, tables, lake, tmp_path):
     assert set(first_lines) == {",".join(SERVICE_FIELDS)}
 
 
+def test_only_changed_snapshots_are_compared_row_by_row(spark, monkeypatch):
+    kind = "snapshot_id bigint, a string, b string"
+    old = spark.createDataFrame([(1, None, "x"), (1, "y", "x"), (2, "y", "y"), (2, "y", "y"), (3, "z", None), (4, "w", "w")], kind)
+    new = spark.createDataFrame([(1, "y", "x"), (1, None, "x"), (2, "y", "y"), (3, None, "z"), (5, "v", "v")], kind)
+    compared, count = set(), stored.count_differences
+
+    def record(a, b):
+        compared.update(r[0] for r in a.union(b).collect())
+        return count(a, b)
+
+    monkeypatch.setattr(stored, "count_differences", record)
+    assert {tuple(r) for r in stored.compare_copies(old, new).collect()} == {(1, 2, 0), (2, 1, 1), (3, 1, 2), (4, None, 1), (5, 1, 1)}
+    assert compared == {2, 3, 4, 5}
+
+
 def test_csv_keeps_awkward_text(spark, tmp_path):
     # Made-up values that CSV readers like to change.
     values = [None, "", " ", " a ", '"', '""', '"a"', ",", "a,b", "\\", "\\N", "\\\\N", 'a\\"b', "a\nb", "a\r\nb", "\r", "\n", "007", "NaN", "N/A", "null", "#x", "é日🙂", "'", "\t", "a\\"]
