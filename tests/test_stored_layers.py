@@ -93,6 +93,8 @@ def test_compaction_keeps_every_row(spark, tables, tmp_path, monkeypatch):
         assert r["files_after"] == 1 < r["files_before"]
         total[r["layer"], r["dataset"]] += r["row_count"]
     assert total == counts and all_rows(spark, tables, roots) == rows
+    entered = compaction.compacted_snapshots(spark, roots.bronze, "flights")
+    assert entered.select("version").distinct().count() == len(days)  # each day is merged by itself
     again = stored.compact_layers(spark, tables, roots).collect()
     assert {(r["files_before"], r["files_after"]) for r in again} == {(1, 1)} and all_rows(spark, tables, roots) == rows
     assert rows_of(pipeline.read_indicator(spark, tables, roots, "longest_flight")) == rows["gold", "longest_flight"]
