@@ -50,11 +50,14 @@ def restate_zone_indicators(spark: SparkSession, tables: FlightTables, roots: La
     in_force = with_document_in_force(runs, tables.zone_documents, "taken_ts").select("snapshot_id", "doc_id").checkpoint()
     clean = read_layer(spark, tables, roots, "bronze", FLIGHTS_DATASET, SNAPSHOT_FLIGHT_SCHEMA, clean=True).drop(*PARTITION_COLUMNS)
     zoned = assign_zone_of_document(clean.join(in_force, "snapshot_id"), read_zone_document(tables.zone_documents))
+    # Complete rows are told from all fields, so these are read once and only what the indicators need is kept.
+    zoned = settled(zoned.select("snapshot_id", "continent", "airline_icao", "on_ground", "time"), "zoned-flights")
     partitions = snapshot_partitions(runs)
-    changes = []
-    for name, indicator in ZONE_INDICATORS.items():
+
+    def restate(item) -> DataFrame:
+        name, indicator = item
         restated = indicator(zoned).checkpoint()
-        replace_snapshots(spark, restated, runs, partitions, roots.gold, RESTATED.format(name))
+        replace_snapshots(spark, spread_runs(restated), runs, partitions, roots.gold, RESTATED.format(name), gather=False)
         published = read_indicator(spark, tables, roots, name).select(*restated.columns)
         keys, values = ["snapshot_id", "continent"], restated.dtypes[2:]
         same = reduce(lambda a, b: a & b, [_same(*value) for value in values])
@@ -64,7 +67,10 @@ def restate_zone_indicators(spark: SparkSession, tables: FlightTables, roots: La
         counts = pairs.groupBy("snapshot_id").agg(
             F.count_if(there).alias("row_count"), F.count_if(there & differs).alias("added_rows"), F.count_if(before & differs).alias("removed_rows")
         )
-        changes.append(in_force.join(counts, "snapshot_id", "left").withColumn("dataset", F.lit(name)))
+        return in_force.join(counts, "snapshot_id", "left").withColumn("dataset", F.lit(name))
+
+    with ThreadPoolExecutor(len(ZONE_INDICATORS)) as pool:
+        changes = list(pool.map(restate, ZONE_INDICATORS.items()))
     zero = F.lit(0).cast("long")
     return reduce(DataFrame.unionByName, changes).select(
         "snapshot_id", "dataset", "doc_id", *[F.coalesce(c, zero).alias(c) for c in ("row_count", "added_rows", "removed_rows")]

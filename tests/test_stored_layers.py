@@ -52,7 +52,10 @@ def all_rows(spark, tables, roots):
     }
 
 
-def test_restated_indicators_use_the_zones_of_their_time(spark, tables, lake):
+def test_restated_indicators_use_the_zones_of_their_time(spark, tables, lake, monkeypatch):
+    read = []
+    for name, indicator in stored.ZONE_INDICATORS.items():
+        monkeypatch.setitem(stored.ZONE_INDICATORS, name, lambda rows, fn=indicator: read.extend(rows.inputFiles()) or fn(rows))
     documents = sorted((r["fetched_ts"], r["doc_id"]) for r in tables.zone_documents.collect())
     taken = {r["snapshot_id"]: r["taken_ts"] for r in snapshot_runs(tables.manifests).collect()}
     in_force = {s: max([d for d in documents if d[0] <= at], default=documents[0])[1] for s, at in taken.items()}
@@ -70,6 +73,7 @@ def test_restated_indicators_use_the_zones_of_their_time(spark, tables, lake):
     before = all_rows(spark, tables, lake)
     got = {tuple(r[:2]): tuple(r[2:]) for r in stored.restate_zone_indicators(spark, tables, lake).collect()}
     assert got == want and any(v[2] for v in want.values())
+    assert read and not [path for path in read if lake.bronze in path]  # flights were read once for both
     assert all_rows(spark, tables, lake) == before
 
 
