@@ -162,3 +162,17 @@ def test_clean_rows_are_not_gathered_a_second_time(spark, tmp_path, monkeypatch)
     monkeypatch.setattr(pipeline, "write_runs", record)
     pipeline.refresh(spark, tables, roots, layers=("bronze", "silver"))
     assert gathered == {roots.bronze: True, roots.silver: False}
+
+
+def test_deliveries_of_unknown_size_do_not_shuffle_clean_flights(spark, tables, tmp_path, monkeypatch):
+    plans, write = {}, pipeline.write_runs
+
+    def record(rows, root, *more):
+        plans[root] = rows._jdf.queryExecution().toString()
+        write(rows, root, *more)
+
+    monkeypatch.setattr(pipeline, "write_runs", record)
+    roots = pipeline.LayerRoots.under(str(tmp_path / "lake"))
+    delivered = spark.createDataFrame(tables.manifests.rdd, tables.manifests.schema)  # like a batch of a stream
+    pipeline.refresh(spark, replace(tables, delivered=delivered), roots, layers=("bronze", "silver"))
+    assert "BroadcastHashJoin" in plans[roots.silver] and "SortMergeJoin" not in plans[roots.silver]
